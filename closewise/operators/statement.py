@@ -20,6 +20,8 @@ from closewise.functions.months import with_report_months
 PRE = "amt_dist_ytm_from_gl"
 POST = "amt_dist_ytm_from_gl_final"
 REPORT_COLUMNS = ("month_key", "area_key", "report_id", PRE, POST)
+# Leaf amounts are added in this exact type; ten decimals are far below money precision.
+SUM_TYPE = "decimal(38,10)"
 
 
 def _report(df: DataFrame) -> DataFrame:
@@ -90,6 +92,13 @@ def _present_sum(parts: list) -> tuple:
     return present, F.when(any_value, total)
 
 
+def _exact_sum(col: Column) -> Column:
+    """Sum of doubles taken in decimal, so the result does not depend on row
+    order or partitioning (reruns and backfills give identical values).
+    """
+    return F.sum(col.cast(SUM_TYPE)).cast("double")
+
+
 def derived_lines(leaves: DataFrame, drivers: DataFrame, rules: CloseRules = CloseRules()) -> DataFrame:
     """Subtotals (7, 8, 9, 5), operating income (4), profit (1) and ratios (23-26).
 
@@ -107,8 +116,8 @@ def derived_lines(leaves: DataFrame, drivers: DataFrame, rules: CloseRules = Clo
     sections[17] = (17,)
     for line, members in sorted(sections.items()):
         aggs += [F.count(F.when(is_line(members), F.lit(1))).alias(f"n{line}"),
-                 F.sum(F.when(is_line(members), F.col(PRE))).alias(f"pre{line}"),
-                 F.sum(F.when(is_line(members), F.col(POST))).alias(f"post{line}")]
+                 _exact_sum(F.when(is_line(members), F.col(PRE))).alias(f"pre{line}"),
+                 _exact_sum(F.when(is_line(members), F.col(POST))).alias(f"post{line}")]
     wide = leaves.groupBy("month_key", "area_key").agg(*aggs)
     heads = drivers.select("month_key", "area_key", F.col("amount_sm").cast("double").alias("_sm"))
     wide = wide.join(heads, ["month_key", "area_key"], "left")
