@@ -486,6 +486,41 @@ SELECT month_key, area_key, max_bucket, CAST(p AS DOUBLE) AS principal,
   CAST(p AS DOUBLE) / NULLIF(CAST(SUM(p) OVER (PARTITION BY month_key, area_key) AS DOUBLE), 0) AS share, rows
 FROM mix"""
 
+
+VALIDATE_FEEDS_SQL = f"""WITH {_TXN}, {_KPI}, {_ASM},
+gl_rep AS (SELECT n, amount FROM (SELECT entry_id, transaction_date, account_code, analysis_code, amount, posted_at,
+             memo, COUNT(*) AS n FROM gl_postings GROUP BY ALL)),
+loan_rep AS (SELECT n, outstanding_principal FROM (SELECT *, COUNT(*) AS n FROM (SELECT * FROM sheets) GROUP BY ALL)),
+email_rep AS (SELECT email, COUNT(*) AS n FROM scorecard_feed WHERE email IS NOT NULL GROUP BY email)
+SELECT 'gl_postings' AS feed, 'rows' AS check_name, COUNT(*) AS failing_rows,
+  CAST(SUM(amount) AS DECIMAL(38,2)) AS total_amount FROM txn
+UNION ALL SELECT 'gl_postings', 'null_date', COUNT(*), CAST(SUM(amount) AS DECIMAL(38,2)) FROM txn
+  WHERE transaction_date IS NULL
+UNION ALL SELECT 'gl_postings', 'null_account', COUNT(*), CAST(SUM(amount) AS DECIMAL(38,2)) FROM txn
+  WHERE account_code IS NULL
+UNION ALL SELECT 'gl_postings', 'null_amount', COUNT(*), CAST(SUM(amount) AS DECIMAL(38,2)) FROM txn
+  WHERE amount IS NULL
+UNION ALL SELECT 'gl_postings', 'unknown_area', COUNT(*), CAST(SUM(amount) AS DECIMAL(38,2)) FROM txn
+  WHERE area_key IS NULL
+UNION ALL SELECT 'gl_postings', 'unmapped_account', COUNT(*), CAST(SUM(amount) AS DECIMAL(38,2)) FROM txn
+  WHERE account_code IS NOT NULL AND funding_id = -1
+UNION ALL SELECT 'gl_postings', 'repeated_row', COALESCE(SUM(n - 1), 0),
+  CAST(SUM(amount * (n - 1)) AS DECIMAL(38,2)) FROM gl_rep
+UNION ALL SELECT 'loan_sheets', 'rows', COUNT(*), CAST(SUM(outstanding_principal) AS DECIMAL(38,2)) FROM kpi
+UNION ALL SELECT 'loan_sheets', 'unknown_city', COUNT(*), CAST(SUM(outstanding_principal) AS DECIMAL(38,2))
+  FROM kpi WHERE area_key IS NULL
+UNION ALL SELECT 'loan_sheets', 'null_principal', COUNT(*), CAST(SUM(outstanding_principal) AS DECIMAL(38,2))
+  FROM kpi WHERE outstanding_principal IS NULL
+UNION ALL SELECT 'loan_sheets', 'repeated_row', COALESCE(SUM(n - 1), 0),
+  CAST(SUM(outstanding_principal * (n - 1)) AS DECIMAL(38,2)) FROM loan_rep
+UNION ALL SELECT 'scorecard_feed', 'rows', COUNT(*), NULL FROM scorecard_feed
+UNION ALL SELECT 'scorecard_feed', 'null_email', COUNT(*), NULL FROM scorecard_feed WHERE email IS NULL
+UNION ALL SELECT 'scorecard_feed', 'repeated_email', COALESCE(SUM(n), 0), NULL FROM email_rep WHERE n > 1
+UNION ALL SELECT 'scorecard_feed', 'unknown_area_name', COUNT(*), NULL FROM asm WHERE area_key IS NULL
+UNION ALL SELECT 'staff_roster', 'rows', COUNT(*), NULL FROM staff_roster
+UNION ALL SELECT 'staff_roster', 'unknown_area', COUNT(*), NULL FROM staff_roster
+  WHERE area_key IS NULL OR area_key NOT IN (SELECT area_id FROM areas WHERE area_id <> 0)"""
+
 DIM_AND_FACT_QUERIES = {
     "union_sheets": UNION_SHEETS_SQL,
     "dim_area": DIM_AREA_SQL,
@@ -551,6 +586,7 @@ BY_QUERY = {
     "roster_gaps": ROSTER_GAPS_SQL,
     "driver_coverage": DRIVER_COVERAGE_SQL,
     "quarantine_ledger": QUARANTINE_LEDGER_SQL,
+    "validate_feeds": VALIDATE_FEEDS_SQL,
     "bucket_mix": BUCKET_MIX_SQL,
     # The published end states of the publishing and streaming jobs.
     "replace_table": CONFORM_LEDGER_SQL,

@@ -9,7 +9,7 @@ from tests.conftest import assert_same_rows, data_dir
 
 # Queries whose reference SQL describes a published end state are tested with the scenarios elsewhere.
 PUBLISHED = {"replace_table", "ledger_stream_ingest", "loan_stream_ingest", "streaming_ledger_totals",
-             "quarantine_ledger"}
+             "quarantine_ledger", "validate_feeds"}
 FUNCTIONS = {"union_sheets": queries.union_sheets_query}
 NAMES = sorted(n for n in reference_sql.BY_QUERY if n not in PUBLISHED)
 
@@ -28,3 +28,9 @@ def test_matches_reference_sql(spark, name, folder):
 def test_quarantine_matches_reference_sql(spark):
     path = data_dir("sf0.01")
     assert_same_rows(queries.quarantine_ledger(spark, path), reference_sql.QUARANTINE_LEDGER_SQL, path)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_validate_feeds_matches_reference_sql(spark, folder):
+    path = data_dir(folder)
+    assert_same_rows(queries.validate_feeds(spark, path), reference_sql.VALIDATE_FEEDS_SQL, path)
