@@ -371,10 +371,7 @@ _RANKING = f"""{_STATEMENT}, {_ASM},
 single AS (SELECT email FROM scorecard_feed WHERE email IS NOT NULL GROUP BY email HAVING COUNT(*) = 1),
 managers AS (
   SELECT {M} AS month_key, a.area_code AS area_cde, k.email,
-    CAST(k.jan_ltn + k.feb_ltn + k.mar_ltn + k.apr_ltn + k.may_ltn AS DOUBLE) / 5.0 AS ltn_avg,
-    CAST(k.jan_psdn + k.feb_psdn + k.mar_psdn + k.apr_psdn + k.may_psdn AS DOUBLE) / 5.0 AS psdn_avg,
-    CAST(k.jan_appro_rate + k.feb_appro_rate + k.mar_appro_rate + k.apr_appro_rate + k.may_appro_rate AS DOUBLE)
-      / 5.0 AS approval_rate_avg
+    __LTN_AVG__ AS ltn_avg, __PSDN_AVG__ AS psdn_avg, __RATE_AVG__ AS approval_rate_avg
   FROM asm k JOIN single USING (email) JOIN areas a ON a.area_id = k.area_key),
 metrics AS (
   SELECT ar.area_code,
@@ -521,6 +518,96 @@ UNION ALL SELECT 'staff_roster', 'rows', COUNT(*), NULL FROM staff_roster
 UNION ALL SELECT 'staff_roster', 'unknown_area', COUNT(*), NULL FROM staff_roster
   WHERE area_key IS NULL OR area_key NOT IN (SELECT area_id FROM areas WHERE area_id <> 0)"""
 
+
+# ---------------------------------------------------------------- other report months
+
+_PREFIXES = ("jan", "feb", "mar", "apr", "may")
+
+
+def _average(metric: str, months: int) -> str:
+    terms = " + ".join(f"k.{p}_{metric}" for p in _PREFIXES[:months])
+    return f"CAST({terms} AS DOUBLE) / {months}.0"
+
+
+def for_month(sql: str, month: int) -> str:
+    """The same statement for another report month (the month key is its only parameter)."""
+    n = month % 100
+    return (sql.replace(str(M), str(month))
+            .replace("__LTN_AVG__", _average("ltn", n)).replace("__PSDN_AVG__", _average("psdn", n))
+            .replace("__RATE_AVG__", _average("appro_rate", n)))
+
+
+YEAR_TO_DATE = (202501, 202502, 202503, 202504, 202505)
+
+# The manager statements above average over the report month's number of months.
+MANAGER_YTD_AVERAGES_SQL = for_month(MANAGER_YTD_AVERAGES_SQL, M)
+ATTACH_AREA_METRICS_SQL = for_month(ATTACH_AREA_METRICS_SQL, M)
+RANK_SCALE_METRICS_SQL = for_month(RANK_SCALE_METRICS_SQL, M)
+RANK_FINANCIAL_METRICS_SQL = for_month(RANK_FINANCIAL_METRICS_SQL, M)
+COMPOSITE_SCORES_SQL = for_month(COMPOSITE_SCORES_SQL, M)
+RANK_COMPOSITES_SQL = for_month(RANK_COMPOSITES_SQL, M)
+FINAL_RANK_SQL = for_month(FINAL_RANK_SQL, M)
+RANKING_REPORT_SQL = for_month(RANKING_REPORT_SQL, M)
+LEADERBOARD_SQL = for_month(LEADERBOARD_SQL, M)
+
+
+def _union(sqls) -> str:
+    return "\nUNION ALL\n".join(f"SELECT * FROM ({q})" for q in sqls)
+
+
+BACKFILL_CLOSE_SQL = _union(for_month(SUMMARY_REPORT_SQL, m) for m in YEAR_TO_DATE)
+
+_EMPTY_LEDGER = "(SELECT * FROM gl_postings WHERE FALSE)"
+REPLACE_MONTH_SQL = _union(
+    [for_month(SUMMARY_REPORT_SQL, m) for m in (202501, 202502, 202503, 202505)]
+    + [for_month(SUMMARY_REPORT_SQL, 202504).replace("FROM gl_postings", f"FROM {_EMPTY_LEDGER}")])
+
+_WITHOUT_AREA_1 = "FROM sheets s LEFT JOIN provinces p ON p.city_name = s.pos_city WHERE p.area_key IS DISTINCT FROM 1)"
+REPLACE_THROUGH_MONTH_SQL = _union([
+    for_month(PORTFOLIO_BY_MONTH_SQL, 202503).replace(
+        "FROM sheets s LEFT JOIN provinces p ON p.city_name = s.pos_city)", _WITHOUT_AREA_1),
+    f"SELECT * FROM ({PORTFOLIO_BY_MONTH_SQL}) WHERE month_key > 202503",
+])
+
+_CLOSE_COUNTS = f"""WITH {_RANKING}
+SELECT 'summary_report' AS output_name, {M} AS month_key, (SELECT COUNT(*) FROM summary) AS row_count
+UNION ALL SELECT 'ranking_report', {M}, (SELECT COUNT(*) FROM final)"""
+MONTHLY_CLOSE_SQL = for_month(_CLOSE_COUNTS, M)
+
+PREPARE_FACTS_SQL = """SELECT 'fact_txn' AS table_name, (SELECT COUNT(*) FROM gl_postings) AS row_count
+UNION ALL SELECT 'fact_kpi', (SELECT COUNT(*) FROM loan_sheet0) + (SELECT COUNT(*) FROM loan_sheet1)
+  + (SELECT COUNT(*) FROM loan_sheet2)
+UNION ALL SELECT 'kpi_asm', (SELECT COUNT(*) FROM scorecard_feed)"""
+
+_SLICES = f"""WITH {_STATEMENT},
+reg AS (
+  SELECT d.area_key, ar.area_code, d.cum_wo, d.npl_grp345, d.debt_aft_wo_month,
+    MAX(CASE WHEN s.report_id = 7 THEN s.post END) + MAX(CASE WHEN s.report_id = 17 THEN s.post END) AS revenue,
+    MAX(CASE WHEN s.report_id = 1 THEN s.post END) AS profit,
+    MAX(CASE WHEN s.report_id = 27 THEN s.post END) AS npl_ratio
+  FROM drivers d JOIN areas ar ON ar.area_id = d.area_key AND ar.area_id <> 0
+  LEFT JOIN summary s ON s.area_key = d.area_key
+  GROUP BY d.area_key, ar.area_code, d.cum_wo, d.npl_grp345, d.debt_aft_wo_month)
+SELECT {M} AS month_key, area_code, revenue, profit, profit - revenue AS cost, npl_ratio FROM reg
+UNION ALL
+SELECT {M}, 'ALL', SUM(revenue), SUM(profit), SUM(profit - revenue),
+  (SUM(cum_wo) + SUM(npl_grp345)) / NULLIF(SUM(cum_wo) + SUM(debt_aft_wo_month), 0) * 100 FROM reg"""
+KPI_SLICES_SQL = _union(for_month(_SLICES, m) for m in YEAR_TO_DATE)
+
+KPI_TREND_SQL = f"""WITH slices AS ({KPI_SLICES_SQL})
+SELECT c.month_key, c.area_code, c.revenue, c.profit, c.cost, c.npl_ratio,
+  c.revenue - p.revenue AS revenue_change, c.profit - p.profit AS profit_change, c.cost - p.cost AS cost_change,
+  c.npl_ratio - p.npl_ratio AS npl_ratio_change
+FROM slices c LEFT JOIN slices p ON p.area_code = c.area_code AND p.month_key = c.month_key - 1
+  AND c.month_key % 100 <> 1"""
+
+_TREND_RANKS = _union(for_month(f"WITH {_RANKING} SELECT month_key, email, rank_final FROM final", m)
+                      for m in YEAR_TO_DATE)
+MANAGER_RANK_TREND_SQL = f"""WITH r AS ({_TREND_RANKS})
+SELECT c.month_key, c.email, c.rank_final, p.rank_final AS prev_rank_final,
+  p.rank_final - c.rank_final AS rank_change
+FROM r c LEFT JOIN r p ON p.email = c.email AND p.month_key = c.month_key - 1 AND c.month_key % 100 <> 1"""
+
 DIM_AND_FACT_QUERIES = {
     "union_sheets": UNION_SHEETS_SQL,
     "dim_area": DIM_AREA_SQL,
@@ -588,7 +675,16 @@ BY_QUERY = {
     "quarantine_ledger": QUARANTINE_LEDGER_SQL,
     "validate_feeds": VALIDATE_FEEDS_SQL,
     "bucket_mix": BUCKET_MIX_SQL,
+    "backfill_close": BACKFILL_CLOSE_SQL,
+    "kpi_slices": KPI_SLICES_SQL,
+    "kpi_trend": KPI_TREND_SQL,
+    "manager_rank_trend": MANAGER_RANK_TREND_SQL,
     # The published end states of the publishing and streaming jobs.
+    "replace_month": REPLACE_MONTH_SQL,
+    "replace_through_month": REPLACE_THROUGH_MONTH_SQL,
+    "monthly_close": MONTHLY_CLOSE_SQL,
+    "close_restart_after_failure": MONTHLY_CLOSE_SQL,
+    "prepare_facts": PREPARE_FACTS_SQL,
     "replace_table": CONFORM_LEDGER_SQL,
     "ledger_stream_ingest": CONFORM_LEDGER_SQL,
     "loan_stream_ingest": CONFORM_LOANS_SQL,

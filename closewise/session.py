@@ -35,11 +35,14 @@ def shared_folder(spark: SparkSession) -> str:
 
     Jobs write their published tables and lineage checkpoints below it.  A
     local session without the setting gets a fresh private folder, which is
-    then also registered as the checkpoint folder.
+    then also registered as the checkpoint folder; a cluster session without
+    it is refused, since a machine-local folder is not shared.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         folder = tempfile.mkdtemp(prefix="closewise-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from closewise.plans import queries, reference_sql
+from closewise.plans import jobs, queries, reference_sql
 from tests.conftest import assert_same_rows, data_dir
 
 # Queries whose reference SQL describes a published end state are tested with the scenarios elsewhere.
 PUBLISHED = {"replace_table", "ledger_stream_ingest", "loan_stream_ingest", "streaming_ledger_totals",
-             "quarantine_ledger", "validate_feeds"}
-FUNCTIONS = {"union_sheets": queries.union_sheets_query}
+             "quarantine_ledger", "validate_feeds", "replace_month", "replace_through_month",
+             "close_restart_after_failure"}
+FUNCTIONS = {"union_sheets": queries.union_sheets_query, "backfill_close": jobs.backfill_close,
+             "monthly_close": jobs.monthly_close, "prepare_facts": jobs.prepare_facts}
 NAMES = sorted(n for n in reference_sql.BY_QUERY if n not in PUBLISHED)
 
 
