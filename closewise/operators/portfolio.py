@@ -179,6 +179,17 @@ DRIVER_COLUMNS = ("month_key", "area_key", "debt_aft_wo", "debt_aft_wo_grp1", "d
                   "debt_aft_wo_month")
 
 
+def _prior_over_cells(cells: DataFrame) -> DataFrame:
+    """Every cell with ``prior_wo``: the write-off total of the area's latest
+    earlier month that had same-month write-offs (0 when none).  One window
+    over the tiny cell table, skipping months without write-offs.
+    """
+    earlier = Window.partitionBy("area_key").orderBy("month_key").rowsBetween(Window.unboundedPreceding, -1)
+    last_wo = F.last(F.when(F.col("n_wo") > 0, F.struct(F.col("total_wo").alias("v"))), ignorenulls=True)
+    prev = last_wo.over(earlier)
+    return cells.withColumn("prior_wo", F.when(prev.isNull(), F.lit(0)).otherwise(prev["v"]).cast(MONEY_SUM))
+
+
 def allocation_drivers(cells: DataFrame, roster: DataFrame, area_ids: tuple, months: list,
                        spark: SparkSession) -> DataFrame:
     """The ten allocation measures per report month and area.
@@ -186,20 +197,71 @@ def allocation_drivers(cells: DataFrame, roster: DataFrame, area_ids: tuple, mon
     The company row (area 0) always appears.  A region appears only when it
     has a surviving portfolio month, a loan row up to M, a roster row, a
     group 3-5 loan in M, a same-month write-off up to M and a loan row in M.
+
+    One aggregation over grouping sets (report month, area), (report month,
+    snapshot month) and (report month) yields region measures, monthly
+    company sums and company loan measures together; a second, over the
+    monthly sums, gives the company averages.  One anchor row per report
+    month keeps the company row present on empty input.
     """
-    port = portfolio_drivers(cells, months, spark)
-    loans = loan_measures(cells, months, spark)
-    heads = headcount(roster, area_ids, months)
-    joined = port.join(loans, ["month_key", "area_key"]).join(heads, ["month_key", "area_key"])
-    is_company = F.col("area_key") == config.COMPANY_AREA
-    present = (F.col("n_cells") > 0) & (F.col("n_wo_cells") > 0) & (F.col("n_npl") > 0) & (F.col("n_rows") > 0)
-    kept = joined.where(is_company | present)
-    return kept.select(
-        "month_key", "area_key", "debt_aft_wo", "debt_aft_wo_grp1", "debt_aft_wo_grp2", "debt_aft_wo_grp2345",
-        "debt_bef_wo_grp2345", F.col("psdn").cast("long").alias("psdn"),
-        F.col("amount_sm").cast("long").alias("amount_sm"),
-        *_as_double("npl_grp345", "cum_wo", "debt_aft_wo_month"),
-    )
+    port = (F.col("area_key").isNotNull() & (F.col("n_grp1") > 0) & (F.col("n_grp2") > 0)
+            & (F.col("n_wo") > 0))
+    flagged = (_prior_over_cells(cells)
+               .withColumn("_port", port)
+               .withColumn("exposure", F.col("debt_grp2_5") + F.col("total_wo") + F.col("prior_wo")))
+    expanded = expand_to_report_months(flagged, months)
+    anchors = spark.range(1).select(F.explode(F.array(*[F.lit(int(m)) for m in sorted(set(months))]))
+                                    .alias("report_month"))
+    rows = expanded.unionByName(anchors, allowMissingColumns=True)
+    is_port = F.coalesce(F.col("_port"), F.lit(False))
+    at_month = F.col("month_key") == F.col("report_month")
+    aggs = [F.sum(F.when(is_port, F.col(src))).alias(f"p_{src}") for _, src in BALANCES]
+    aggs += [F.count(F.when(is_port, F.col(src))).alias(f"c_{src}") for _, src in BALANCES]
+    aggs += [
+        F.sum(F.when(is_port, F.col("exposure"))).alias("p_exposure"),
+        F.count(F.when(is_port, F.lit(1))).alias("p_rows"),
+        F.sum("psdn").alias("psdn"),
+        F.count("month_key").alias("n_cells"),
+        F.sum(F.when(F.col("n_wo") > 0, F.col("total_wo"))).alias("cum_wo"),
+        F.count(F.when(F.col("n_wo") > 0, F.lit(1))).alias("n_wo_cells"),
+        F.sum(F.when(at_month & (F.col("n_npl") > 0), F.col("npl"))).alias("npl_grp345"),
+        F.sum(F.when(at_month, F.col("n_npl"))).alias("n_npl"),
+        F.sum(F.when(at_month, F.col("debt_all"))).alias("debt_aft_wo_month"),
+        F.sum(F.when(at_month, F.col("rows"))).alias("n_rows"),
+        F.grouping_id().alias("_set"),
+    ]
+    sets = rows.groupingSets(
+        [["report_month", "area_key"], ["report_month", "month_key"], ["report_month"]],
+        "report_month", "area_key", "month_key").agg(*aggs)
+    # grouping_id bits follow (report_month, area_key, month_key): 1 = area set, 2 = month set, 3 = total.
+    by_area, by_month, total = 1, 2, 3
+    loan_cols = [F.col("psdn").cast("long").alias("psdn"), F.col("npl_grp345").cast("double").alias("npl_grp345"),
+                 F.col("cum_wo").cast("double").alias("cum_wo"),
+                 F.col("debt_aft_wo_month").cast("double").alias("debt_aft_wo_month")]
+    region_ok = ((F.col("_set") == by_area) & F.col("area_key").isNotNull() & (F.col("p_rows") > 0)
+                 & (F.col("n_cells") > 0) & (F.col("n_wo_cells") > 0) & (F.col("n_npl") > 0) & (F.col("n_rows") > 0))
+    regions = sets.where(region_ok).select(
+        F.col("report_month").alias("month_key"), "area_key",
+        *[F.try_divide(F.col(f"p_{src}").cast("double"), F.col(f"c_{src}").cast("double")).alias(name)
+          for name, src in BALANCES],
+        F.col("p_exposure").cast("double").alias("debt_bef_wo_grp2345"), *loan_cols)
+    monthly = sets.where((F.col("_set") == by_month) & F.col("month_key").isNotNull())
+    company_avg = monthly.groupBy(F.col("report_month").alias("month_key")).agg(
+        *[_mean(F.col(f"p_{src}")).alias(name) for name, src in BALANCES])
+    company = (sets.where(F.col("_set") == total)
+               .select(F.col("report_month").alias("month_key"),
+                       F.col("p_exposure").cast("double").alias("debt_bef_wo_grp2345"),
+                       F.coalesce(F.col("psdn"), F.lit(0)).cast("long").alias("psdn"), *loan_cols[1:])
+               .join(company_avg, "month_key", "left")
+               .withColumn("area_key", F.lit(config.COMPANY_AREA)))
+    heads = roster.rollup("area_key").agg(F.count(F.lit(1)).alias("amount_sm"), F.grouping("area_key").alias("_all"))
+    region_heads = heads.where((F.col("_all") == 0) & F.col("area_key").isin(list(area_ids))).drop("_all")
+    company_heads = with_report_months(heads.where(F.col("_all") == 1).select("amount_sm"), months)
+    cols = list(DRIVER_COLUMNS)
+    region_rows = regions.join(region_heads, "area_key")
+    company_with_heads = company.join(company_heads, "month_key", "left")
+    out = region_rows.select(*cols).unionByName(company_with_heads.select(*cols))
+    return out.select(*[F.col(c).cast("long") if c in ("psdn", "amount_sm") else F.col(c) for c in cols])
 
 
 SHARE_SOURCES = (
