@@ -81,9 +81,8 @@ def validate_feeds(gl: DataFrame, ledger: DataFrame, loans_raw: DataFrame, loans
         *_check("staff_roster", "unknown_area", ~F.coalesce(F.col("area_key").isin(list(codes.region_ids)),
                                                               F.lit(False)), None),
     ])
-    gl_raw_cols = [c for c in gl.columns]
     return (gl_checks
-            .unionByName(_repeats(gl.select(*gl_raw_cols), "gl_postings", "amount"))
+            .unionByName(_repeats(gl, "gl_postings", "amount"))
             .unionByName(loan_checks)
             .unionByName(_repeats(loans_raw, "loan_sheets", "outstanding_principal"))
             .unionByName(card_checks)

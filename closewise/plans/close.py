@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from closewise.config import CloseRules
 from closewise.functions.months import first_day_after
-from closewise.operators import conform, ledger, portfolio, ranking, statement
+from closewise.operators import conform, ledger, portfolio, quality, ranking, statement
 from closewise.operators.conform import Codebook
 from closewise.session import materialize
 from closewise.sources.feeds import Feeds, load_feeds
@@ -122,3 +122,9 @@ class Close:
     def rank_partitions(self) -> int:
         """Range partitions of the company-wide ranks: the session's shuffle width."""
         return self.rules.rank_buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+    def feed_checks(self) -> DataFrame:
+        """Import checks of the raw feeds (see ``operators.quality.validate_feeds``)."""
+        f = self.feeds
+        return quality.validate_feeds(f.gl_postings, self.ledger, conform.union_sheets(*f.loan_sheets), self.loans,
+                                      f.scorecard_feed, self.scorecard, f.staff_roster, self.codes)

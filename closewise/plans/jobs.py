@@ -13,14 +13,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from closewise import schemas
 from closewise.config import DEFAULT_MONTH
 from closewise.operators import quality
+from closewise.operators.conform import LEDGER_FACT_COLUMNS
+from closewise.operators.ranking import RANKING_COLUMNS, rankable_months
 from closewise.plans.close import Close
 from closewise.session import materialize, run_folder
 from closewise.sources import sinks
-from closewise.sources.feeds import load_feeds
 
 SUMMARY_TABLE = "summary_report"
 RANKING_TABLE = "ranking_report"
@@ -53,7 +55,6 @@ def prepare_facts(spark: SparkSession, source_dir: str, out_dir: str | None = No
     """
     out_dir = out_dir or run_folder(spark, "facts")
     close = Close.from_folder(spark, source_dir)
-    from closewise.operators.conform import LEDGER_FACT_COLUMNS
     sinks.replace_table(close.ledger.select(*LEDGER_FACT_COLUMNS), f"{out_dir}/fact_txn", ("month_key",))
     sinks.replace_table(close.loans, f"{out_dir}/fact_kpi", ("month_key",))
     sinks.replace_table(close.scorecard, f"{out_dir}/kpi_asm")
@@ -106,13 +107,10 @@ def close_months(close: Close, months: list, out_dir: str, job: str = "monthly_c
 
 
 def close_rankable(close: Close, months: list) -> list:
-    from closewise.operators.ranking import rankable_months
     return rankable_months(close.scorecard, months)
 
 
 def _empty_ranking(spark: SparkSession) -> DataFrame:
-    from closewise.operators.ranking import RANKING_COLUMNS
-    from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
     strings = {"area_cde", "area_name", "email"}
     doubles = {"ltn_avg", "psdn_avg", "approval_rate_avg", "npl_truoc_wo_luy_ke", "cir", "margin", "hs_von",
                "hsbq_nhan_su"}
@@ -146,9 +144,8 @@ def backfill_close(spark: SparkSession, source_dir: str, months: list | None = N
 
 def run_validation(close: Close, out_dir: str) -> DataFrame:
     """Publish the import checks of this run and log WARN when any real check fails."""
-    from closewise.plans.queries import validate_feeds_frame
     spark = close.spark
-    checks = validate_feeds_frame(close)
+    checks = close.feed_checks()
     table = f"{out_dir}/feed_checks"
     sinks.replace_table(checks, table)
     result = spark.read.parquet(table)
@@ -161,7 +158,6 @@ def run_validation(close: Close, out_dir: str) -> DataFrame:
 
 def run_quarantine(close: Close, out_dir: str) -> DataFrame:
     """Write unreportable postings to a quarantine table and the rest to the ledger fact."""
-    from closewise.operators.conform import LEDGER_FACT_COLUMNS
     spark = close.spark
     quarantined, passing = quality.split_ledger(close.ledger)
     sinks.replace_table(quarantined, f"{out_dir}/quarantine")
@@ -169,5 +165,5 @@ def run_quarantine(close: Close, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/quarantine")
 
 
-__all__ = ["backfill_close", "close_months", "current_month", "load_feeds", "monthly_close", "prepare_facts",
-           "run_quarantine", "run_validation"]
+__all__ = ["backfill_close", "close_months", "current_month", "monthly_close", "prepare_facts", "run_quarantine",
+           "run_validation"]

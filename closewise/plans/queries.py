@@ -18,9 +18,9 @@ from closewise import config
 from closewise.config import DEFAULT_MONTH
 from closewise.functions.months import first_day_after, year_to_date
 from closewise.operators import conform, dashboard, dimensions, ledger, portfolio, quality, ranking
+from closewise.plans import jobs
 from closewise.plans.close import Close
 from closewise.session import run_folder
-from closewise.sources import sinks
 from closewise.sources.feeds import load_feeds, union_sheets
 
 ALLOCATED_LINES = (6, 10, 11, 12, 13, 14, 15, 16, 17, 18, 19, 20, 21, 22)
@@ -380,25 +380,16 @@ def driver_coverage(spark: SparkSession, source_dir: str, month: int = DEFAULT_M
     return quality.driver_coverage(c.cells, c.codes.region_ids, year_to_date(month))
 
 
-def validate_feeds_frame(c: Close) -> DataFrame:
-    f = c.feeds
-    raw_loans = union_sheets(*f.loan_sheets)
-    return quality.validate_feeds(f.gl_postings, c.ledger, raw_loans, c.loans, f.scorecard_feed, c.scorecard,
-                                  f.staff_roster, c.codes)
-
-
 def validate_feeds(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the import checks, publish them as this run's table and log a WARN
     when any check other than the row counts fails.
     """
-    from closewise.plans.jobs import run_validation
-    return run_validation(_close(spark, source_dir), out_dir or run_folder(spark, "validation"))
+    return jobs.run_validation(_close(spark, source_dir), out_dir or run_folder(spark, "validation"))
 
 
 def quarantine_ledger(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish unreportable postings to a quarantine table and the rest to the
     ledger fact; return the quarantine as read back.
     """
-    from closewise.plans.jobs import run_quarantine
-    return run_quarantine(_close(spark, source_dir), out_dir or run_folder(spark, "quarantine"))
+    return jobs.run_quarantine(_close(spark, source_dir), out_dir or run_folder(spark, "quarantine"))
 

@@ -85,9 +85,10 @@ FROM provinces p LEFT JOIN areas a ON a.area_id = p.area_key"""
 DIM_REPORT_LINE_SQL = """SELECT *, CASE funding_parent_id WHEN 1 THEN 1 WHEN 2 THEN 4 WHEN 3 THEN 7 WHEN 4 THEN 8
   WHEN 5 THEN 9 WHEN 6 THEN 5 WHEN 7 THEN 3 END AS parent_line FROM report_lines"""
 
-DIM_DATE_SQL = """SELECT DISTINCT transaction_date AS date_id, day(transaction_date) AS day,
-  month(transaction_date) AS month, year(transaction_date) AS year, quarter(transaction_date) AS quarter,
-  year(transaction_date) * 100 + month(transaction_date) AS month_key
+DIM_DATE_SQL = """SELECT DISTINCT transaction_date AS date_id, CAST(day(transaction_date) AS INTEGER) AS day,
+  CAST(month(transaction_date) AS INTEGER) AS month, CAST(year(transaction_date) AS INTEGER) AS year,
+  CAST(quarter(transaction_date) AS INTEGER) AS quarter,
+  CAST(year(transaction_date) * 100 + month(transaction_date) AS INTEGER) AS month_key
 FROM gl_postings WHERE transaction_date IS NOT NULL"""
 
 DIM_STAFF_SQL = """SELECT CAST(row_number() OVER (ORDER BY s.sm_email COLLATE "binary", s.sm_id) AS INTEGER) AS staff_key,
