@@ -53,14 +53,15 @@ def dim_date(gl: DataFrame) -> DataFrame:
     )
 
 
-def dim_staff(roster: DataFrame, codes: Codebook, partitions: int = 64) -> DataFrame:
+def dim_staff(roster: DataFrame, codes: Codebook, partitions: int = 64, keep=None) -> DataFrame:
     """Sales managers numbered 1..n by email (binary order), then roster id.
 
     Repeated emails (rehires) keep one row each.  Numbering is spread over
-    range partitions rather than one global window.
+    range partitions rather than one global window; ``keep`` stores the
+    range assignment once (see ``functions.ranks.ordered_offsets``).
     """
     base = roster.select("sm_id", "sm_name", "sm_email", "area_key")
     numbered = row_numbers(base, [F.col("sm_email").asc_nulls_first(), F.col("sm_id").asc_nulls_first()],
-                           "staff_key", partitions)
+                           "staff_key", partitions, keep)
     with_code = codes.code_by_area.apply(numbered, F.col("area_key"), "area_code")
     return with_code.select("staff_key", "sm_id", "sm_name", "sm_email", "area_key", "area_code")

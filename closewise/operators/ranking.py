@@ -134,10 +134,10 @@ def attach_area_metrics(managers: DataFrame, summary: DataFrame, codes: Codebook
     return named
 
 
-def rank_metrics(attached: DataFrame, partitions: int = 64) -> DataFrame:
+def rank_metrics(attached: DataFrame, partitions: int = 64, keep=None) -> DataFrame:
     """All eight metric ranks of every manager in one distributed pass."""
     return rank_wide(attached, ["email"], ["month_key"], [*SCALE_SPECS, *FINANCIAL_SPECS], partitions,
-                     suffix_map=RANK_NAMES)
+                     suffix_map=RANK_NAMES, keep=keep)
 
 
 def composite_scores(ranks: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def composite_scores(ranks: DataFrame) -> DataFrame:
     return ranks.withColumn("scale_score", scale.cast("int")).withColumn("fin_score", fin.cast("int"))
 
 
-def rank_scores(scores: DataFrame, partitions: int = 64) -> DataFrame:
+def rank_scores(scores: DataFrame, partitions: int = 64, keep=None) -> DataFrame:
     """Ranks of scale, financial and final score, lowest first, ties with gaps.
 
     The final score is the sum of the two scores (not of their ranks).
@@ -155,7 +155,8 @@ def rank_scores(scores: DataFrame, partitions: int = 64) -> DataFrame:
     with_final = scores.withColumn("final_score", (F.col("scale_score") + F.col("fin_score")).cast("int"))
     specs = [RankSpec("scale_score"), RankSpec("fin_score"), RankSpec("final_score")]
     ranked = rank_wide(with_final, ["email"], ["month_key"], specs, partitions,
-                       suffix_map={"scale_score": "rank_ptkd", "fin_score": "rank_fin", "final_score": "rank_final"})
+                       suffix_map={"scale_score": "rank_ptkd", "fin_score": "rank_fin", "final_score": "rank_final"},
+                       keep=keep)
     return with_final.join(ranked, ["month_key", "email"])
 
 
@@ -167,6 +168,6 @@ def ranking_report(managers: DataFrame, summary: DataFrame, codes: Codebook, par
     """
     keep = materialize or (lambda df: df)
     attached = keep(attach_area_metrics(managers, summary, codes))
-    scores = keep(composite_scores(rank_metrics(attached, partitions)))
-    ranked = rank_scores(scores, partitions)
+    scores = keep(composite_scores(rank_metrics(attached, partitions, materialize)))
+    ranked = rank_scores(scores, partitions, materialize)
     return attached.join(ranked, ["month_key", "email"]).select(*RANKING_COLUMNS)

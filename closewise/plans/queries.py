@@ -20,7 +20,7 @@ from closewise.functions.months import first_day_after, year_to_date
 from closewise.operators import conform, dashboard, dimensions, ledger, portfolio, quality, ranking
 from closewise.plans import jobs
 from closewise.plans.close import Close
-from closewise.session import run_folder
+from closewise.session import materialize, run_folder
 from closewise.sources.feeds import load_feeds, union_sheets
 
 ALLOCATED_LINES = (6, 10, 11, 12, 13, 14, 15, 16, 17, 18, 19, 20, 21, 22)
@@ -57,7 +57,7 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_staff(spark: SparkSession, source_dir: str) -> DataFrame:
     c = _close(spark, source_dir)
-    return dimensions.dim_staff(c.feeds.staff_roster, c.codes, c.rank_partitions)
+    return dimensions.dim_staff(c.feeds.staff_roster, c.codes, c.rank_partitions, materialize)
 
 
 # ---------------------------------------------------------------- conforming
