@@ -240,7 +240,7 @@ def summary_report(spark: SparkSession, source_dir: str, month: int = DEFAULT_MO
 
 def report_matrix(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
     c = _close(spark, source_dir, month)
-    return dashboard.report_matrix(c.summary([month]), c.feeds.report_lines, tuple(range(0, 8)))
+    return dashboard.report_matrix(c.summary([month]), c.feeds.report_lines, tuple(range(0, 8))).orderBy("sortorder")
 
 
 def reconcile_report(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
@@ -304,8 +304,10 @@ def ranking_report(spark: SparkSession, source_dir: str, month: int = DEFAULT_MO
 
 def leaderboard(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH, top: int = 10) -> DataFrame:
     """Managers ranked ``top`` or better, ties at the cut included."""
-    return ranking_report(spark, source_dir, month).where(F.col("rank_final") <= top).select(
-        "month_key", "email", "area_cde", "area_name", "final_score", "rank_final", "rank_ptkd", "rank_fin")
+    return (ranking_report(spark, source_dir, month).where(F.col("rank_final") <= top)
+            .select("month_key", "email", "area_cde", "area_name", "final_score", "rank_final", "rank_ptkd",
+                    "rank_fin")
+            .orderBy("rank_final", "email"))
 
 
 def manager_rank_trend(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
