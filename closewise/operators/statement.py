@@ -57,6 +57,35 @@ def allocate_pool(gl_to_date: DataFrame, shares: DataFrame, rules: CloseRules =
     ))
 
 
+def allocation_waterfall(gl_to_date: DataFrame, shares: DataFrame, rules: CloseRules = CloseRules()) -> DataFrame:
+    """How each region's pooled line is built: own amount + share x head-office amount.
+
+    One row per region (area other than head office) and pooled line that
+    ``allocate_pool`` reports, with the driver used, its share, the
+    head-office amount, the allocated part and the amount after allocation.
+    """
+    lines = list(rules.pool_line_drivers)
+    own = gl_to_date.where(F.col("funding_id").isin(lines)).withColumnRenamed("funding_id", "report_id")
+    pool = (own.where(F.col("area_key") == config.COMPANY_AREA)
+            .select("month_key", "report_id", F.col("value").alias("head_office_amount")))
+    regions = own.where(F.col("area_key") != config.COMPANY_AREA)
+    joined = regions.join(shares, ["month_key", "area_key"]).join(pool, ["month_key", "report_id"])
+    driver = None
+    for line, name in sorted(rules.pool_line_drivers.items()):
+        cond = F.col("report_id") == line
+        driver = F.when(cond, F.lit(name)) if driver is None else driver.when(cond, F.lit(name))
+    share = _share_for_line(rules)
+    allocated = share * F.col("head_office_amount")
+    return joined.select(
+        F.col("month_key").cast("int"), F.col("area_key").cast("int"), F.col("report_id").cast("int"),
+        driver.alias("driver"), share.cast("double").alias("share"),
+        F.col("value").cast("double").alias("own_amount"),
+        F.col("head_office_amount").cast("double"),
+        allocated.cast("double").alias("allocated_amount"),
+        (F.col("value") + allocated).cast("double").alias("amount_after"),
+    )
+
+
 def spread_funding_cost(gl_to_date: DataFrame, shares: DataFrame, rules: CloseRules = CloseRules()) -> DataFrame:
     """Funding-cost lines fanned out to every shares area of the month.
 

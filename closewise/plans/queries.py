@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from closewise import config
 from closewise.config import DEFAULT_MONTH
 from closewise.functions.months import first_day_after, year_to_date
-from closewise.operators import conform, dashboard, dimensions, ledger, portfolio, quality, ranking
+from closewise.operators import conform, dashboard, dimensions, ledger, portfolio, quality, ranking, statement
 from closewise.plans import jobs
 from closewise.plans.close import Close
 from closewise.session import materialize, run_folder
@@ -176,6 +176,13 @@ def allocate_pool(spark: SparkSession, source_dir: str, month: int = DEFAULT_MON
     return _part("allocate_pool")(spark, source_dir, month)
 
 
+def allocation_waterfall(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
+    """Per region and pooled line: own amount, driver share, head-office amount and the allocated part."""
+    c = _close(spark, source_dir, month)
+    parts = c.statement_parts([month])
+    return statement.allocation_waterfall(c.ledger_to_date([month]), parts["_shares"], c.rules)
+
+
 def spread_funding_cost(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
     """The two funding-cost lines fanned out to every area by average-balance share."""
     return _part("spread_funding_cost")(spark, source_dir, month)

@@ -351,6 +351,21 @@ PROFIT_PER_HEAD_SQL = _report_sql("ratios", "report_id = 26")
 NPL_RATIO_SQL = _report_sql("npl")
 SUMMARY_REPORT_SQL = _report_sql("summary")
 
+ALLOCATION_WATERFALL_SQL = f"""WITH {_STATEMENT},
+wf AS (
+  SELECT t1.area_key, t1.funding_id AS report_id, t1.v AS own_amount, t2.v AS head_office_amount,
+    CASE WHEN t1.funding_id IN (10, 13) THEN 'ratio_debt_aft_wo_grp1' WHEN t1.funding_id = 11 THEN 'ratio_debt_aft_wo_grp2'
+         WHEN t1.funding_id = 12 THEN 'ratio_psdn' WHEN t1.funding_id IN (14, 6) THEN 'ratio_bef_aft_wo_grp2345'
+         WHEN t1.funding_id IN (17, 18, 19) THEN 'ratio_debt_aft_wo' ELSE 'ratio_sm' END AS driver,
+    CASE WHEN t1.funding_id IN (10, 13) THEN tr.ratio_debt_aft_wo_grp1 WHEN t1.funding_id = 11 THEN tr.ratio_debt_aft_wo_grp2
+         WHEN t1.funding_id = 12 THEN tr.ratio_psdn WHEN t1.funding_id IN (14, 6) THEN tr.ratio_bef_aft_wo_grp2345
+         WHEN t1.funding_id IN (17, 18, 19) THEN tr.ratio_debt_aft_wo ELSE tr.ratio_sm END AS share
+  FROM gl t1 JOIN gl t2 ON t2.area_key = 0 AND t2.funding_id = t1.funding_id
+  JOIN shares tr ON tr.area_key = t1.area_key
+  WHERE t1.funding_id IN (6, 10, 11, 12, 13, 14, 17, 18, 19, 20, 21, 22) AND t1.area_key <> 0)
+SELECT {M} AS month_key, area_key, report_id, driver, share, own_amount, head_office_amount,
+  share * head_office_amount AS allocated_amount, own_amount + share * head_office_amount AS amount_after FROM wf"""
+
 REPORT_MATRIX_SQL = f"""WITH {_STATEMENT}
 SELECT r.funding_id AS report_id, r.funding_code, r.funding_name, r.sortorder,
   {', '.join(f'SUM(CASE WHEN s.area_key = {a} THEN s.post END) AS area_{a}' for a in range(8))}
@@ -642,6 +657,7 @@ BY_QUERY = {
     "allocation_drivers": ALLOCATION_DRIVERS_SQL,
     "driver_shares": DRIVER_SHARES_SQL,
     "allocate_pool": ALLOCATE_POOL_SQL,
+    "allocation_waterfall": ALLOCATION_WATERFALL_SQL,
     "spread_funding_cost": SPREAD_FUNDING_COST_SQL,
     "section_subtotals": SECTION_SUBTOTALS_SQL,
     "operating_income": OPERATING_INCOME_SQL,

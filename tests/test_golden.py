@@ -159,3 +159,17 @@ def test_backfill_equals_single_months(spark, golden):
 def test_province_names_match_exactly(spark, golden):
     cities = {r.pos_city: r.area_key for r in golden.loans.select("pos_city", "area_key").distinct().collect()}
     assert cities == {name: area for name, area in CITIES if name in cities}
+
+
+def test_allocation_waterfall_adds_up_to_the_pooled_lines(spark, golden):
+    from closewise.operators import statement
+    parts = golden.statement_parts([MONTH])
+    rows = statement.allocation_waterfall(golden.ledger_to_date([MONTH]), parts["_shares"]).collect()
+    by_key = {(r.area_key, r.report_id): r for r in rows}
+    line10 = by_key[(1, 10)]
+    assert (line10.driver, line10.own_amount, line10.head_office_amount) == ("ratio_debt_aft_wo_grp1", 1000, 400)
+    assert _near(line10.share, 0.75) and _near(line10.allocated_amount, 300) and _near(line10.amount_after, 1300)
+    pooled = {(r.area_key, r.report_id): r.amt_dist_ytm_from_gl_final for r in parts["allocate_pool"].collect()}
+    assert set(by_key) == {k for k in pooled if k[0] != 0}
+    for key, r in by_key.items():
+        assert _near(r.own_amount + r.allocated_amount, pooled[key])
