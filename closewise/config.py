@@ -90,3 +90,11 @@ class CloseRules:
     # Range partitions of the distributed company-wide rank; 0 uses the
     # session's spark.sql.shuffle.partitions.
     rank_buckets: int = 0
+    # Cumulative amounts restart each January instead of running from the
+    # start of the data.
+    year_to_date: bool = False
+    # A zero divisor in a share or ratio stops the close instead of giving NULL.
+    strict: bool = False
+    # A missing metric ranks last on every rank instead of first on the
+    # descending ones.
+    nulls_worst: bool = False

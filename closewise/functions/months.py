@@ -64,12 +64,18 @@ def report_months_array(months: list) -> Column:
 
 
 def expand_to_report_months(df: DataFrame, months: list, month_col: str = "month_key",
-                            out: str = "report_month") -> DataFrame:
+                            out: str = "report_month", year_to_date: bool = False) -> DataFrame:
     """Attach each report month ``M >= month_col`` from ``months`` as column ``out``.
 
-    Rows later than every report month, or with a NULL month, drop out.
+    Rows later than every report month, or with a NULL month, drop out.  With
+    ``year_to_date`` a row only feeds report months of its own year.
     """
-    wanted = F.filter(report_months_array(months), lambda m: m >= F.col(month_col))
+    row_month = F.col(month_col)
+    if year_to_date:
+        wanted = F.filter(report_months_array(months),
+                          lambda m: (m >= row_month) & (F.floor(m / 100) == F.floor(row_month / 100)))
+    else:
+        wanted = F.filter(report_months_array(months), lambda m: m >= row_month)
     return df.withColumn(out, F.explode(wanted))
 
 

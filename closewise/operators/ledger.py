@@ -32,9 +32,10 @@ def ledger_movements(ledger: DataFrame) -> DataFrame:
     )
 
 
-def ledger_to_date(movements: DataFrame, months: list) -> DataFrame:
-    """Cumulative amount per report month, line and area (no lower month bound)."""
-    expanded = expand_to_report_months(movements, months)
+def ledger_to_date(movements: DataFrame, months: list, year_to_date: bool = False) -> DataFrame:
+    """Cumulative amount per report month, line and area (no lower month bound
+    unless ``year_to_date``)."""
+    expanded = expand_to_report_months(movements, months, year_to_date=year_to_date)
     return expanded.groupBy(F.col("report_month").alias("month_key"), "funding_id", "area_key").agg(
         F.sum("amount").cast("double").alias("value"))
 

@@ -191,7 +191,7 @@ def _prior_over_cells(cells: DataFrame) -> DataFrame:
 
 
 def allocation_drivers(cells: DataFrame, roster: DataFrame, area_ids: tuple, months: list,
-                       spark: SparkSession) -> DataFrame:
+                       spark: SparkSession, year_to_date: bool = False) -> DataFrame:
     """The ten allocation measures per report month and area.
 
     The company row (area 0) always appears.  A region appears only when it
@@ -209,7 +209,7 @@ def allocation_drivers(cells: DataFrame, roster: DataFrame, area_ids: tuple, mon
     flagged = (_prior_over_cells(cells)
                .withColumn("_port", port)
                .withColumn("exposure", F.col("debt_grp2_5") + F.col("total_wo") + F.col("prior_wo")))
-    expanded = expand_to_report_months(flagged, months)
+    expanded = expand_to_report_months(flagged, months, year_to_date=year_to_date)
     anchors = spark.range(1).select(F.explode(F.array(*[F.lit(int(m)) for m in sorted(set(months))]))
                                     .alias("report_month"))
     rows = expanded.unionByName(anchors, allowMissingColumns=True)
@@ -275,10 +275,17 @@ SHARE_SOURCES = (
 )
 
 
-def driver_shares(drivers: DataFrame) -> DataFrame:
+def _share(value: F.Column, company: F.Column, strict: bool) -> F.Column:
+    if strict:
+        return F.when(company == 0, F.raise_error(F.lit("company driver value is zero"))).otherwise(value / company)
+    return F.try_divide(value, company)
+
+
+def driver_shares(drivers: DataFrame, strict: bool = False) -> DataFrame:
     """Region value / company value for seven drivers; zeros for area 0.
 
-    A zero or NULL company value gives NULL.  Shares need not add to 1.
+    A zero or NULL company value gives NULL (``strict`` raises on zero).
+    Shares need not add to 1.
     """
     company = drivers.where(F.col("area_key") == config.COMPANY_AREA).select(
         "month_key", *[F.col(src).cast("double").alias(f"_c_{src}") for _, src in SHARE_SOURCES])
@@ -287,7 +294,7 @@ def driver_shares(drivers: DataFrame) -> DataFrame:
     return joined.select(
         "month_key", "area_key",
         *[F.when(is_company, F.lit(0.0))
-          .otherwise(F.try_divide(F.col(src).cast("double"), F.col(f"_c_{src}"))).alias(name)
+          .otherwise(_share(F.col(src).cast("double"), F.col(f"_c_{src}"), strict)).alias(name)
           for name, src in SHARE_SOURCES],
     )
 

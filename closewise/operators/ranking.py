@@ -134,10 +134,15 @@ def attach_area_metrics(managers: DataFrame, summary: DataFrame, codes: Codebook
     return named
 
 
-def rank_metrics(attached: DataFrame, partitions: int = 64, keep=None) -> DataFrame:
-    """All eight metric ranks of every manager in one distributed pass."""
-    return rank_wide(attached, ["email"], ["month_key"], [*SCALE_SPECS, *FINANCIAL_SPECS], partitions,
-                     suffix_map=RANK_NAMES, keep=keep)
+def rank_metrics(attached: DataFrame, partitions: int = 64, keep=None, nulls_worst: bool = False) -> DataFrame:
+    """All eight metric ranks of every manager in one distributed pass.
+
+    ``nulls_worst`` ranks a missing metric last on every rank.
+    """
+    specs = [*SCALE_SPECS, *FINANCIAL_SPECS]
+    if nulls_worst:
+        specs = [RankSpec(s.metric, s.descending, False, s.dense) for s in specs]
+    return rank_wide(attached, ["email"], ["month_key"], specs, partitions, suffix_map=RANK_NAMES, keep=keep)
 
 
 def composite_scores(ranks: DataFrame) -> DataFrame:
@@ -161,13 +166,13 @@ def rank_scores(scores: DataFrame, partitions: int = 64, keep=None) -> DataFrame
 
 
 def ranking_report(managers: DataFrame, summary: DataFrame, codes: Codebook, partitions: int = 64,
-                   materialize=None) -> DataFrame:
+                   materialize=None, nulls_worst: bool = False) -> DataFrame:
     """The 26-column ranking of every kept manager per report month.
 
     ``materialize`` (optional) cuts lineage between the two rank passes.
     """
     keep = materialize or (lambda df: df)
     attached = keep(attach_area_metrics(managers, summary, codes))
-    scores = keep(composite_scores(rank_metrics(attached, partitions, materialize)))
+    scores = keep(composite_scores(rank_metrics(attached, partitions, materialize, nulls_worst)))
     ranked = rank_scores(scores, partitions, materialize)
     return attached.join(ranked, ["month_key", "email"]).select(*RANKING_COLUMNS)

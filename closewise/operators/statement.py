@@ -179,11 +179,12 @@ def derived_lines(leaves: DataFrame, drivers: DataFrame, rules: CloseRules = Clo
         return F.col(f"{kind}{n}")
 
     has2 = F.col("_sm").isNotNull()
-    ratio_row(config.COST_INCOME_LINE, present(5) & pre["n4"], lambda k: _pct(-c(k, 5), c(k, 4)))
+    st = rules.strict
+    ratio_row(config.COST_INCOME_LINE, present(5) & pre["n4"], lambda k: _pct(-c(k, 5), c(k, 4), st))
     ratio_row(config.MARGIN_LINE, pre["n1"] & present(7) & present(17),
-              lambda k: _pct(c(k, 1), c(k, 7) + c(k, 17)))
-    ratio_row(config.RETURN_ON_FUNDING_LINE, pre["n1"] & present(8), lambda k: _pct(-c(k, 1), c(k, 8)))
-    ratio_row(config.PROFIT_PER_HEAD_LINE, pre["n1"] & has2, lambda k: _pct(c(k, 1), c(k, 2)))
+              lambda k: _pct(c(k, 1), c(k, 7) + c(k, 17), st))
+    ratio_row(config.RETURN_ON_FUNDING_LINE, pre["n1"] & present(8), lambda k: _pct(-c(k, 1), c(k, 8), st))
+    ratio_row(config.PROFIT_PER_HEAD_LINE, pre["n1"] & has2, lambda k: _pct(c(k, 1), c(k, 2), st))
 
     structs = [F.when(presence, F.struct(F.lit(line).alias("report_id"), p.cast("double").alias(PRE),
                                          q.cast("double").alias(POST)))
@@ -204,13 +205,17 @@ def memo_lines(drivers: DataFrame, area_ids: tuple, months: list) -> DataFrame:
     return _report(heads).unionByName(_report(heading))
 
 
-def _pct(numerator: Column, denominator: Column) -> Column:
+def _pct(numerator: Column, denominator: Column, strict: bool = False) -> Column:
+    """``numerator / denominator * 100``; NULL on a zero divisor, or an error when ``strict``."""
+    if strict:
+        return F.when(denominator == 0, F.raise_error(F.lit("ratio with a zero divisor"))) \
+            .otherwise(numerator / denominator) * 100
     return F.try_divide(numerator, denominator) * 100
 
 
-def npl_ratio(drivers: DataFrame) -> DataFrame:
+def npl_ratio(drivers: DataFrame, strict: bool = False) -> DataFrame:
     """Line 27 per drivers row: (cum write-offs + NPL) / (cum write-offs + closing) x 100."""
-    ratio = _pct(F.col("cum_wo") + F.col("npl_grp345"), F.col("cum_wo") + F.col("debt_aft_wo_month"))
+    ratio = _pct(F.col("cum_wo") + F.col("npl_grp345"), F.col("cum_wo") + F.col("debt_aft_wo_month"), strict)
     return _report(drivers.select("month_key", "area_key", F.lit(config.NPL_RATIO_LINE).alias("report_id"),
                                   F.lit(0.0).alias(PRE), ratio.alias(POST)))
 
@@ -242,7 +247,7 @@ def statement_parts(gl_to_date: DataFrame, drivers: DataFrame, shares: DataFrame
         "profit_before_tax": derived.where(F.col("report_id") == config.PROFIT_LINE),
         "memo_lines": memo_lines(drivers, area_ids, months),
         "financial_ratios": derived.where(F.col("report_id").isin(list(RATIO_LINES))),
-        "npl_ratio": npl_ratio(drivers),
+        "npl_ratio": npl_ratio(drivers, rules.strict),
         "_leaves": leaves,
         "_derived": derived,
     }

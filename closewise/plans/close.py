@@ -82,11 +82,11 @@ class Close:
     # ------------------------------------------------------------ reports
 
     def ledger_to_date(self, months: list) -> DataFrame:
-        return ledger.ledger_to_date(self.movements, months)
+        return ledger.ledger_to_date(self.movements, months, self.rules.year_to_date)
 
     def drivers(self, months: list) -> DataFrame:
         return portfolio.allocation_drivers(self.cells, self.feeds.staff_roster, self.codes.area_ids,
-                                            months, self.spark)
+                                            months, self.spark, self.rules.year_to_date)
 
     def statement_parts(self, months: list) -> dict:
         key = tuple(sorted(set(months)))
@@ -96,7 +96,7 @@ class Close:
 
     def _statement_parts(self, months: list) -> dict:
         drivers = materialize(self.drivers(months))
-        shares = materialize(portfolio.driver_shares(drivers))
+        shares = materialize(portfolio.driver_shares(drivers, self.rules.strict))
         parts = statement.statement_parts(materialize(self.ledger_to_date(months)), drivers, shares,
                                           self.codes.area_ids, months, self.rules, keep=materialize)
         parts["_drivers"] = drivers
@@ -116,7 +116,7 @@ class Close:
         usable = ranking.rankable_months(self.scorecard, months)
         summary = summary if summary is not None else self.summary(usable or months)
         return ranking.ranking_report(self.managers(months), summary, self.codes, self.rank_partitions,
-                                      materialize)
+                                      materialize, self.rules.nulls_worst)
 
     @property
     def rank_partitions(self) -> int:

@@ -173,3 +173,29 @@ def test_allocation_waterfall_adds_up_to_the_pooled_lines(spark, golden):
     assert set(by_key) == {k for k in pooled if k[0] != 0}
     for key, r in by_key.items():
         assert _near(r.own_amount + r.allocated_amount, pooled[key])
+
+
+def test_year_to_date_option_restarts_in_january(spark):
+    from closewise.config import CloseRules
+    feeds = golden_feeds(spark)
+    early = spark.createDataFrame([(999, dt.date(2022, 12, 31), 702000030001, "UNIT.00.B", Decimal("5.00"),
+                                    None, None)], feeds.gl_postings.schema)
+    close = Close(spark, feeds.replace(gl_postings=feeds.gl_postings.unionByName(early)),
+                  CloseRules(year_to_date=True))
+    assert _summary_map(close)[(1, 10)][0][0] == 1000
+
+
+def test_strict_option_stops_on_a_zero_divisor(spark):
+    from closewise.config import CloseRules
+    postings = [(a, ({"0": 0} if a == 801000000001 else cells)) for a, cells in POSTINGS]
+    close = Close(spark, golden_feeds(spark, postings=postings), CloseRules(strict=True))
+    with pytest.raises(Exception, match="zero divisor"):
+        close.summary([MONTH])
+
+
+def test_nulls_worst_option_ranks_a_missing_metric_last(spark):
+    from closewise.config import CloseRules
+    managers = [(e, a, ((None, 150) if e.startswith("b") else l), p, r) for e, a, l, p, r in MANAGERS]
+    close = Close(spark, golden_feeds(spark, managers=managers), CloseRules(nulls_worst=True))
+    rows = {r.email: r for r in close.ranking([MONTH]).collect()}
+    assert {e: rows[e].rank_ltn for e in rows} == {"a@example.com": 1, "c@example.com": 2, "b@example.com": 3}
