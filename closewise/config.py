@@ -87,8 +87,8 @@ class CloseRules:
     subtotal_leaves: dict = field(default_factory=lambda: dict(SUBTOTAL_LEAVES))
     # Largest dimension (areas, provinces, rules) turned into an in-plan lookup.
     max_lookup_rows: int = 10_000
-    # Range partitions of the distributed company-wide rank; 0 uses the
-    # session's spark.sql.shuffle.partitions.
+    # Range partitions of the distributed company-wide rank; 0 lets adaptive
+    # execution size them from the data.
     rank_buckets: int = 0
     # Cumulative amounts restart each January instead of running from the
     # start of the data.

@@ -37,7 +37,8 @@ def ordered_offsets(values: DataFrame, group_cols: list, order: list, weight: st
 
     ``values`` must hold each order key at most once per group.  ``order`` is a
     list of sort columns (with direction).  The work is spread over
-    ``partitions`` range partitions; no group is gathered into one task.
+    ``partitions`` range partitions (0: as many as adaptive execution sizes
+    from the data); no group is gathered into one task.
 
     The range bounds come from sampling, and the partition ids are read by two
     branches (range totals and in-range positions).  ``keep`` stores the
@@ -46,7 +47,10 @@ def ordered_offsets(values: DataFrame, group_cols: list, order: list, weight: st
     branches rely on Spark reusing one exchange.
     """
     w = F.col(weight) if weight else F.lit(1)
-    ranged = (values.repartitionByRange(partitions, *[F.col(g).asc_nulls_first() for g in group_cols], *order)
+    by = [*[F.col(g).asc_nulls_first() for g in group_cols], *order]
+    # With no fixed count, adaptive execution sizes (coalesces) the ranges from the data.
+    spread = values.repartitionByRange(partitions, *by) if partitions else values.repartitionByRange(*by)
+    ranged = (spread
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_w", w.cast("long")))
     if keep is not None:

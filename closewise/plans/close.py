@@ -120,8 +120,8 @@ class Close:
 
     @property
     def rank_partitions(self) -> int:
-        """Range partitions of the company-wide ranks: the session's shuffle width."""
-        return self.rules.rank_buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        """Range partitions of the company-wide ranks; 0 lets adaptive execution size them."""
+        return self.rules.rank_buckets
 
     def feed_checks(self) -> DataFrame:
         """Import checks of the raw feeds (see ``operators.quality.validate_feeds``)."""
