@@ -6,8 +6,9 @@ Each function takes (spark, folder) and reads ``<table>.parquet`` there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from closewise.llm import decontamination, licenses, secrets
+from closewise.llm import decontamination, licenses, packing, secrets, sentence_dedup, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +29,23 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that lie in ten-word passages of benchmark items."""
     return decontamination.contamination_report(_table(spark, folder, "documents"),
                                                 _table(spark, folder, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, from labels outside a held-out fifth of the ids."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = toxicity.fit(docs, labels.where(~held_out))
+    scored = toxicity.score(docs.select("doc_id", "text"), model, out="score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document packed into training sequences."""
+    return packing.pack(_table(spark, folder, "documents"))
+
+
+def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier one holds."""
+    return sentence_dedup.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
