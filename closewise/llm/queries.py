@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closewise.llm import decontamination, licenses, packing, secrets, sentence_dedup, toxicity
+from closewise.llm import decontamination, html_text, licenses, packing, secrets, sentence_dedup, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +49,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier one holds."""
     return sentence_dedup.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every web page."""
+    return html_text.extract_text(_table(spark, folder, "pages")).select("page_id", "url", "text")

@@ -1,9 +1,10 @@
 """Removal of passages that other documents already hold, by runs of sentences.
 
-Every run of ``span`` consecutive sentences is hashed.  A run that stands in
-several places is kept where it comes first (by document id, then position);
-elsewhere its sentences are removed.  Single sentences may well repeat by
-chance, runs of them do not.
+From every sentence on, a run of consecutive sentences is hashed: as many as it
+takes to reach ``min_words`` words, at least two.  A run that stands in several
+places is kept where it comes first (by document id, then position); elsewhere
+its sentences are removed.  Single sentences may well repeat by chance, runs of
+them do not.
 
 Sentences end at a full stop, question or exclamation mark before white space,
 or at a line's end, and are compared by their words alone (ASCII letters,
@@ -21,9 +22,7 @@ from pyspark.sql import functions as F
 
 from closewise.llm.arrow_text import (ALPHANUMERIC, Texts, chunks, find_words, hash_ranges, mix, scan, to_signed)
 
-SPAN = 3
-# A run of very short sentences is no passage.
-MIN_WORDS = 12
+MIN_WORDS = 25
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -53,29 +52,34 @@ def sentences(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return words.starts[begin], mix(total), size, np.searchsorted(begin, words.rows)
 
 
-def _runs(texts: Texts, span: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, sentence number in it, hash) of every run of ``span`` sentences in one text."""
+def run_ends(size: np.ndarray, rows: np.ndarray, min_words: int) -> np.ndarray:
+    """For each sentence, the end of the run that begins there; 0 if its text ends too soon."""
+    words = np.concatenate([[0], np.cumsum(size)])
+    ends = np.maximum(np.searchsorted(words, words[:-1] + min_words), np.arange(len(size)) + 2)
+    last = np.repeat(rows[1:], np.diff(rows))
+    return np.where(ends <= last, ends, 0)
+
+
+def _runs(texts: Texts, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, sentence number in it, hash) of every run of sentences."""
     _, hashes, size, rows = sentences(texts)
-    n = len(hashes) - span + 1
-    if n <= 0:
-        none = np.zeros(0, np.int64)
-        return none, none, none.astype(np.uint64)
-    run, words = np.zeros(n, np.uint64), np.zeros(n, np.int64)
-    for k in range(span):
-        run = run * _BASE + hashes[k:k + n]
-        words += size[k:k + n]
-    text = np.repeat(np.arange(len(texts)), np.diff(rows))
-    good = np.flatnonzero((text[:n] == text[span - 1:]) & (words >= min_words))
-    return text[good], good - rows[text[good]], mix(run[good])
+    ends = run_ends(size, rows, min_words)
+    begin = np.flatnonzero(ends)
+    run, length = np.zeros(len(begin), np.uint64), ends[begin] - begin
+    for k in range(int(length.max(initial=0))):
+        on = np.flatnonzero(length > k)
+        run[on] = run[on] * _BASE + hashes[begin[on] + k]
+    text = np.repeat(np.arange(len(texts)), np.diff(rows))[begin]
+    return text, begin - rows[text], mix(run)
 
 
-def repeated_runs(docs: DataFrame, doc_id: str, text: str, span: int = SPAN, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_runs(docs: DataFrame, doc_id: str, text: str, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc, digest, starts): sentence numbers at which a run begins that came before elsewhere."""
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def find(batch):
         for texts in chunks(batch.column(1)):
-            row, sentence, run = _runs(texts, span, min_words)
+            row, sentence, run = _runs(texts, min_words)
             at = pa.array(row + texts.first)
             yield [pa.array(to_signed(run)), batch.column(0).take(at), batch.column(2).take(at),
                    pa.array(sentence.astype(np.int32))]
@@ -89,13 +93,13 @@ def repeated_runs(docs: DataFrame, doc_id: str, text: str, span: int = SPAN, min
     return later.groupBy("doc", "digest").agg(F.collect_set("sentence").alias("starts"))
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", span: int = SPAN,
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without repeated passages, and with ``n_sentences`` and ``n_removed``.
 
     Null and empty texts stay as they are, with 0 sentences.
     """
-    repeated = repeated_runs(docs, doc_id, text, span, min_words).withColumnsRenamed(
+    repeated = repeated_runs(docs, doc_id, text, min_words).withColumnsRenamed(
         {"doc": "repeated_doc", "digest": "repeated_digest", "starts": "repeated_starts"})
     joined = docs.join(repeated, F.col(doc_id).eqNullSafe(F.col("repeated_doc"))
                        & (F.xxhash64(text) == F.col("repeated_digest")), "left")
@@ -103,7 +107,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def cut(column: pa.Array, starts: pa.Array) -> pa.Array:
         out, total, removed = [], [], []
         for texts in chunks(column):
-            begin, _, _, rows = sentences(texts)
+            begin, _, size, rows = sentences(texts)
+            ends = run_ends(size, rows, min_words) - np.repeat(rows[:-1], np.diff(rows))
             for row in range(len(texts)):
                 number, covered = texts.first + row, starts[texts.first + row].as_py()
                 n = int(rows[row + 1] - rows[row])
@@ -113,8 +118,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     removed.append(0)
                     continue
                 gone = np.zeros(n, bool)
-                for k in range(span):
-                    gone[np.array(covered) + k] = True
+                for sentence in covered:
+                    gone[sentence:ends[rows[row] + sentence]] = True
                 low, high = int(texts.offsets[row]), int(texts.offsets[row + 1])
                 edges = [*begin[rows[row]:rows[row + 1]].tolist(), high]
                 kept = [texts.data[low:edges[0]].tobytes()]

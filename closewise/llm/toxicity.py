@@ -21,11 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closewise.llm.arrow_text import ALPHANUMERIC, Texts, Words, chunks, find_words, hash_ranges, scan
+from closewise.llm.arrow_text import ALPHANUMERIC, Texts, Words, chunks, find_words, hash_ranges, scan, window_hashes
 from closewise.session import materialize
 
 MAX_TRAINING_ROWS = 8000
 MAX_TERMS = 500
+# Twice the logarithm of a likelihood ratio that chance reaches once in a million terms or less.
+LEAST_RATIO = 25
 # Stems of these lengths stand for all words that begin with them.
 STEM_LENGTHS = (5, 6, 7)
 # Shorter terms must match as they are; one edit would turn them into other words.
@@ -57,35 +59,35 @@ def build_trie(terms: dict[str, float]) -> dict:
 def match_word(trie: dict, word: str) -> Match | None:
     """The best term within one edit of ``word``; a stem matches the word's beginning.
 
-    The automaton's state after some letters of the trie is the set of
-    (letters of the word read, edits made); a branch ends with an empty set.
+    Each state is a trie node, the letters of the word read, and whether the
+    one edit is spent; states without a next letter die out at once.
     """
     best = None
-    stack = [(trie, frozenset([(0, 0)]))]
     n = len(word)
+    stack = [(trie, 0, False)]
     while stack:
-        node, states = stack.pop()
+        node, i, edited = stack.pop()
         if "" in node:
             weight, stem, length = node[""]
-            edits = min((e + (0 if stem else n - i) for i, e in states if stem or n - i <= 1 - e), default=2)
-            if edits == 0 or edits == 1 and length >= MIN_FUZZY:
-                if best is None or (edits > 0, -weight) < (best.fuzzy, -best.weight):
-                    best = Match(weight, edits > 0)
-        for letter, child in node.items():
-            if not letter:
-                continue
-            after = set()
-            for i, edits in states:
-                if i < n and word[i] == letter:
-                    after.add((i + 1, edits))
-                if not edits:
-                    after.add((i, 1))  # the word lacks this letter
-                    if i < n:
-                        after.add((i + 1, 1))  # another letter in its place
-                    if i + 1 < n and word[i + 1] == letter:
-                        after.add((i + 2, 1))  # an extra letter before it
-            if after:
-                stack.append((child, frozenset(after)))
+            # one more letter at the end of the word is an edit too
+            fuzzy = edited or not stem and i < n
+            if (stem or i == n or i == n - 1 and not edited) and (not fuzzy or length >= MIN_FUZZY):
+                if best is None or (fuzzy, -weight) < (best.fuzzy, -best.weight):
+                    best = Match(weight, fuzzy)
+        letter = word[i] if i < n else None
+        if letter in node:
+            stack.append((node[letter], i + 1, edited))
+        if edited:
+            continue
+        following = word[i + 1] if i + 1 < n else None
+        if following in node:
+            stack.append((node[following], i + 2, True))  # an extra letter before this one
+        for other, child in node.items():
+            if other and other != letter:
+                if letter in child or "" in child and i == n:
+                    stack.append((child, i, True))  # the word lacks this letter
+                if i < n and (following in child or "" in child):
+                    stack.append((child, i + 1, True))  # another letter in its place
     return best
 
 
@@ -171,6 +173,33 @@ def _features(lexicon: Lexicon, texts: Texts) -> np.ndarray:
     return out
 
 
+def one_of_each(training: DataFrame) -> DataFrame:
+    """(text, label) rows without most copies and near copies.
+
+    Copies of one toxic text would make each of its words look toxic.  Near
+    copies share the least of their three-word windows' hashes with high
+    probability; four such orders leave few of them.
+    """
+    keys = ["key0", "key1", "key2", "key3"]
+
+    def sketch(batch):
+        least = []
+        for texts in chunks(batch.column(0)):
+            texts = texts.lower()
+            words = find_words(texts, ALPHANUMERIC)
+            hashes = hash_ranges(texts.data, words.starts, words.ends)
+            for low, high in zip(words.rows[:-1], words.rows[1:], strict=True):
+                own = window_hashes(hashes[low:high], int(min(3, high - low)))
+                least.append([int((own * np.uint64(m)).min() >> np.uint64(1)) if low < high else 0 for m in (1, 3, 5, 7)])
+        yield [batch.column(0), batch.column(1), *[pa.array([row[k] for row in least], pa.int64()) for k in range(4)]]
+
+    rows = scan(training, ["text", "label"], sketch,
+                "text string, label int, " + ", ".join(f"{key} bigint" for key in keys))
+    for key in keys:
+        rows = rows.groupBy(key).agg(F.max_by(F.struct("text", "label", *keys), F.struct("label", "text")).alias("row")).select("row.*")
+    return rows.select("text", "label")
+
+
 def _term_counts(training: DataFrame) -> DataFrame:
     """(term, toxic texts, other texts) with that term; words and stems alike."""
 
@@ -197,18 +226,26 @@ def _term_counts(training: DataFrame) -> DataFrame:
 def learn_terms(training: DataFrame, toxic: int, other: int) -> dict[str, float]:
     """Terms that mark toxic texts, with their log-odds; at most ``MAX_TERMS``.
 
-    A term counts if its log-odds are three standard errors above none.  A
-    stem and the words it covers say the same, so the clearest of them stays.
+    Among millions of words some are rare enough to stand in toxic texts alone
+    by chance.  A term counts if its likelihood ratio is beyond that.  A stem
+    and the words it covers say the same, so the clearest of them stays.
     """
+    share = toxic / (toxic + other)
+
+    def part(count: Column, total: Column, expected: float) -> Column:
+        return F.when(count > 0, count * F.log(count / (total * expected))).otherwise(0.0)
+
     def odds(column: str, total: int) -> Column:
         return F.log((F.col(column) + 0.5) / (F.lit(total) - F.col(column) + 0.5))
 
-    error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("other") + 0.5))
-    ranked = (_term_counts(training).where(F.col("toxic") >= 3)
+    n = F.col("toxic") + F.col("other")
+    rest, total = F.lit(toxic) - F.col("toxic"), F.lit(toxic + other) - n
+    ratio = 2 * (part(F.col("toxic"), n, share) + part(F.col("other"), n, 1 - share)
+                 + part(rest, total, share) + part(total - rest, total, 1 - share))
+    ranked = (_term_counts(training).withColumn("ratio", ratio)
               .withColumn("weight", odds("toxic", toxic) - odds("other", other))
-              .withColumn("z", F.col("weight") / error).where("z > 3")
-              .withColumn("gain", F.col("weight") * F.sqrt("toxic"))
-              .orderBy(F.desc("gain"), "term").limit(20 * MAX_TERMS).collect())
+              .where((F.col("ratio") > LEAST_RATIO) & (F.col("weight") > 1))
+              .orderBy(F.desc("ratio"), "term").limit(20 * MAX_TERMS).collect())
     terms: dict[str, float] = {}
     for row in ranked:
         plain = row.term.removesuffix("*")
@@ -266,8 +303,8 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_
     if rows > max_rows:
         known = known.where(F.pmod(F.xxhash64(key), F.lit(rows)) < max_rows)
     # the chosen ids are bounded by max_rows, so they are safe to broadcast
-    training = materialize(docs.select(F.col(key), F.col(text).alias("text")).join(F.broadcast(known), key)
-                           .select("text", "label").repartition(12))
+    labelled = docs.select(F.col(key), F.col(text).alias("text")).join(F.broadcast(known), key).select("text", "label")
+    training = materialize(one_of_each(labelled).repartition(12))
     seen = {r.label: r["count"] for r in training.groupBy("label").count().collect()}
     toxic, other = seen.get(1, 0), seen.get(0, 0)
     if not toxic or not other:
