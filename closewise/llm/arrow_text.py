@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 CHUNK_BYTES = 2 << 20
+CHUNK_ROWS = 1 << 14
 # Words are hashed in stretches of this many bytes, so that arrays stay in the cache.
 STRETCH = 1 << 17
 
@@ -85,6 +86,7 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Texts]:
     row, rows = 0, len(offsets) - 1
     while row < rows:
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
+        end = min(end, row + CHUNK_ROWS, rows)
         low, high = offsets[row], offsets[end]
         yield Texts(row, data[low:high], offsets[row:end + 1] - low)
         row = end

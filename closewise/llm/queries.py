@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closewise.llm import decontamination, html_text, licenses, packing, secrets, sentence_dedup, toxicity
+from closewise.llm import decontamination, html_text, licenses, minhash, packing, secrets, sentence_dedup, toxicity, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +54,13 @@ def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every web page."""
     return html_text.extract_text(_table(spark, folder, "pages")).select("page_id", "url", "text")
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all documents by two-word shingles."""
+    return minhash.near_duplicates(_table(spark, folder, "documents"), shingle=2)
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings."""
+    return vectors.near_duplicate_vectors(_table(spark, folder, "embeddings"))
