@@ -56,7 +56,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The component is its least id; null ends and loops are ignored.
     """
-    now = materialize(edges.where("a <> b").mapInArrow(_forest, "a bigint, b bigint").where("a <> b").distinct())
+    # stored first: edges often come out of Python, and a task should run one Python function at a time
+    edges = materialize(edges.where("a <> b"))
+    now = materialize(edges.mapInArrow(_forest, "a bigint, b bigint").where("a <> b").distinct())
     state = None
     while True:
         # a star forest has one edge for each node but the centres, and no centre is tied to another

@@ -224,6 +224,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sets = materialize(sets)
     texts = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
     candidates = _candidates(sets)
+    texts = materialize(texts.join(candidates.select("doc").distinct(), "doc", "left_semi"))
     first = connected_components(_with_centre(candidates, texts, shingle, similarity))
     second = connected_components(_between_groups(candidates, first, texts, shingle, similarity))
     named = (sets.select("set0", "set1", "doc").join(first.withColumnRenamed("id", "doc"), "doc", "left")

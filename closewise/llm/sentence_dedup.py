@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closewise.llm.arrow_text import (ALPHANUMERIC, Texts, chunks, find_words, hash_ranges, mix, scan, to_signed)
+from closewise.session import materialize
 
 MIN_WORDS = 25
 
@@ -87,8 +88,9 @@ def repeated_runs(docs: DataFrame, doc_id: str, text: str, min_words: int = MIN_
     runs = scan(docs, [doc_id, text, F.xxhash64(text).alias("digest")], find,
                 f"run bigint, doc {kind}, digest bigint, sentence int")
     place = F.struct("doc", "digest", "sentence")
-    first = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
-        ~F.col("first").eqNullSafe(F.col("last"))).select("run", "first")
+    # stored, so that the join can split a run that very many documents hold
+    first = materialize(runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
+        ~F.col("first").eqNullSafe(F.col("last"))).select("run", "first"))
     later = runs.join(first, "run").where(~place.eqNullSafe(F.col("first")))
     return later.groupBy("doc", "digest").agg(F.collect_set("sentence").alias("starts"))
 
