@@ -32,14 +32,14 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     steps = np.full(n, base & _MASK, np.uint64)
     steps[0] = 1
     return np.cumprod(steps, dtype=np.uint64)
 
 
-_POWER = _powers(_BASE, STRETCH)
-_INVERSE = _powers(pow(_BASE, -1, 1 << 64), STRETCH)
+_POWER = powers(_BASE, STRETCH)
+_INVERSE = powers(pow(_BASE, -1, 1 << 64), STRETCH)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -50,12 +50,12 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(offsets, bytes) of a string column; a null reads as an empty text."""
+    """(offsets, bytes) of a string or binary column; a null reads as an empty text."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if column.null_count:
         column = column.fill_null("")
-    wide = pa.types.is_large_string(column.type)
+    wide = pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type)
     _, offsets, data = column.buffers()
     if data is None or not len(column):
         return np.zeros(len(column) + 1, np.int64), np.zeros(0, np.uint8)

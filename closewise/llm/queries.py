@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closewise.llm import decontamination, html_text, licenses, minhash, packing, secrets, sentence_dedup, toxicity, vectors
+from closewise.llm import decontamination, html_text, licenses, minhash, packing, repeated_bytes, secrets, sentence_dedup, toxicity, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +64,9 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all embeddings."""
     return vectors.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def unrepeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without the 400-byte strings found elsewhere."""
+    cut = repeated_bytes.remove_repeated_bytes(_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
