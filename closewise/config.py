@@ -85,8 +85,6 @@ class CloseRules:
     funding_lines: tuple = FUNDING_LINES
     funding_driver: str = FUNDING_DRIVER
     subtotal_leaves: dict = field(default_factory=lambda: dict(SUBTOTAL_LEAVES))
-    # Largest dimension (areas, provinces, rules) turned into an in-plan lookup.
-    max_lookup_rows: int = 10_000
     # Range partitions of the distributed company-wide rank; 0 lets adaptive
     # execution size them from the data.
     rank_buckets: int = 0

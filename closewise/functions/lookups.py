@@ -1,38 +1,21 @@
-"""Small dimension tables turned into in-plan lookups.
+"""Codes and rules looked up in the business tables.
 
-Areas, provinces and account rules are fixed business tables of a few dozen
-rows.  Each is read once with a hard row bound and compiled into a literal
-map or CASE chain, so the large scans classify rows inside whole-stage
-codegen with no join at all.  A dimension larger than the bound falls back to
-an ordinary join that Spark plans itself.
+Areas, provinces and account rules are small in practice, so Spark broadcasts
+them by their measured size and rows are classified where they are read.  None
+of this depends on it: a table too large to broadcast is joined by a shuffle,
+in which adaptive execution splits a dominant key.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list | None:
-    """Collect ``df`` when it has at most ``max_rows`` rows, else return None."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
-    return rows
-
-
 def literal_map(pairs: list, key_type: str, value_type: str) -> Column:
-    """A literal map column; the first pair wins for a repeated key."""
-    seen: dict = {}
-    for key, value in pairs:
-        if key is not None and key not in seen:
-            seen[key] = value
-    if not seen:
-        return F.lit(None).cast(f"map<{key_type},{value_type}>")
+    """A map column of (key, value) pairs fixed in the code."""
     args = []
-    for key, value in seen.items():
+    for key, value in pairs:
         args += [F.lit(key).cast(key_type), F.lit(value).cast(value_type)]
     return F.create_map(*args)
 
@@ -42,67 +25,41 @@ def map_value(mapping: Column, key: Column) -> Column:
     return F.try_element_at(mapping, key)
 
 
-@dataclass(frozen=True)
-class Lookup:
-    """A key -> value mapping compiled from a small table, or the table itself."""
-
-    table: DataFrame
-    key: str
-    value: str
-    pairs: list | None
-    key_type: str
-    value_type: str
+def look_up(df: DataFrame, wanted: Column, table: DataFrame, key: str, **values: str) -> DataFrame:
+    """``df`` with columns of the ``table`` row whose ``key`` equals ``wanted``.
 
-    @classmethod
-    def of(cls, table: DataFrame, key: str, value: str, max_rows: int) -> "Lookup":
-        fields = {f.name: f.dataType.simpleString() for f in table.schema.fields}
-        small = table.select(key, value).where(F.col(key).isNotNull())
-        rows = bounded_rows(small, max_rows, key)
-        pairs = None if rows is None else sorted(((r[0], r[1]) for r in rows), key=lambda p: (str(p[0]), p[1] is None, p[1]))
-        return cls(table, key, value, pairs, fields[key], fields[value])
-
-    def apply(self, df: DataFrame, key_col: Column, out: str) -> DataFrame:
-        """Add column ``out`` = value for ``key_col``; NULL when there is none."""
-        if self.pairs is not None:
-            return df.withColumn(out, map_value(literal_map(self.pairs, self.key_type, self.value_type), key_col))
-        right = (self.table.where(F.col(self.key).isNotNull())
-                 .groupBy(self.key).agg(F.min(self.value).alias(out))
-                 .withColumnRenamed(self.key, "__lookup_key"))
-        return (df.withColumn("__lookup_probe", key_col)
-                .join(right, F.col("__lookup_probe") == F.col("__lookup_key"), "left")
-                .drop("__lookup_probe", "__lookup_key"))
+    ``values`` maps each new column to the table's column; an existing column
+    of that name is replaced.  A NULL or unknown key gives NULL.  Of several
+    rows with one key the one with the least values counts, so no row of
+    ``df`` is ever repeated.
+    """
+    found = table.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(
+        F.min(F.struct(*[F.col(source).alias(name) for name, source in values.items()])).alias("_found"))
+    return (df.withColumn("_wanted", wanted).drop(*values)
+            .join(found, F.col("_wanted") == F.col("_key"), "left")
+            .select("*", *[F.col(f"_found.{name}").alias(name) for name in values]).drop("_wanted", "_key", "_found"))
 
 
-def account_rule_expression(rules: list, account: Column, unmatched: int = -1) -> Column:
-    """First-match-wins report line of an account under ordered rules.
+def first_matching_rule(df: DataFrame, account: str, rules: DataFrame, out: str, unmatched: int = -1) -> DataFrame:
+    """``df`` with the report line of the first account rule that matches, else ``unmatched``.
 
-    ``rules`` are (rule_order, funding_id, account_code, account_prefix) rows.
-    An exact rule matches its account code; a prefix rule matches when the
-    decimal text of the account starts with the prefix.  Rules are tried in
-    ascending rule_order (then funding_id); exact accounts of consecutive
-    rules with the same order and line are tested together as one IN set.
+    ``rules`` has rule_order, funding_id, account_code and account_prefix.  An
+    exact rule matches its account code, a prefix rule the first digits of the
+    account.  Rules are tried by ascending order, then line.  Each length of
+    prefix is one equality join; a bigint has at most 19 digits.
     """
-    ordered = sorted(
-        (r for r in rules if r[0] is not None and r[1] is not None),
-        key=lambda r: (r[0], r[1], r[2] is None, r[2] or 0, r[3] or ""),
-    )
-    branches: list = []
-    for order, line, code, prefix in ordered:
-        if code is not None:
-            if branches and branches[-1][0] == "exact" and branches[-1][1] == (order, line):
-                branches[-1][2].append(code)
-            else:
-                branches.append(["exact", (order, line), [code]])
-        elif prefix is not None:
-            branches.append(["prefix", (order, line), prefix])
-    text = account.cast("string")
-    result = None
-    for kind, (_, line), payload in branches:
-        if kind == "exact":
-            condition = account.isin(sorted(set(payload)))
-        else:
-            condition = text.startswith(payload)
-        result = F.when(condition, F.lit(line)) if result is None else result.when(condition, F.lit(line))
-    if result is None:
-        return F.lit(unmatched).cast("int")
-    return result.otherwise(F.lit(unmatched)).cast("int")
+    rank = F.struct("rule_order", "funding_id")
+    usable = rules.where(F.col("rule_order").isNotNull() & F.col("funding_id").isNotNull()).withColumn("_rule", rank)
+    exact = usable.where(F.col("account_code").isNotNull())
+    prefixes = usable.where(F.col("account_code").isNull() & F.col("account_prefix").isNotNull())
+    lengths = sorted(r[0] for r in prefixes.select(F.length("account_prefix")).distinct().collect() if r[0] <= 19)
+    matched = look_up(df, F.col(account), exact, "account_code", _rule_exact="_rule")
+    names = ["_rule_exact"]
+    for n in lengths:
+        names.append(f"_rule_{n}")
+        digits = F.col(account).cast("string")
+        start = F.when(F.length(digits) >= n, F.substring(digits, 1, n))
+        matched = look_up(matched, start, prefixes.where(F.length("account_prefix") == n), "account_prefix",
+                          **{names[-1]: "_rule"})
+    first = F.array_min(F.array_compact(F.array(*names)))
+    return matched.withColumn(out, F.coalesce(first["funding_id"], F.lit(unmatched)).cast("int")).drop(*names)

@@ -29,11 +29,6 @@ def month_number(month: int) -> int:
     return month % 100
 
 
-def previous_month(month: int) -> int:
-    year, number = divmod(month, 100)
-    return (year - 1) * 100 + 12 if number == 1 else month - 1
-
-
 def months_between(first: int, last: int) -> list:
     """Every month key from ``first`` to ``last`` inclusive."""
     months, month = [], first

@@ -31,7 +31,7 @@ class RankSpec:
 
 
 def ordered_offsets(values: DataFrame, group_cols: list, order: list, weight: str | None,
-                    partitions: int, keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                    keep: Callable[[DataFrame], DataFrame], partitions: int = 0) -> DataFrame:
     """Add ``_before`` (sum of ``weight`` over rows strictly earlier in the group's
     order) and ``_dense_before`` (number of rows strictly earlier).
 
@@ -43,8 +43,7 @@ def ordered_offsets(values: DataFrame, group_cols: list, order: list, weight: st
     The range bounds come from sampling, and the partition ids are read by two
     branches (range totals and in-range positions).  ``keep`` stores the
     assignment once (``session.materialize``), so both branches see the same
-    ids even if the plan is executed more than once; without it the two
-    branches rely on Spark reusing one exchange.
+    ids even if the plan is executed more than once.
     """
     w = F.col(weight) if weight else F.lit(1)
     by = [*[F.col(g).asc_nulls_first() for g in group_cols], *order]
@@ -53,8 +52,7 @@ def ordered_offsets(values: DataFrame, group_cols: list, order: list, weight: st
     ranged = (spread
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_w", w.cast("long")))
-    if keep is not None:
-        ranged = keep(ranged)
+    ranged = keep(ranged)
     totals = ranged.groupBy(*group_cols, "_pid").agg(F.sum("_w").alias("_pw"), F.count(F.lit(1)).alias("_pc"))
     earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -75,8 +73,7 @@ def ordered_offsets(values: DataFrame, group_cols: list, order: list, weight: st
 
 
 def rank_long(long_df: DataFrame, group_cols: list, metric_col: str, value_col: str, specs: list,
-              partitions: int = 64, out: str = "rank",
-              keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+              keep: Callable[[DataFrame], DataFrame], partitions: int = 0, out: str = "rank") -> DataFrame:
     """Rank ``value_col`` within (``group_cols``, metric) for rows in long form.
 
     Each row of ``long_df`` is one (entity, metric, value).  ``specs`` gives
@@ -96,7 +93,7 @@ def rank_long(long_df: DataFrame, group_cols: list, metric_col: str, value_col:
     keyed = long_df.withColumn("_nc", null_class).withColumn("_key", F.coalesce(key, F.lit(0.0)))
     groups = [*group_cols, metric_col]
     distinct = keyed.groupBy(*groups, "_nc", "_key").agg(F.count(F.lit(1)).alias("_n"))
-    placed = ordered_offsets(distinct, groups, [F.col("_nc").asc(), F.col("_key").asc()], "_n", partitions, keep)
+    placed = ordered_offsets(distinct, groups, [F.col("_nc").asc(), F.col("_key").asc()], "_n", keep, partitions)
     dense_metrics = [m for m, s in by_metric.items() if s.dense]
     placed = placed.select(
         *groups, "_nc", "_key",
@@ -107,8 +104,8 @@ def rank_long(long_df: DataFrame, group_cols: list, metric_col: str, value_col:
     return keyed.join(placed, [*groups, "_nc", "_key"], "inner").drop("_nc", "_key")
 
 
-def rank_wide(df: DataFrame, id_cols: list, group_cols: list, specs: list, partitions: int = 64,
-              suffix_map: dict | None = None, keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def rank_wide(df: DataFrame, id_cols: list, group_cols: list, specs: list,
+              keep: Callable[[DataFrame], DataFrame], partitions: int = 0, suffix_map: dict | None = None) -> DataFrame:
     """Rank several metric columns of ``df`` at once.
 
     The metrics are unpivoted, ranked together by ``rank_long`` and pivoted
@@ -121,17 +118,17 @@ def rank_wide(df: DataFrame, id_cols: list, group_cols: list, specs: list, parti
         F.explode(F.array(*[F.struct(F.lit(s.metric).alias("_metric"), F.col(s.metric).cast("double").alias("_value"))
                             for s in specs])).alias("_m"),
     ).select(*id_cols, *group_cols, "_m._metric", "_m._value")
-    ranked = rank_long(long_df, group_cols, "_metric", "_value", specs, partitions, out="_rank", keep=keep)
+    ranked = rank_long(long_df, group_cols, "_metric", "_value", specs, keep, partitions, out="_rank")
     wide = ranked.groupBy(*group_cols, *id_cols).agg(
         *[F.max(F.when(F.col("_metric") == s.metric, F.col("_rank"))).alias(names[s.metric]) for s in specs]
     )
     return wide
 
 
-def row_numbers(df: DataFrame, order: list, out: str, partitions: int = 64,
-                keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def row_numbers(df: DataFrame, order: list, out: str, keep: Callable[[DataFrame], DataFrame],
+                partitions: int = 0) -> DataFrame:
     """Number the rows 1..n in ``order`` (which must be total), spread over ranges."""
-    placed = ordered_offsets(df.withColumn("_g", F.lit(0)), ["_g"], order, None, partitions, keep)
+    placed = ordered_offsets(df.withColumn("_g", F.lit(0)), ["_g"], order, None, keep, partitions)
     return placed.withColumn(out, (F.col("_dense_before") + 1).cast("int")).drop("_g", "_before", "_dense_before")
 
 

@@ -1,8 +1,7 @@
 """Conforming the raw feeds into the ledger, loan and scorecard facts.
 
-Each conform step is a projection of its feed: no row is dropped, filtered or
-deduplicated.  Areas, provinces and account rules are compiled into literal
-lookups (``functions.lookups``), so a conform is a single scan with no join.
+No row is dropped, filtered or deduplicated.  Areas, provinces and account
+rules are looked up in their business tables (``functions.lookups``).
 """
 
 from __future__ import annotations
@@ -13,58 +12,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closewise import config
-from closewise.functions.lookups import Lookup, account_rule_expression, bounded_rows
+from closewise.functions.lookups import first_matching_rule, look_up
 from closewise.functions.months import month_key_of, shift_month
 from closewise.sources.feeds import Feeds, union_sheets
 
 
-def _types(df: DataFrame) -> dict:
-    return {f.name: f.dataType.simpleString() for f in df.schema.fields}
-
-
 @dataclass(frozen=True)
 class Codebook:
-    """The small business tables of a close, compiled for lookups."""
+    """The business tables that codes are looked up in."""
 
-    area_by_code: Lookup
-    code_by_area: Lookup
-    name_by_code: Lookup
-    region_by_name: Lookup
-    area_by_city: Lookup
-    rules: list
-    area_ids: tuple
-    region_ids: tuple
+    areas: DataFrame
+    provinces: DataFrame
+    rules: DataFrame
 
     @classmethod
-    def from_feeds(cls, feeds: Feeds, max_rows: int = 10_000) -> "Codebook":
-        areas = feeds.areas.select("area_id", "area_code", "area_name")
-        area_rows = bounded_rows(areas, max_rows, "areas")
-        if area_rows is None:
-            raise ValueError(f"areas has more than {max_rows} rows; it is not an area table")
-        regions = [r for r in area_rows if r.area_id is not None and r.area_id != config.COMPANY_AREA]
-        t_areas = _types(areas)
-
-        def from_rows(rows, key, value, table):
-            pairs = sorted(((r[key], r[value]) for r in rows if r[key] is not None),
-                           key=lambda p: (str(p[0]), p[1] is None, p[1]))
-            return Lookup(table, key, value, pairs, t_areas[key], t_areas[value])
-
-        rule_rows = bounded_rows(
-            feeds.account_rules.select("rule_order", "funding_id", "account_code", "account_prefix"),
-            max_rows, "account_rules")
-        if rule_rows is None:
-            raise ValueError(f"account_rules has more than {max_rows} rows")
-        return cls(
-            area_by_code=from_rows(area_rows, "area_code", "area_id", areas),
-            code_by_area=from_rows(area_rows, "area_id", "area_code", areas),
-            name_by_code=from_rows(area_rows, "area_code", "area_name", areas),
-            region_by_name=from_rows(regions, "area_name", "area_id",
-                                     areas.where(F.col("area_id") != config.COMPANY_AREA)),
-            area_by_city=Lookup.of(feeds.provinces, "city_name", "area_key", max_rows),
-            rules=[tuple(r) for r in rule_rows],
-            area_ids=tuple(sorted({r.area_id for r in area_rows if r.area_id is not None})),
-            region_ids=tuple(sorted({r.area_id for r in regions})),
-        )
+    def from_feeds(cls, feeds: Feeds) -> "Codebook":
+        return cls(feeds.areas, feeds.provinces, feeds.account_rules)
+
+    @property
+    def area_ids(self) -> DataFrame:
+        """Every area id once, head office included, as ``area_key``."""
+        return self.areas.where(F.col("area_id").isNotNull()).select(F.col("area_id").alias("area_key")).distinct()
+
+    @property
+    def regions(self) -> DataFrame:
+        """The areas other than head office."""
+        return self.areas.where(F.col("area_id") != config.COMPANY_AREA)
+
+    def with_area_code(self, df: DataFrame, out: str = "area_code") -> DataFrame:
+        """``df`` with the code of its ``area_key``."""
+        return look_up(df, F.col("area_key"), self.areas, "area_id", **{out: "area_code"})
 
 
 # ---------------------------------------------------------------- ledger
@@ -88,12 +65,12 @@ def with_month_key(gl: DataFrame, shift_years: int = config.DEFAULT_SHIFT_YEARS)
 def decode_area(gl: DataFrame, codes: Codebook) -> DataFrame:
     """Add ``area_code`` (character 9, '0' read as 'A') and its ``area_key``."""
     coded = gl.withColumn("area_code", area_letter(F.col("analysis_code")))
-    return codes.area_by_code.apply(coded, F.col("area_code"), "area_key")
+    return look_up(coded, F.col("area_code"), codes.areas, "area_code", area_key="area_id")
 
 
 def classify_accounts(gl: DataFrame, codes: Codebook) -> DataFrame:
     """Add ``funding_id``: the first matching account rule's line, else -1."""
-    return gl.withColumn("funding_id", account_rule_expression(codes.rules, F.col("account_code")))
+    return first_matching_rule(gl, "account_code", codes.rules, "funding_id")
 
 
 LEDGER_FACT_COLUMNS = ("entry_id", "month_key", "account_code", "amount", "area_key", "funding_id")
@@ -121,7 +98,7 @@ def map_city_to_area(loans: DataFrame, codes: Codebook) -> DataFrame:
     Names match exactly (case, white space and Unicode form); others map to NULL.
     """
     counted = loans.groupBy("pos_city").agg(F.count(F.lit(1)).alias("row_count"))
-    mapped = codes.area_by_city.apply(counted, F.col("pos_city"), "area_key")
+    mapped = look_up(counted, F.col("pos_city"), codes.provinces, "city_name", area_key="area_key")
     return mapped.select("pos_city", F.col("area_key").cast("int").alias("area_key"), "row_count")
 
 
@@ -134,14 +111,10 @@ def conform_loans(loans: DataFrame, codes: Codebook, shift_years: int = config.D
         "write_off_balance_principal", "psdn",
         F.coalesce(F.col("max_bucket"), F.lit(1)).cast("int").alias("max_bucket"),
     )
-    mapped = codes.area_by_city.apply(shifted, F.col("pos_city"), "area_key")
+    mapped = look_up(shifted, F.col("pos_city"), codes.provinces, "city_name", area_key="area_key")
     return mapped.withColumn("area_key", F.col("area_key").cast("int")).select(*LOAN_FACT_COLUMNS)
 
 
-def conform_loan_sheets(feeds: Feeds, codes: Codebook, shift_years: int = config.DEFAULT_SHIFT_YEARS) -> DataFrame:
-    return conform_loans(union_sheets(*feeds.loan_sheets), codes, shift_years)
-
-
 # ---------------------------------------------------------------- scorecard
 
 
@@ -153,5 +126,5 @@ def conform_scorecard(scorecard: DataFrame, codes: Codebook,
     give a NULL ``area_key``.
     """
     shifted = scorecard.withColumn("month_key", shift_month(F.col("month_key"), shift_years))
-    out = codes.region_by_name.apply(shifted, F.col("area_name"), "area_key")
+    out = look_up(shifted, F.col("area_name"), codes.regions, "area_name", area_key="area_id")
     return out.withColumn("area_key", F.col("area_key").cast("int"))

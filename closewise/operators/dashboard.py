@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from closewise import config
 from closewise.operators.conform import Codebook
 from closewise.operators.statement import POST
 
@@ -34,10 +35,10 @@ def kpi_slices(summary: DataFrame, drivers: DataFrame, codes: Codebook, months:
     per report month and region, plus an 'ALL' row that adds the regions and
     recomputes the NPL ratio from their drivers.  Head office is excluded.
     """
-    regions = list(codes.region_ids)
-    lines = summary.where(F.col("area_key").isin(regions)).groupBy("month_key", "area_key").agg(
+    region = F.col("area_key") != config.COMPANY_AREA
+    lines = summary.where(region).groupBy("month_key", "area_key").agg(
         *[F.max(F.when(F.col("report_id") == n, F.col(POST))).alias(f"l{n}") for n in (1, 7, 17, 27)])
-    region_rows = (drivers.where(F.col("area_key").isin(regions))
+    region_rows = (drivers.where(region)
                    .select("month_key", "area_key", "cum_wo", "npl_grp345", "debt_aft_wo_month")
                    .join(lines, ["month_key", "area_key"], "left"))
     revenue = F.col("l7") + F.col("l17")
@@ -45,7 +46,7 @@ def kpi_slices(summary: DataFrame, drivers: DataFrame, codes: Codebook, months:
         "month_key", "area_key", revenue.alias("revenue"), F.col("l1").alias("profit"),
         (F.col("l1") - revenue).alias("cost"), F.col("l27").alias("npl_ratio"),
         "cum_wo", "npl_grp345", "debt_aft_wo_month")
-    coded = codes.code_by_area.apply(per_region, F.col("area_key"), "area_code")
+    coded = codes.with_area_code(per_region)
     spark = summary.sparkSession
     all_months = spark.createDataFrame([(int(m),) for m in sorted(set(months))], "month_key int")
     totals = per_region.groupBy("month_key").agg(
@@ -75,13 +76,12 @@ def kpi_trend(slices: DataFrame) -> DataFrame:
                          *[(F.col(m) - F.col(f"_p_{m}")).alias(f"{m}_change") for m in measures])
 
 
-def reconcile_report(movements: DataFrame, summary: DataFrame, month: int, region_ids: tuple,
-                     lines: tuple) -> DataFrame:
+def reconcile_report(movements: DataFrame, summary: DataFrame, month: int, lines: tuple) -> DataFrame:
     """Per allocated ledger line: ledger total up to M against the regions' allocated total."""
     ledger = (movements.where((F.col("month_key") <= month) & F.col("funding_id").isin(list(lines)))
               .groupBy(F.col("funding_id").alias("report_id")).agg(F.sum("amount").alias("_ledger")))
     allocated = (summary.where((F.col("month_key") == month) & F.col("report_id").isin(list(lines))
-                               & F.col("area_key").isin(list(region_ids)))
+                               & (F.col("area_key") != config.COMPANY_AREA))
                  .groupBy("report_id").agg(F.sum(POST).alias("_alloc")))
     both = ledger.join(allocated, "report_id", "full_outer")
     ledger_total = F.coalesce(F.col("_ledger").cast("double"), F.lit(0.0))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closewise import config
-from closewise.functions.lookups import literal_map, map_value
+from closewise.functions.lookups import literal_map, look_up, map_value
 from closewise.functions.months import month_key_of
 from closewise.functions.ranks import row_numbers
 from closewise.operators.conform import Codebook
@@ -22,9 +24,8 @@ def dim_area(areas: DataFrame) -> DataFrame:
 
 def dim_city(provinces: DataFrame, codes: Codebook) -> DataFrame:
     """Each province with its region id, code and name (NULL for no such area)."""
-    with_code = codes.code_by_area.apply(provinces, F.col("area_key"), "area_code")
-    with_name = codes.name_by_code.apply(with_code, F.col("area_code"), "area_name")
-    return with_name.select("city_id", "city_name", "area_key", "area_code", "area_name")
+    named = look_up(provinces, F.col("area_key"), codes.areas, "area_id", area_code="area_code", area_name="area_name")
+    return named.select("city_id", "city_name", "area_key", "area_code", "area_name")
 
 
 def dim_report_line(report_lines: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def dim_date(gl: DataFrame) -> DataFrame:
     )
 
 
-def dim_staff(roster: DataFrame, codes: Codebook, partitions: int = 64, keep=None) -> DataFrame:
+def dim_staff(roster: DataFrame, codes: Codebook, keep: Callable, partitions: int = 0) -> DataFrame:
     """Sales managers numbered 1..n by email (binary order), then roster id.
 
     Repeated emails (rehires) keep one row each.  Numbering is spread over
@@ -62,6 +63,5 @@ def dim_staff(roster: DataFrame, codes: Codebook, partitions: int = 64, keep=Non
     """
     base = roster.select("sm_id", "sm_name", "sm_email", "area_key")
     numbered = row_numbers(base, [F.col("sm_email").asc_nulls_first(), F.col("sm_id").asc_nulls_first()],
-                           "staff_key", partitions, keep)
-    with_code = codes.code_by_area.apply(numbered, F.col("area_key"), "area_code")
-    return with_code.select("staff_key", "sm_id", "sm_name", "sm_email", "area_key", "area_code")
+                           "staff_key", keep, partitions)
+    return codes.with_area_code(numbered).select("staff_key", "sm_id", "sm_name", "sm_email", "area_key", "area_code")

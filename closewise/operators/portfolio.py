@@ -108,67 +108,12 @@ def _mean(col: F.Column) -> F.Column:
     return F.try_divide(F.sum(col).cast("double"), F.count(col).cast("double"))
 
 
-def portfolio_drivers(cells: DataFrame, months: list, spark: SparkSession) -> DataFrame:
-    """Average balances and pre-write-off exposure per report month and area,
-    plus the company row (area 0, always present).
-
-    An area averages over its own surviving months; the company averages the
-    monthly sums over every month with a surviving cell.  Exposure is a sum
-    over months of groups 2-5 balance + write-off + prior write-off.
-    """
-    port = portfolio_cells(cells).withColumn(
-        "exposure", F.col("debt_grp2_5") + F.col("total_wo") + F.col("prior_wo"))
-    expanded = expand_to_report_months(port, months)
-    regions = expanded.groupBy(F.col("report_month").alias("month_key"), "area_key").agg(
-        *[_mean(F.col(src)).alias(name) for name, src in BALANCES],
-        F.sum("exposure").cast("double").alias("debt_bef_wo_grp2345"),
-    )
-    per_month = expanded.groupBy("report_month", "month_key").agg(
-        *[F.sum(src).alias(src) for _, src in BALANCES], F.sum("exposure").alias("exposure"))
-    company_vals = per_month.groupBy(F.col("report_month").alias("month_key")).agg(
-        *[_mean(F.col(src)).alias(name) for name, src in BALANCES],
-        F.sum("exposure").cast("double").alias("debt_bef_wo_grp2345"),
-    )
-    company = (months_frame(spark, months).join(company_vals, "month_key", "left")
-               .withColumn("area_key", F.lit(config.COMPANY_AREA)))
-    cols = ["month_key", "area_key", *[name for name, _ in BALANCES], "debt_bef_wo_grp2345"]
-    return regions.select(*cols).unionByName(company.select(*cols))
-
-
-def loan_measures(cells: DataFrame, months: list, spark: SparkSession) -> DataFrame:
-    """Card count, cumulative write-offs, NPL and closing balance per report
-    month and area, with presence counts, plus the company row (area 0) over
-    all cells including unmapped loans.
+def headcount(roster: DataFrame, areas: DataFrame, months: list) -> DataFrame:
+    """Roster rows per area plus the company row (all roster rows, 0 for an
+    empty roster); the same for every report month.  ``areas`` has ``area_key``.
     """
-    expanded = expand_to_report_months(cells, months)
-    at_month = F.col("month_key") == F.col("report_month")
-    aggs = [
-        F.sum("psdn").alias("psdn"),
-        F.count(F.lit(1)).alias("n_cells"),
-        F.sum(F.when(F.col("n_wo") > 0, F.col("total_wo"))).alias("cum_wo"),
-        F.sum(F.when(F.col("n_wo") > 0, F.lit(1))).alias("n_wo_cells"),
-        F.sum(F.when(at_month & (F.col("n_npl") > 0), F.col("npl"))).alias("npl_grp345"),
-        F.sum(F.when(at_month, F.col("n_npl"))).alias("n_npl"),
-        F.sum(F.when(at_month, F.col("debt_all"))).alias("debt_aft_wo_month"),
-        F.sum(F.when(at_month, F.col("rows"))).alias("n_rows"),
-    ]
-    regions = (expanded.where(F.col("area_key").isNotNull())
-               .groupBy(F.col("report_month").alias("month_key"), "area_key").agg(*aggs))
-    company_vals = expanded.groupBy(F.col("report_month").alias("month_key")).agg(*aggs)
-    company = (months_frame(spark, months).join(company_vals, "month_key", "left")
-               .withColumn("area_key", F.lit(config.COMPANY_AREA))
-               .withColumn("psdn", F.coalesce(F.col("psdn"), F.lit(0))))
-    cols = ["month_key", "area_key", "psdn", "n_cells", "cum_wo", "n_wo_cells", "npl_grp345", "n_npl",
-            "debt_aft_wo_month", "n_rows"]
-    return regions.select(*cols).unionByName(company.select(*cols))
-
-
-def headcount(roster: DataFrame, area_ids: tuple, months: list) -> DataFrame:
-    """Roster rows per area listed in ``area_ids`` plus the company row (all
-    roster rows); the same for every report month.
-    """
-    regions = (roster.where(F.col("area_key").isin(list(area_ids)))
-               .groupBy("area_key").agg(F.count(F.lit(1)).alias("amount_sm")))
+    regions = (roster.where(F.col("area_key") != config.COMPANY_AREA).groupBy("area_key")
+               .agg(F.count(F.lit(1)).alias("amount_sm")).join(areas, "area_key", "left_semi"))
     company = roster.agg(F.count(F.lit(1)).alias("amount_sm")).withColumn("area_key", F.lit(config.COMPANY_AREA))
     both = regions.select("area_key", "amount_sm").unionByName(company.select("area_key", "amount_sm"))
     return with_report_months(both, months).select("month_key", "area_key", "amount_sm")
@@ -190,19 +135,20 @@ def _prior_over_cells(cells: DataFrame) -> DataFrame:
     return cells.withColumn("prior_wo", F.when(prev.isNull(), F.lit(0)).otherwise(prev["v"]).cast(MONEY_SUM))
 
 
-def allocation_drivers(cells: DataFrame, roster: DataFrame, area_ids: tuple, months: list,
-                       spark: SparkSession, year_to_date: bool = False) -> DataFrame:
-    """The ten allocation measures per report month and area.
+def loan_drivers(cells: DataFrame, months: list, spark: SparkSession, year_to_date: bool = False) -> DataFrame:
+    """Every loan measure per report month and area, and for the company (area 0, always present).
 
-    The company row (area 0) always appears.  A region appears only when it
-    has a surviving portfolio month, a loan row up to M, a roster row, a
-    group 3-5 loan in M, a same-month write-off up to M and a loan row in M.
+    An area averages its balances over its own surviving months, the company
+    over the monthly sums of all of them; exposure adds each month's groups 2-5
+    balance, write-off and prior write-off.  Company values of the other
+    measures include loans of no known area.  ``n_*`` counts what each measure
+    rests on, so that callers can leave out areas without such rows.
 
     One aggregation over grouping sets (report month, area), (report month,
     snapshot month) and (report month) yields region measures, monthly
-    company sums and company loan measures together; a second, over the
-    monthly sums, gives the company averages.  One anchor row per report
-    month keeps the company row present on empty input.
+    company sums and company measures together; a second, over the monthly
+    sums, gives the company averages.  One anchor row per report month keeps
+    the company row present on empty input.
     """
     port = (F.col("area_key").isNotNull() & (F.col("n_grp1") > 0) & (F.col("n_grp2") > 0)
             & (F.col("n_wo") > 0))
@@ -210,24 +156,23 @@ def allocation_drivers(cells: DataFrame, roster: DataFrame, area_ids: tuple, mon
                .withColumn("_port", port)
                .withColumn("exposure", F.col("debt_grp2_5") + F.col("total_wo") + F.col("prior_wo")))
     expanded = expand_to_report_months(flagged, months, year_to_date=year_to_date)
-    anchors = spark.range(1).select(F.explode(F.array(*[F.lit(int(m)) for m in sorted(set(months))]))
-                                    .alias("report_month"))
+    anchors = months_frame(spark, months, "report_month")
     rows = expanded.unionByName(anchors, allowMissingColumns=True)
     is_port = F.coalesce(F.col("_port"), F.lit(False))
     at_month = F.col("month_key") == F.col("report_month")
     aggs = [F.sum(F.when(is_port, F.col(src))).alias(f"p_{src}") for _, src in BALANCES]
     aggs += [F.count(F.when(is_port, F.col(src))).alias(f"c_{src}") for _, src in BALANCES]
     aggs += [
-        F.sum(F.when(is_port, F.col("exposure"))).alias("p_exposure"),
-        F.count(F.when(is_port, F.lit(1))).alias("p_rows"),
-        F.sum("psdn").alias("psdn"),
+        F.sum(F.when(is_port, F.col("exposure"))).cast("double").alias("debt_bef_wo_grp2345"),
+        F.count(F.when(is_port, F.lit(1))).alias("n_port"),
+        F.coalesce(F.sum("psdn"), F.lit(0)).cast("long").alias("psdn"),
         F.count("month_key").alias("n_cells"),
-        F.sum(F.when(F.col("n_wo") > 0, F.col("total_wo"))).alias("cum_wo"),
-        F.count(F.when(F.col("n_wo") > 0, F.lit(1))).alias("n_wo_cells"),
-        F.sum(F.when(at_month & (F.col("n_npl") > 0), F.col("npl"))).alias("npl_grp345"),
-        F.sum(F.when(at_month, F.col("n_npl"))).alias("n_npl"),
-        F.sum(F.when(at_month, F.col("debt_all"))).alias("debt_aft_wo_month"),
-        F.sum(F.when(at_month, F.col("rows"))).alias("n_rows"),
+        F.sum(F.when(F.col("n_wo") > 0, F.col("total_wo"))).cast("double").alias("cum_wo"),
+        F.count(F.when(F.col("n_wo") > 0, F.lit(1))).alias("n_wo"),
+        F.sum(F.when(at_month & (F.col("n_npl") > 0), F.col("npl"))).cast("double").alias("npl_grp345"),
+        F.coalesce(F.sum(F.when(at_month, F.col("n_npl"))), F.lit(0)).alias("n_npl"),
+        F.sum(F.when(at_month, F.col("debt_all"))).cast("double").alias("debt_aft_wo_month"),
+        F.coalesce(F.sum(F.when(at_month, F.col("rows"))), F.lit(0)).alias("n_rows"),
         F.grouping_id().alias("_set"),
     ]
     sets = rows.groupingSets(
@@ -235,33 +180,31 @@ def allocation_drivers(cells: DataFrame, roster: DataFrame, area_ids: tuple, mon
         "report_month", "area_key", "month_key").agg(*aggs)
     # grouping_id bits follow (report_month, area_key, month_key): 1 = area set, 2 = month set, 3 = total.
     by_area, by_month, total = 1, 2, 3
-    loan_cols = [F.col("psdn").cast("long").alias("psdn"), F.col("npl_grp345").cast("double").alias("npl_grp345"),
-                 F.col("cum_wo").cast("double").alias("cum_wo"),
-                 F.col("debt_aft_wo_month").cast("double").alias("debt_aft_wo_month")]
-    region_ok = ((F.col("_set") == by_area) & F.col("area_key").isNotNull() & (F.col("p_rows") > 0)
-                 & (F.col("n_cells") > 0) & (F.col("n_wo_cells") > 0) & (F.col("n_npl") > 0) & (F.col("n_rows") > 0))
-    regions = sets.where(region_ok).select(
-        F.col("report_month").alias("month_key"), "area_key",
+    measures = ["debt_bef_wo_grp2345", "n_port", "psdn", "n_cells", "cum_wo", "n_wo", "npl_grp345", "n_npl",
+                "debt_aft_wo_month", "n_rows"]
+    month = F.col("report_month").alias("month_key")
+    regions = sets.where((F.col("_set") == by_area) & F.col("area_key").isNotNull()).select(
+        month, "area_key",
         *[F.try_divide(F.col(f"p_{src}").cast("double"), F.col(f"c_{src}").cast("double")).alias(name)
-          for name, src in BALANCES],
-        F.col("p_exposure").cast("double").alias("debt_bef_wo_grp2345"), *loan_cols)
+          for name, src in BALANCES], *measures)
     monthly = sets.where((F.col("_set") == by_month) & F.col("month_key").isNotNull())
-    company_avg = monthly.groupBy(F.col("report_month").alias("month_key")).agg(
-        *[_mean(F.col(f"p_{src}")).alias(name) for name, src in BALANCES])
-    company = (sets.where(F.col("_set") == total)
-               .select(F.col("report_month").alias("month_key"),
-                       F.col("p_exposure").cast("double").alias("debt_bef_wo_grp2345"),
-                       F.coalesce(F.col("psdn"), F.lit(0)).cast("long").alias("psdn"), *loan_cols[1:])
-               .join(company_avg, "month_key", "left")
+    averages = monthly.groupBy(month).agg(*[_mean(F.col(f"p_{src}")).alias(name) for name, src in BALANCES])
+    company = (sets.where(F.col("_set") == total).select(month, *measures).join(averages, "month_key", "left")
                .withColumn("area_key", F.lit(config.COMPANY_AREA)))
-    heads = roster.rollup("area_key").agg(F.count(F.lit(1)).alias("amount_sm"), F.grouping("area_key").alias("_all"))
-    region_heads = heads.where((F.col("_all") == 0) & F.col("area_key").isin(list(area_ids))).drop("_all")
-    company_heads = with_report_months(heads.where(F.col("_all") == 1).select("amount_sm"), months)
-    cols = list(DRIVER_COLUMNS)
-    region_rows = regions.join(region_heads, "area_key")
-    company_with_heads = company.join(company_heads, "month_key", "left")
-    out = region_rows.select(*cols).unionByName(company_with_heads.select(*cols))
-    return out.select(*[F.col(c).cast("long") if c in ("psdn", "amount_sm") else F.col(c) for c in cols])
+    return regions.unionByName(company)
+
+
+def allocation_drivers(loans: DataFrame, heads: DataFrame) -> DataFrame:
+    """The ten allocation measures per report month and area, from ``loan_drivers`` and ``headcount``.
+
+    The company row (area 0) always appears.  A region appears only when it
+    has a surviving portfolio month, a loan row up to M, a roster row, a
+    group 3-5 loan in M, a same-month write-off up to M and a loan row in M.
+    """
+    complete = ((F.col("n_port") > 0) & (F.col("n_cells") > 0) & (F.col("n_wo") > 0) & (F.col("n_npl") > 0)
+                & (F.col("n_rows") > 0))
+    kept = loans.where(complete | (F.col("area_key") == config.COMPANY_AREA))
+    return kept.join(heads, ["month_key", "area_key"]).select(*DRIVER_COLUMNS)
 
 
 SHARE_SOURCES = (
@@ -287,48 +230,29 @@ def driver_shares(drivers: DataFrame, strict: bool = False) -> DataFrame:
     A zero or NULL company value gives NULL (``strict`` raises on zero).
     Shares need not add to 1.
     """
-    company = drivers.where(F.col("area_key") == config.COMPANY_AREA).select(
-        "month_key", *[F.col(src).cast("double").alias(f"_c_{src}") for _, src in SHARE_SOURCES])
-    joined = drivers.join(company, "month_key")
     is_company = F.col("area_key") == config.COMPANY_AREA
-    return joined.select(
-        "month_key", "area_key",
-        *[F.when(is_company, F.lit(0.0))
-          .otherwise(_share(F.col(src).cast("double"), F.col(f"_c_{src}"), strict)).alias(name)
-          for name, src in SHARE_SOURCES],
-    )
-
-
-# Single-measure views used on their own and by tests.
-
-def average_balances(cells: DataFrame, month: int, spark: SparkSession) -> DataFrame:
-    return portfolio_drivers(cells, [month], spark).select("month_key", "area_key", *[n for n, _ in BALANCES])
-
-
-def pre_write_off_exposure(cells: DataFrame, month: int, spark: SparkSession) -> DataFrame:
-    return portfolio_drivers(cells, [month], spark).select("month_key", "area_key", "debt_bef_wo_grp2345")
-
-
-def card_count(cells: DataFrame, month: int, spark: SparkSession) -> DataFrame:
-    m = loan_measures(cells, [month], spark)
-    keep = (F.col("area_key") == config.COMPANY_AREA) | (F.col("n_cells") > 0)
-    return m.where(keep).select("month_key", "area_key", F.col("psdn").cast("long").alias("psdn"))
+    month = Window.partitionBy("month_key")
 
+    def share(source: str) -> F.Column:
+        value = F.col(source).cast("double")
+        return F.when(is_company, F.lit(0.0)).otherwise(_share(value, F.max(F.when(is_company, value)).over(month), strict))
 
-def npl_balance(cells: DataFrame, month: int, spark: SparkSession) -> DataFrame:
-    m = loan_measures(cells, [month], spark)
-    keep = (F.col("area_key") == config.COMPANY_AREA) | (F.col("n_npl") > 0)
-    return m.where(keep).select("month_key", "area_key", F.col("npl_grp345").cast("double").alias("npl_grp345"))
+    return drivers.select("month_key", "area_key", *[share(source).alias(name) for name, source in SHARE_SOURCES])
 
 
-def cumulative_write_offs(cells: DataFrame, month: int, spark: SparkSession) -> DataFrame:
-    m = loan_measures(cells, [month], spark)
-    keep = (F.col("area_key") == config.COMPANY_AREA) | (F.col("n_wo_cells") > 0)
-    return m.where(keep).select("month_key", "area_key", F.col("cum_wo").cast("double").alias("cum_wo"))
+# The loan measures on their own: where each appears, and its columns.
+SINGLE_MEASURES = {
+    "average_balances": ("n_port", tuple(name for name, _ in BALANCES)),
+    "pre_write_off_exposure": ("n_port", ("debt_bef_wo_grp2345",)),
+    "card_count": ("n_cells", ("psdn",)),
+    "npl_balance": ("n_npl", ("npl_grp345",)),
+    "cumulative_write_offs": ("n_wo", ("cum_wo",)),
+    "closing_balance": ("n_rows", ("debt_aft_wo_month",)),
+}
 
 
-def closing_balance(cells: DataFrame, month: int, spark: SparkSession) -> DataFrame:
-    m = loan_measures(cells, [month], spark)
-    keep = (F.col("area_key") == config.COMPANY_AREA) | (F.col("n_rows") > 0)
-    return m.where(keep).select("month_key", "area_key",
-                                F.col("debt_aft_wo_month").cast("double").alias("debt_aft_wo_month"))
+def single_measure(loans: DataFrame, name: str) -> DataFrame:
+    """One of ``SINGLE_MEASURES`` from ``loan_drivers``, for the company and every area that has such rows."""
+    count, columns = SINGLE_MEASURES[name]
+    return loans.where((F.col(count) > 0) | (F.col("area_key") == config.COMPANY_AREA)).select(
+        "month_key", "area_key", *columns)

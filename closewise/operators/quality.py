@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closewise.functions.lookups import look_up
+from closewise.functions.months import with_report_months
 from closewise.operators.conform import Codebook
 
 TOTAL = "decimal(38,2)"
@@ -28,9 +30,22 @@ def _stack(df: DataFrame, checks: list) -> DataFrame:
     return row.select(F.explode(F.array(*[F.col(f"c{i}") for i in range(len(checks))])).alias("c")).select("c.*")
 
 
-def _repeats(df: DataFrame, feed: str, amount: str | None) -> DataFrame:
-    """Copies beyond the first of identical rows, with their amount."""
-    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+def _rows_with_repeated(df: DataFrame, key: list) -> DataFrame:
+    """The rows whose ``key`` columns are shared by another row; NULLs are equal."""
+    repeated = df.groupBy(*[F.col(c).alias(f"_{c}") for c in key]).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    same = F.lit(True)
+    for c in key:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return df.join(repeated, same, "left_semi")
+
+
+def _repeats(df: DataFrame, feed: str, amount: str | None, key: list) -> DataFrame:
+    """Copies beyond the first of identical rows, with their amount.
+
+    Only rows whose ``key`` occurs more than once can be identical, so whole
+    rows are compared among those alone.
+    """
+    grouped = _rows_with_repeated(df, key).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     extra = F.col("_copies") - 1
     total = F.sum(F.col(amount) * extra) if amount else F.lit(None)
     return grouped.agg(
@@ -76,15 +91,15 @@ def validate_feeds(gl: DataFrame, ledger: DataFrame, loans_raw: DataFrame, loans
         *_check("scorecard_feed", "null_email", F.col("email").isNull(), None),
         *_check("scorecard_feed", "unknown_area_name", F.col("area_key").isNull(), None),
     ])
-    roster_checks = _stack(roster, [
+    known = look_up(roster, F.col("area_key"), codes.regions, "area_id", _region="area_id")
+    roster_checks = _stack(known, [
         *_check("staff_roster", "rows", F.lit(True), None),
-        *_check("staff_roster", "unknown_area", ~F.coalesce(F.col("area_key").isin(list(codes.region_ids)),
-                                                              F.lit(False)), None),
+        *_check("staff_roster", "unknown_area", F.col("_region").isNull(), None),
     ])
     return (gl_checks
-            .unionByName(_repeats(gl, "gl_postings", "amount"))
+            .unionByName(_repeats(gl, "gl_postings", "amount", ["entry_id"]))
             .unionByName(loan_checks)
-            .unionByName(_repeats(loans_raw, "loan_sheets", "outstanding_principal"))
+            .unionByName(_repeats(loans_raw, "loan_sheets", "outstanding_principal", ["application_id", "kpi_month"]))
             .unionByName(card_checks)
             .unionByName(repeated_emails)
             .unionByName(roster_checks))
@@ -130,7 +145,7 @@ def ledger_duplicates(gl: DataFrame) -> DataFrame:
 def loan_duplicates(loans_raw: DataFrame) -> DataFrame:
     """Loan-month snapshots on more than one row, with distinct versions and extra principal."""
     whole_row = F.struct(*[F.col(c) for c in loans_raw.columns])
-    grouped = loans_raw.groupBy("application_id", "kpi_month").agg(
+    grouped = _rows_with_repeated(loans_raw, ["application_id", "kpi_month"]).groupBy("application_id", "kpi_month").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct(whole_row).alias("versions"),
         F.sum("outstanding_principal").alias("_total"),
@@ -172,13 +187,11 @@ def roster_gaps(roster: DataFrame, scorecard: DataFrame) -> DataFrame:
         F.coalesce(F.col("_r"), F.col("_s")).cast("long").alias("rows"))
 
 
-def driver_coverage(cells: DataFrame, region_ids: tuple, months: list) -> DataFrame:
+def driver_coverage(cells: DataFrame, regions: DataFrame, months: list) -> DataFrame:
     """Every (month, region) of the range: which required loan rows exist and
     whether the portfolio keeps the cell.
     """
-    spark = cells.sparkSession
-    grid = spark.createDataFrame([(int(m), int(a)) for m in months for a in region_ids],
-                                 "month_key int, area_key int")
+    grid = with_report_months(regions.select(F.col("area_id").alias("area_key")).distinct(), months)
     joined = grid.join(cells, ["month_key", "area_key"], "left")
     g1 = F.coalesce(F.col("n_grp1") > 0, F.lit(False))
     g2 = F.coalesce(F.col("n_grp2") > 0, F.lit(False))

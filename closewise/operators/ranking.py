@@ -1,45 +1,41 @@
 """The company-wide sales-manager ranking.
 
 Managers are ranked against every manager of the same report month, not per
-area.  Scale metrics use ``rank`` (gaps after ties): higher averages first
-with a missing value ahead of all, lower NPL first with a missing value last.
-Financial metrics of the manager's area use ``dense_rank``: lower cost-to-
-income first (missing last), higher margin, return and profit per head first
-(missing first).  Ranks are computed by ``functions.ranks`` without gathering
-a month into one task.
+area.  Higher averages rank first, with a missing value ahead of all; so do a
+region's margin, return and profit per head.  Its NPL and cost-to-income
+ratios rank lowest first, with a missing value last.  Scale ranks leave gaps
+after ties, financial ranks do not.
+
+What belongs to a region is ranked on one row per region, weighted by its
+managers where ranks count them, and attached.  Only the managers' own averages
+and the scores made of them need ranks over all managers
+(``functions.ranks``), and those never gather a month into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closewise import config
+from closewise.functions.lookups import look_up
 from closewise.functions.months import month_number
 from closewise.functions.ranks import RankSpec, rank_wide
 from closewise.operators.conform import Codebook
 from closewise.operators.statement import POST
 
-SCALE_SPECS = (
-    RankSpec("ltn_avg", descending=True, nulls_first=True),
-    RankSpec("psdn_avg", descending=True, nulls_first=True),
-    RankSpec("approval_rate_avg", descending=True, nulls_first=True),
-    RankSpec("npl_truoc_wo_luy_ke", descending=False, nulls_first=False),
-)
-FINANCIAL_SPECS = (
-    RankSpec("cir", descending=False, nulls_first=False, dense=True),
-    RankSpec("margin", descending=True, nulls_first=True, dense=True),
-    RankSpec("hs_von", descending=True, nulls_first=True, dense=True),
-    RankSpec("hsbq_nhan_su", descending=True, nulls_first=True, dense=True),
-)
-RANK_NAMES = {
-    "ltn_avg": "rank_ltn", "psdn_avg": "rank_psdn", "approval_rate_avg": "rank_approval_rate",
-    "npl_truoc_wo_luy_ke": "rank_npl_truoc_wo_luy_ke", "cir": "rank_cir", "margin": "rank_margin",
-    "hs_von": "rank_hs_von", "hsbq_nhan_su": "rank_hsbq_nhan_su",
+AVERAGES = {"ltn_avg": "rank_ltn", "psdn_avg": "rank_psdn", "approval_rate_avg": "rank_approval_rate"}
+# Region metric -> (report line, rank column, highest first).
+REGION_METRICS = {
+    "npl_truoc_wo_luy_ke": (config.NPL_RATIO_LINE, "rank_npl_truoc_wo_luy_ke", False),
+    "cir": (config.COST_INCOME_LINE, "rank_cir", False),
+    "margin": (config.MARGIN_LINE, "rank_margin", True),
+    "hs_von": (config.RETURN_ON_FUNDING_LINE, "rank_hs_von", True),
+    "hsbq_nhan_su": (config.PROFIT_PER_HEAD_LINE, "rank_hsbq_nhan_su", True),
 }
-AREA_METRIC_LINES = {"npl_truoc_wo_luy_ke": config.NPL_RATIO_LINE, "cir": config.COST_INCOME_LINE,
-                     "margin": config.MARGIN_LINE, "hs_von": config.RETURN_ON_FUNDING_LINE,
-                     "hsbq_nhan_su": config.PROFIT_PER_HEAD_LINE}
+NPL = "npl_truoc_wo_luy_ke"
 
 RANKING_COLUMNS = (
     "month_key", "area_cde", "area_name", "email", "ltn_avg", "psdn_avg", "approval_rate_avg",
@@ -87,11 +83,11 @@ def _ytd_mean(metric: str, months_col: Column, n_available: int) -> Column:
         running = term if running is None else running + term
         branch = running.cast("double") / F.lit(float(i))
         expr = F.when(months_col == i, branch) if expr is None else expr.when(months_col == i, branch)
-    return expr
+    return F.lit(None).cast("double") if expr is None else expr
 
 
 def manager_ytd_averages(scorecard: DataFrame, codes: Codebook, months: list) -> DataFrame:
-    """Year-to-date monthly means per manager and report month.
+    """Year-to-date monthly means per manager and report month, with the manager's region.
 
     Keeps managers of a region (1-7) with a non-NULL email found on exactly
     one scorecard row.  Report months whose month number has no scorecard
@@ -99,80 +95,73 @@ def manager_ytd_averages(scorecard: DataFrame, codes: Codebook, months: list) ->
     """
     n_available = available_month_numbers(scorecard)
     usable = rankable_months(scorecard, months)
-    managers = single_email_rows(scorecard).where(F.col("area_key").isin(list(codes.region_ids)))
+    managers = single_email_rows(scorecard).where(F.col("area_key").isNotNull())
+    # an unusable month keeps the columns and has no rows
+    expanded = managers.withColumn("month_key", F.explode(F.array(*[F.lit(m) for m in usable or months])))
     if not usable:
-        return managers.select(
-            F.lit(None).cast("int").alias("month_key"), F.lit(None).cast("string").alias("area_cde"),
-            "email", *[F.lit(None).cast("double").alias(c) for c in ("ltn_avg", "psdn_avg", "approval_rate_avg")]
-        ).where(F.lit(False))
-    expanded = managers.withColumn("month_key", F.explode(F.array(*[F.lit(m) for m in usable])))
+        expanded = expanded.where(F.lit(False))
     number = F.col("month_key") % 100
-    out = codes.code_by_area.apply(expanded, F.col("area_key"), "area_cde")
-    return out.select(
+    named = look_up(expanded, F.col("area_key"), codes.areas, "area_id", area_cde="area_code", area_name="area_name")
+    return named.select(
         F.col("month_key").cast("int"), "area_cde", "email",
         _ytd_mean("ltn", number, n_available).alias("ltn_avg"),
         _ytd_mean("psdn", number, n_available).alias("psdn_avg"),
         _ytd_mean("appro_rate", number, n_available).alias("approval_rate_avg"),
+        "area_key", "area_name",
     )
 
 
-def area_metrics(summary: DataFrame, codes: Codebook) -> DataFrame:
-    """After-allocation lines 23-27 per report month and area code, one row each."""
-    wanted = list(AREA_METRIC_LINES.values())
-    wide = summary.where(F.col("report_id").isin(wanted)).groupBy("month_key", "area_key").agg(
-        *[F.max(F.when(F.col("report_id") == line, F.col(POST))).alias(name)
-          for name, line in AREA_METRIC_LINES.items()])
-    with_code = codes.code_by_area.apply(wide, F.col("area_key"), "area_cde")
-    return with_code.where(F.col("area_cde").isNotNull()).drop("area_key")
-
-
-def attach_area_metrics(managers: DataFrame, summary: DataFrame, codes: Codebook) -> DataFrame:
-    """Each manager with the area's name, NPL ratio and financial ratios; never drops a manager."""
-    metrics = area_metrics(summary, codes)
-    joined = managers.join(metrics, ["month_key", "area_cde"], "left")
-    named = codes.name_by_code.apply(joined, F.col("area_cde"), "area_name")
-    return named
+def _ahead(order: Column, value: str) -> Column:
+    """How many managers stand in regions ranked strictly before this one."""
+    month = Window.partitionBy("month_key")
+    return F.sum("managers").over(month.orderBy(order)) - F.sum("managers").over(Window.partitionBy("month_key", value))
 
 
-def rank_metrics(attached: DataFrame, partitions: int = 64, keep=None, nulls_worst: bool = False) -> DataFrame:
-    """All eight metric ranks of every manager in one distributed pass.
+def region_ranks(managers: DataFrame, summary: DataFrame, nulls_worst: bool = False) -> DataFrame:
+    """One row per report month and region with managers: its metrics, their ranks and the financial score."""
+    lines = summary.groupBy("month_key", "area_key").agg(
+        *[F.max(F.when(F.col("report_id") == line, F.col(POST))).alias(name)
+          for name, (line, _, _) in REGION_METRICS.items()])
+    regions = managers.groupBy("month_key", "area_key").agg(F.count(F.lit(1)).alias("managers")).join(
+        lines, ["month_key", "area_key"], "left")
+    month = Window.partitionBy("month_key")
+    for name, (_, rank, highest_first) in REGION_METRICS.items():
+        value = F.col(name)
+        order = value.asc_nulls_last()
+        if highest_first:
+            order = value.desc_nulls_last() if nulls_worst else value.desc_nulls_first()
+        place = _ahead(order, name) + 1 if name == NPL else F.dense_rank().over(month.orderBy(order))
+        regions = regions.withColumn(rank, place.cast("int"))
+    score = sum(F.col(rank) for name, (_, rank, _) in REGION_METRICS.items() if name != NPL)
+    regions = regions.withColumn("fin_score", score.cast("int"))
+    return regions.withColumn("rank_fin", (_ahead(F.col("fin_score").asc(), "fin_score") + 1).cast("int")).drop("managers")
 
-    ``nulls_worst`` ranks a missing metric last on every rank.
-    """
-    specs = [*SCALE_SPECS, *FINANCIAL_SPECS]
-    if nulls_worst:
-        specs = [RankSpec(s.metric, s.descending, False, s.dense) for s in specs]
-    return rank_wide(attached, ["email"], ["month_key"], specs, partitions, suffix_map=RANK_NAMES, keep=keep)
 
+def attach_regions(managers: DataFrame, regions: DataFrame) -> DataFrame:
+    """Each manager with what ``region_ranks`` has of the region; never drops a manager."""
+    return managers.join(regions, ["month_key", "area_key"], "left")
 
-def composite_scores(ranks: DataFrame) -> DataFrame:
-    """Scale score = the four scale ranks summed; financial score = the four financial ranks summed."""
-    scale = sum(F.col(RANK_NAMES[s.metric]) for s in SCALE_SPECS)
-    fin = sum(F.col(RANK_NAMES[s.metric]) for s in FINANCIAL_SPECS)
-    return ranks.withColumn("scale_score", scale.cast("int")).withColumn("fin_score", fin.cast("int"))
 
+def _ranked(rows: DataFrame, names: dict, specs: list, keep: Callable, partitions: int) -> DataFrame:
+    """``rows`` (one per month and email) with a rank column per metric."""
+    whole = rows.withColumn("_row", F.struct(*rows.columns))
+    ranks = rank_wide(whole, ["_row"], ["month_key"], specs, keep, partitions, suffix_map=names)
+    return ranks.select("_row.*", *names.values())
 
-def rank_scores(scores: DataFrame, partitions: int = 64, keep=None) -> DataFrame:
-    """Ranks of scale, financial and final score, lowest first, ties with gaps.
 
-    The final score is the sum of the two scores (not of their ranks).
-    """
-    with_final = scores.withColumn("final_score", (F.col("scale_score") + F.col("fin_score")).cast("int"))
-    specs = [RankSpec("scale_score"), RankSpec("fin_score"), RankSpec("final_score")]
-    ranked = rank_wide(with_final, ["email"], ["month_key"], specs, partitions,
-                       suffix_map={"scale_score": "rank_ptkd", "fin_score": "rank_fin", "final_score": "rank_final"},
-                       keep=keep)
-    return with_final.join(ranked, ["month_key", "email"])
+def rank_averages(attached: DataFrame, keep: Callable, partitions: int = 0, nulls_worst: bool = False) -> DataFrame:
+    """Ranks of the managers' own averages, and the scale score: these three ranks and that of NPL added."""
+    specs = [RankSpec(name, descending=True, nulls_first=not nulls_worst) for name in AVERAGES]
+    ranked = _ranked(attached, AVERAGES, specs, keep, partitions)
+    scale = sum(F.col(rank) for rank in (*AVERAGES.values(), REGION_METRICS[NPL][1]))
+    return ranked.withColumn("scale_score", scale.cast("int"))
 
 
-def ranking_report(managers: DataFrame, summary: DataFrame, codes: Codebook, partitions: int = 64,
-                   materialize=None, nulls_worst: bool = False) -> DataFrame:
-    """The 26-column ranking of every kept manager per report month.
+def rank_scores(scored: DataFrame, keep: Callable, partitions: int = 0) -> DataFrame:
+    """Ranks of the scale score and of the final score, lowest first, ties with gaps.
 
-    ``materialize`` (optional) cuts lineage between the two rank passes.
+    The final score is the sum of the two scores (not of their ranks).
     """
-    keep = materialize or (lambda df: df)
-    attached = keep(attach_area_metrics(managers, summary, codes))
-    scores = keep(composite_scores(rank_metrics(attached, partitions, materialize, nulls_worst)))
-    ranked = rank_scores(scores, partitions, materialize)
-    return attached.join(ranked, ["month_key", "email"]).select(*RANKING_COLUMNS)
+    final = scored.withColumn("final_score", (F.col("scale_score") + F.col("fin_score")).cast("int"))
+    names = {"scale_score": "rank_ptkd", "final_score": "rank_final"}
+    return _ranked(final, names, [RankSpec(name) for name in names], keep, partitions)

@@ -194,11 +194,10 @@ def derived_lines(leaves: DataFrame, drivers: DataFrame, rules: CloseRules = Clo
     return _report(exploded.select("month_key", "area_key", "r.report_id", f"r.{PRE}", f"r.{POST}"))
 
 
-def memo_lines(drivers: DataFrame, area_ids: tuple, months: list) -> DataFrame:
+def memo_lines(drivers: DataFrame, areas: DataFrame, months: list) -> DataFrame:
     """Line 2: headcount in both amounts per drivers row; line 3: zeros for every area."""
     heads = drivers.select("month_key", "area_key", F.lit(config.HEADCOUNT_LINE).alias("report_id"),
                            F.col("amount_sm").alias(PRE), F.col("amount_sm").alias(POST))
-    areas = drivers.sparkSession.createDataFrame([(int(a),) for a in area_ids], "area_key int")
     heading = with_report_months(areas, months).select(
         "month_key", "area_key", F.lit(config.RATIO_HEADING_LINE).alias("report_id"),
         F.lit(0.0).alias(PRE), F.lit(0.0).alias(POST))
@@ -225,7 +224,7 @@ RATIO_LINES = (config.COST_INCOME_LINE, config.MARGIN_LINE, config.RETURN_ON_FUN
                config.PROFIT_PER_HEAD_LINE)
 
 
-def statement_parts(gl_to_date: DataFrame, drivers: DataFrame, shares: DataFrame, area_ids: tuple,
+def statement_parts(gl_to_date: DataFrame, drivers: DataFrame, shares: DataFrame, areas: DataFrame,
                     months: list, rules: CloseRules = CloseRules(), keep=None) -> dict:
     """Every block of the statement, keyed by its name.
 
@@ -245,7 +244,7 @@ def statement_parts(gl_to_date: DataFrame, drivers: DataFrame, shares: DataFrame
         "section_subtotals": derived.where(F.col("report_id").isin(list(SUBTOTAL_LINES))),
         "operating_income": derived.where(F.col("report_id") == config.OPERATING_INCOME_LINE),
         "profit_before_tax": derived.where(F.col("report_id") == config.PROFIT_LINE),
-        "memo_lines": memo_lines(drivers, area_ids, months),
+        "memo_lines": memo_lines(drivers, areas, months),
         "financial_ratios": derived.where(F.col("report_id").isin(list(RATIO_LINES))),
         "npl_ratio": npl_ratio(drivers, rules.strict),
         "_leaves": leaves,

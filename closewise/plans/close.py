@@ -18,38 +18,49 @@ from closewise.functions.months import first_day_after
 from closewise.operators import conform, ledger, portfolio, quality, ranking, statement
 from closewise.operators.conform import Codebook
 from closewise.session import materialize
-from closewise.sources.feeds import Feeds, load_feeds
+from closewise.sources.feeds import Feeds, load_feeds, union_sheets
 
 
 class Close:
     """The inputs of a close and the reports derived from them."""
 
     def __init__(self, spark: SparkSession, feeds: Feeds, rules: CloseRules | None = None,
-                 through_month: int | None = None):
+                 through_month: int | None = None, facts_dir: str | None = None):
         """``through_month`` bounds the facts read (no report needs later data);
         the bound is applied to the raw date columns so it reaches the scan.
+        With ``facts_dir`` the facts come from the tables that ``prepare_facts``
+        wrote there, of which only the month partitions needed are read.
         """
         self.spark = spark
         self.feeds = feeds
         self.rules = rules or CloseRules()
         self.through_month = through_month
+        self.facts_dir = facts_dir
         self._parts: dict = {}
         self._summaries: dict = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, source_dir: str, rules: CloseRules | None = None,
-                    through_month: int | None = None) -> "Close":
-        return cls(spark, load_feeds(spark, source_dir), rules, through_month)
+                    through_month: int | None = None, facts_dir: str | None = None) -> "Close":
+        return cls(spark, load_feeds(spark, source_dir), rules, through_month, facts_dir)
 
     @cached_property
     def codes(self) -> Codebook:
-        return Codebook.from_feeds(self.feeds, self.rules.max_lookup_rows)
+        return Codebook.from_feeds(self.feeds)
 
     # ------------------------------------------------------------ facts
 
+    def _fact(self, name: str) -> DataFrame:
+        fact = self.spark.read.parquet(f"{self.facts_dir}/{name}")
+        if self.through_month is None or name == "kpi_asm":
+            return fact
+        return fact.where(F.col("month_key") <= self.through_month)
+
     @cached_property
     def ledger(self) -> DataFrame:
-        """Ledger fact with ``transaction_date``, ``analysis_code`` and ``posted_at`` carried."""
+        """Ledger fact; from the raw feed it carries ``transaction_date``, ``analysis_code`` and ``posted_at`` too."""
+        if self.facts_dir:
+            return self._fact("fact_txn")
         gl = self.feeds.gl_postings
         if self.through_month is not None:
             gl = gl.where(F.col("transaction_date")
@@ -59,14 +70,18 @@ class Close:
 
     @cached_property
     def loans(self) -> DataFrame:
+        if self.facts_dir:
+            return self._fact("fact_kpi")
         sheets = self.feeds.loan_sheets
         if self.through_month is not None:
             bound = self.through_month - 100 * self.rules.shift_years
             sheets = tuple(s.where(F.col("kpi_month") <= bound) for s in sheets)
-        return conform.conform_loans(conform.union_sheets(*sheets), self.codes, self.rules.shift_years)
+        return conform.conform_loans(union_sheets(*sheets), self.codes, self.rules.shift_years)
 
     @cached_property
     def scorecard(self) -> DataFrame:
+        if self.facts_dir:
+            return self._fact("kpi_asm")
         return conform.conform_scorecard(self.feeds.scorecard_feed, self.codes, self.rules.shift_years)
 
     # ------------------------------------------------------------ reductions
@@ -84,9 +99,14 @@ class Close:
     def ledger_to_date(self, months: list) -> DataFrame:
         return ledger.ledger_to_date(self.movements, months, self.rules.year_to_date)
 
+    def loan_drivers(self, months: list) -> DataFrame:
+        return portfolio.loan_drivers(self.cells, months, self.spark, self.rules.year_to_date)
+
+    def headcount(self, months: list) -> DataFrame:
+        return portfolio.headcount(self.feeds.staff_roster, self.codes.area_ids, months)
+
     def drivers(self, months: list) -> DataFrame:
-        return portfolio.allocation_drivers(self.cells, self.feeds.staff_roster, self.codes.area_ids,
-                                            months, self.spark, self.rules.year_to_date)
+        return portfolio.allocation_drivers(self.loan_drivers(months), self.headcount(months))
 
     def statement_parts(self, months: list) -> dict:
         key = tuple(sorted(set(months)))
@@ -96,8 +116,8 @@ class Close:
 
     def _statement_parts(self, months: list) -> dict:
         drivers = materialize(self.drivers(months))
-        shares = materialize(portfolio.driver_shares(drivers, self.rules.strict))
-        parts = statement.statement_parts(materialize(self.ledger_to_date(months)), drivers, shares,
+        shares = portfolio.driver_shares(drivers, self.rules.strict)
+        parts = statement.statement_parts(self.ledger_to_date(months), drivers, shares,
                                           self.codes.area_ids, months, self.rules, keep=materialize)
         parts["_drivers"] = drivers
         parts["_shares"] = shares
@@ -112,19 +132,24 @@ class Close:
     def managers(self, months: list) -> DataFrame:
         return ranking.manager_ytd_averages(self.scorecard, self.codes, months)
 
-    def ranking(self, months: list, summary: DataFrame | None = None) -> DataFrame:
+    def attached(self, months: list) -> DataFrame:
+        """Managers with the metrics and ranks of their regions."""
         usable = ranking.rankable_months(self.scorecard, months)
-        summary = summary if summary is not None else self.summary(usable or months)
-        return ranking.ranking_report(self.managers(months), summary, self.codes, self.rank_partitions,
-                                      materialize, self.rules.nulls_worst)
+        managers = materialize(self.managers(months))
+        regions = materialize(ranking.region_ranks(managers, self.summary(usable or months), self.rules.nulls_worst))
+        return ranking.attach_regions(managers, regions)
+
+    def scored(self, months: list) -> DataFrame:
+        """Managers with every metric rank and the two scores."""
+        return ranking.rank_averages(self.attached(months), materialize, self.rules.rank_buckets,
+                                     self.rules.nulls_worst)
 
-    @property
-    def rank_partitions(self) -> int:
-        """Range partitions of the company-wide ranks; 0 lets adaptive execution size them."""
-        return self.rules.rank_buckets
+    def ranking(self, months: list) -> DataFrame:
+        ranked = ranking.rank_scores(materialize(self.scored(months)), materialize, self.rules.rank_buckets)
+        return ranked.select(*ranking.RANKING_COLUMNS)
 
     def feed_checks(self) -> DataFrame:
         """Import checks of the raw feeds (see ``operators.quality.validate_feeds``)."""
         f = self.feeds
-        return quality.validate_feeds(f.gl_postings, self.ledger, conform.union_sheets(*f.loan_sheets), self.loans,
+        return quality.validate_feeds(f.gl_postings, self.ledger, f.loans, self.loans,
                                       f.scorecard_feed, self.scorecard, f.staff_roster, self.codes)

@@ -1,51 +1,61 @@
 """Publishing jobs: fact preparation, the monthly close, backfills and checks.
 
-A close builds both reports before writing either, publishes each by
-replacing its report month(s), and appends one run-log row per outcome.  A
-failure appends an ERROR row and re-raises; rerunning the same close gives
-the same published tables.
+A close builds both reports before writing either and makes both visible with
+one commit, so a failure at any point leaves the published tables as they
+were.  Every outcome appends one row to the run log: INFO, WARN when the
+ranking had to stay empty, or ERROR with the failure's message.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from closewise import schemas
 from closewise.config import DEFAULT_MONTH
-from closewise.operators import quality
+from closewise.functions.months import months_frame
+from closewise.operators import portfolio, quality
 from closewise.operators.conform import LEDGER_FACT_COLUMNS
-from closewise.operators.ranking import RANKING_COLUMNS, rankable_months
+from closewise.operators.ranking import rankable_months
 from closewise.plans.close import Close
-from closewise.session import materialize, run_folder
+from closewise.session import run_folder
 from closewise.sources import sinks
 
 SUMMARY_TABLE = "summary_report"
 RANKING_TABLE = "ranking_report"
 RUN_LOG_TABLE = "run_log"
+REPORT_SCHEMAS = {SUMMARY_TABLE: schemas.SUMMARY_REPORT, RANKING_TABLE: schemas.RANKING_REPORT}
 
 
-def _published(spark: SparkSession, out_dir: str, name: str, months: list) -> DataFrame:
-    table = spark.read.parquet(f"{out_dir}/{name}")
-    return (table.where(F.col("month_key").isin(months)).groupBy("month_key").count()
-            .select(F.lit(name).alias("output_name"), F.col("month_key").cast("int"),
-                    F.col("count").cast("long").alias("row_count")))
+def read_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The published ``summary_report`` or ``ranking_report`` below ``out_dir``."""
+    return sinks.read_published(spark, out_dir, name, REPORT_SCHEMAS[name])
 
 
-def _counts(spark: SparkSession, out_dir: str, months: list, names: tuple) -> DataFrame:
-    """Rows of each published output per month, 0 for a month without rows."""
-    grid = spark.createDataFrame([(n, int(m)) for n in names for m in months], "output_name string, month_key int")
-    found = None
-    for name in names:
-        part = _published(spark, out_dir, name, months)
-        found = part if found is None else found.unionByName(part)
-    return (grid.join(found, ["output_name", "month_key"], "left")
-            .select("output_name", "month_key", F.coalesce(F.col("row_count"), F.lit(0)).cast("long")
-                    .alias("row_count")))
+def _counts(spark: SparkSession, out_dir: str, months: list) -> DataFrame:
+    """Rows of each published report per month, 0 for a month without rows."""
+    out = None
+    for name in REPORT_SCHEMAS:
+        rows = read_report(spark, out_dir, name).groupBy("month_key").agg(F.count(F.lit(1)).alias("n"))
+        part = months_frame(spark, months).join(rows, "month_key", "left").select(
+            F.lit(name).alias("output_name"), "month_key", F.coalesce("n", F.lit(0)).cast("long").alias("row_count"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+FACTS = {"fact_txn": ("month_key",), "fact_kpi": ("month_key",), "kpi_asm": ()}
+
+
+def store_fact(close: Close, name: str, out_dir: str) -> DataFrame:
+    """Rebuild one of the conformed ``FACTS`` below ``out_dir`` and read it back."""
+    rows = {"fact_txn": lambda: close.ledger.select(*LEDGER_FACT_COLUMNS), "fact_kpi": lambda: close.loans,
+            "kpi_asm": lambda: close.scorecard}[name]()
+    sinks.replace_table(rows, f"{out_dir}/{name}", FACTS[name])
+    return close.spark.read.schema(rows.schema).parquet(f"{out_dir}/{name}").select(*rows.columns)
 
 
 def prepare_facts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -55,12 +65,8 @@ def prepare_facts(spark: SparkSession, source_dir: str, out_dir: str | None = No
     """
     out_dir = out_dir or run_folder(spark, "facts")
     close = Close.from_folder(spark, source_dir)
-    sinks.replace_table(close.ledger.select(*LEDGER_FACT_COLUMNS), f"{out_dir}/fact_txn", ("month_key",))
-    sinks.replace_table(close.loans, f"{out_dir}/fact_kpi", ("month_key",))
-    sinks.replace_table(close.scorecard, f"{out_dir}/kpi_asm")
-    parts = [spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(name).alias("table_name"), "row_count")
-             for name in ("fact_txn", "fact_kpi", "kpi_asm")]
+    parts = [store_fact(close, name, out_dir).agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(name).alias("table_name"), "row_count") for name in FACTS]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
@@ -69,32 +75,31 @@ def current_month(today: dt.date | None = None) -> int:
     return today.year * 100 + today.month
 
 
-def close_months(close: Close, months: list, out_dir: str, job: str = "monthly_close",
-                 hook: Callable[[str], None] | None = None) -> DataFrame:
+def close_months(load: Callable[[], Close], spark: SparkSession, months: list, out_dir: str,
+                 job: str = "monthly_close", hook: Callable[[str], None] = lambda stage: None,
+                 stages: bool = False) -> DataFrame:
     """Build the statement and ranking for ``months``, then publish and log them.
 
-    ``hook(stage)`` is called with 'built' before anything is written and with
-    'published:<table>' after each table is written; it lets a caller stop a
-    run part-way (for recovery drills).  Returns the published row counts.
+    ``load()`` gives the close.  ``hook(stage)`` is called with 'built' before
+    anything is written and with 'written:<table>' after each table; it lets a
+    caller stop a run part-way (for recovery drills).  With ``stages`` the
+    intermediate tables are kept too (``publish_stages``).  Returns the
+    published row counts.
     """
-    spark = close.spark
     log = f"{out_dir}/{RUN_LOG_TABLE}"
     try:
+        close = load()
         summary = close.summary(months)
-        ranked_months = [m for m in months if m in set(close_rankable(close, months))]
-        ranking = materialize(close.ranking(ranked_months, summary if ranked_months == months
-                                            else close.summary(ranked_months))) if ranked_months else None
-        if hook:
-            hook("built")
-        sinks.replace_months(summary, f"{out_dir}/{SUMMARY_TABLE}", months)
-        if hook:
-            hook(f"published:{SUMMARY_TABLE}")
-        ranking_rows = ranking if ranking is not None else _empty_ranking(spark)
-        sinks.replace_months(ranking_rows, f"{out_dir}/{RANKING_TABLE}", months)
-        if hook:
-            hook(f"published:{RANKING_TABLE}")
+        ranked_months = rankable_months(close.scorecard, months)
+        ranking = (close.ranking(ranked_months) if ranked_months
+                   else spark.createDataFrame([], schemas.RANKING_REPORT))
+        hook("built")
+        if stages:
+            publish_stages(close, months, out_dir)
+        sinks.publish({SUMMARY_TABLE: summary, RANKING_TABLE: ranking}, out_dir, months,
+                      lambda name: hook(f"written:{name}"))
     except Exception as err:
-        sinks.append_run_log(spark, log, job, "ERROR", f"close of {months} failed: {err}"[:4000])
+        sinks.append_run_log(spark, log, job, "ERROR", f"close of {months} failed: {err}")
         raise
     for month in months:
         if month in ranked_months:
@@ -103,29 +108,39 @@ def close_months(close: Close, months: list, out_dir: str, job: str = "monthly_c
             sinks.append_run_log(spark, log, job, "WARN",
                                  f"published summary for {month}; no scorecard columns for its month, "
                                  "ranking left empty")
-    return _counts(spark, out_dir, months, (SUMMARY_TABLE, RANKING_TABLE))
-
+    return _counts(spark, out_dir, months)
 
-def close_rankable(close: Close, months: list) -> list:
-    return rankable_months(close.scorecard, months)
 
+def publish_stages(close: Close, months: list, out_dir: str) -> None:
+    """Keep what a statement was made of, for audits of a closed month.
 
-def _empty_ranking(spark: SparkSession) -> DataFrame:
-    strings = {"area_cde", "area_name", "email"}
-    doubles = {"ltn_avg", "psdn_avg", "approval_rate_avg", "npl_truoc_wo_luy_ke", "cir", "margin", "hs_von",
-               "hsbq_nhan_su"}
-    fields = [StructField(c, StringType() if c in strings else DoubleType() if c in doubles else IntegerType())
-              for c in RANKING_COLUMNS]
-    return spark.createDataFrame([], StructType(fields))
+    The portfolio is replaced up to the last month, since late loan rows change
+    earlier months; the cumulative ledger, the drivers and the shares are
+    replaced for the closed months.
+    """
+    parts = close.statement_parts(months)
+    tables = {"ledger_to_date": close.ledger_to_date(months), "allocation_drivers": parts["_drivers"],
+              "driver_shares": parts["_shares"]}
+    for name, rows in tables.items():
+        sinks.replace_months(rows, f"{out_dir}/stages/{name}", months)
+    sinks.replace_through_month(portfolio.portfolio_by_month(close.cells, max(months)),
+                                f"{out_dir}/stages/portfolio", max(months))
 
 
 def monthly_close(spark: SparkSession, source_dir: str, month: int | None = DEFAULT_MONTH,
-                  out_dir: str | None = None, hook: Callable[[str], None] | None = None) -> DataFrame:
-    """Close one report month (the current month when ``month`` is None)."""
+                  out_dir: str | None = None, hook: Callable[[str], None] = lambda stage: None,
+                  facts_dir: str | None = None, stages: bool = False) -> DataFrame:
+    """Close one report month (the current month when ``month`` is None).
+
+    With ``facts_dir`` the close starts from the tables of ``prepare_facts``
+    instead of the raw feeds.
+    """
     month = month or current_month()
-    out_dir = out_dir or run_folder(spark, "close")
-    close = Close.from_folder(spark, source_dir, through_month=month)
-    return close_months(close, [month], out_dir, "monthly_close", hook)
+
+    def load() -> Close:
+        return Close.from_folder(spark, source_dir, through_month=month, facts_dir=facts_dir)
+
+    return close_months(load, spark, [month], out_dir or run_folder(spark, "close"), "monthly_close", hook, stages)
 
 
 def backfill_close(spark: SparkSession, source_dir: str, months: list | None = None,
@@ -136,19 +151,20 @@ def backfill_close(spark: SparkSession, source_dir: str, months: list | None = N
     """
     months = sorted(set(months or [202501, 202502, 202503, 202504, 202505]))
     out_dir = out_dir or run_folder(spark, "backfill")
-    close = Close.from_folder(spark, source_dir, through_month=max(months))
-    close_months(close, months, out_dir, "backfill_close")
-    return spark.read.parquet(f"{out_dir}/{SUMMARY_TABLE}").where(F.col("month_key").isin(months)).select(
-        *schemas.SUMMARY_REPORT.fieldNames())
+    close_months(lambda: Close.from_folder(spark, source_dir, through_month=max(months)), spark, months, out_dir,
+                 "backfill_close")
+    return read_report(spark, out_dir, SUMMARY_TABLE).where(F.col("month_key").isin(months))
 
 
 def run_validation(close: Close, out_dir: str) -> DataFrame:
-    """Publish the import checks of this run and log WARN when any real check fails."""
+    """Keep the import checks of this run, beside those of earlier runs, and log
+    WARN when any real check fails.  Returns this run's checks.
+    """
     spark = close.spark
     checks = close.feed_checks()
-    table = f"{out_dir}/feed_checks"
-    sinks.replace_table(checks, table)
-    result = spark.read.parquet(table)
+    table = f"{out_dir}/feed_checks/run_id={uuid.uuid4().hex}"
+    checks.write.parquet(table)
+    result = spark.read.schema(checks.schema).parquet(table)
     failing = result.where((F.col("check_name") != "rows") & (F.col("failing_rows") > 0)).count()
     if failing:
         sinks.append_run_log(spark, f"{out_dir}/{RUN_LOG_TABLE}", "validate_feeds", "WARN",
@@ -163,7 +179,3 @@ def run_quarantine(close: Close, out_dir: str) -> DataFrame:
     sinks.replace_table(quarantined, f"{out_dir}/quarantine")
     sinks.replace_table(passing.select(*LEDGER_FACT_COLUMNS), f"{out_dir}/fact_txn", ("month_key",))
     return spark.read.parquet(f"{out_dir}/quarantine")
-
-
-__all__ = ["backfill_close", "close_months", "current_month", "monthly_close", "prepare_facts", "run_quarantine",
-           "run_validation"]

@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 
 from closewise import config
 from closewise.config import DEFAULT_MONTH
-from closewise.functions.months import first_day_after, year_to_date
-from closewise.operators import conform, dashboard, dimensions, ledger, portfolio, quality, ranking, statement
+from closewise.functions.months import first_day_after, months_between, year_to_date
+from closewise.operators import conform, dashboard, dimensions, ledger, portfolio, quality, statement
 from closewise.plans import jobs
 from closewise.plans.close import Close
 from closewise.session import materialize, run_folder
+from closewise.sources import sinks
 from closewise.sources.feeds import load_feeds, union_sheets
 
+# The first report month with loan snapshots.
+FIRST_MONTH = 202501
+
 ALLOCATED_LINES = (6, 10, 11, 12, 13, 14, 15, 16, 17, 18, 19, 20, 21, 22)
 
 
@@ -57,7 +61,7 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_staff(spark: SparkSession, source_dir: str) -> DataFrame:
     c = _close(spark, source_dir)
-    return dimensions.dim_staff(c.feeds.staff_roster, c.codes, c.rank_partitions, materialize)
+    return dimensions.dim_staff(c.feeds.staff_roster, c.codes, materialize, c.rules.rank_buckets)
 
 
 # ---------------------------------------------------------------- conforming
@@ -79,9 +83,9 @@ def classify_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return conform.classify_accounts(c.feeds.gl_postings, c.codes).select("entry_id", "account_code", "funding_id")
 
 
-def conform_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = _close(spark, source_dir)
-    return c.ledger.select(*conform.LEDGER_FACT_COLUMNS)
+def conform_ledger(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the ledger fact, partitioned by month, and read it back."""
+    return jobs.store_fact(_close(spark, source_dir), "fact_txn", out_dir or run_folder(spark, "facts"))
 
 
 def map_city_to_area(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,12 +93,14 @@ def map_city_to_area(spark: SparkSession, source_dir: str) -> DataFrame:
     return conform.map_city_to_area(union_sheets(*c.feeds.loan_sheets), c.codes)
 
 
-def conform_loans(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _close(spark, source_dir).loans
+def conform_loans(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the loan fact, partitioned by month, and read it back."""
+    return jobs.store_fact(_close(spark, source_dir), "fact_kpi", out_dir or run_folder(spark, "facts"))
 
 
-def conform_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _close(spark, source_dir).scorecard
+def conform_scorecard(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the scorecard fact and read it back."""
+    return jobs.store_fact(_close(spark, source_dir), "kpi_asm", out_dir or run_folder(spark, "facts"))
 
 
 # ---------------------------------------------------------------- ledger and loan measures
@@ -125,32 +131,31 @@ def portfolio_by_month(spark: SparkSession, source_dir: str, month: int = DEFAUL
 
 
 def average_balances(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
-    return portfolio.average_balances(_close(spark, source_dir, month).cells, month, spark)
+    return portfolio.single_measure(_close(spark, source_dir, month).loan_drivers([month]), "average_balances")
 
 
 def pre_write_off_exposure(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
-    return portfolio.pre_write_off_exposure(_close(spark, source_dir, month).cells, month, spark)
+    return portfolio.single_measure(_close(spark, source_dir, month).loan_drivers([month]), "pre_write_off_exposure")
 
 
 def card_count(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
-    return portfolio.card_count(_close(spark, source_dir, month).cells, month, spark)
+    return portfolio.single_measure(_close(spark, source_dir, month).loan_drivers([month]), "card_count")
 
 
 def headcount(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
-    c = _close(spark, source_dir)
-    return portfolio.headcount(c.feeds.staff_roster, c.codes.area_ids, [month])
+    return _close(spark, source_dir).headcount([month])
 
 
 def npl_balance(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
-    return portfolio.npl_balance(_close(spark, source_dir, month).cells, month, spark)
+    return portfolio.single_measure(_close(spark, source_dir, month).loan_drivers([month]), "npl_balance")
 
 
 def cumulative_write_offs(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
-    return portfolio.cumulative_write_offs(_close(spark, source_dir, month).cells, month, spark)
+    return portfolio.single_measure(_close(spark, source_dir, month).loan_drivers([month]), "cumulative_write_offs")
 
 
 def closing_balance(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
-    return portfolio.closing_balance(_close(spark, source_dir, month).cells, month, spark)
+    return portfolio.single_measure(_close(spark, source_dir, month).loan_drivers([month]), "closing_balance")
 
 
 def allocation_drivers(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
@@ -240,9 +245,12 @@ def npl_ratio(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH)
     return _part("npl_ratio")(spark, source_dir, month)
 
 
-def summary_report(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
-    """The regional profit-and-loss statement for ``month``."""
-    return _close(spark, source_dir, month).summary([month])
+def summary_report(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH,
+                   out_dir: str | None = None) -> DataFrame:
+    """Publish the regional profit-and-loss statement of ``month``, other months kept, and read it back."""
+    out_dir = out_dir or run_folder(spark, "summary")
+    sinks.publish({jobs.SUMMARY_TABLE: _close(spark, source_dir, month).summary([month])}, out_dir, [month])
+    return jobs.read_report(spark, out_dir, jobs.SUMMARY_TABLE).where(F.col("month_key") == month)
 
 
 def report_matrix(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
@@ -252,7 +260,7 @@ def report_matrix(spark: SparkSession, source_dir: str, month: int = DEFAULT_MON
 
 def reconcile_report(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
     c = _close(spark, source_dir, month)
-    return dashboard.reconcile_report(c.movements, c.summary([month]), month, c.codes.region_ids, ALLOCATED_LINES)
+    return dashboard.reconcile_report(c.movements, c.summary([month]), month, ALLOCATED_LINES)
 
 
 def backfill_summary(spark: SparkSession, source_dir: str, months: list | None = None) -> DataFrame:
@@ -265,55 +273,53 @@ def backfill_summary(spark: SparkSession, source_dir: str, months: list | None =
 
 
 def manager_ytd_averages(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
-    return _close(spark, source_dir, month).managers([month])
-
-
-def _ranking_parts(spark: SparkSession, source_dir: str, month: int) -> tuple:
-    c = _close(spark, source_dir, month)
-    managers = c.managers([month])
-    attached = ranking.attach_area_metrics(managers, c.summary([month]), c.codes)
-    return c, attached
+    return _close(spark, source_dir, month).managers([month]).drop("area_key", "area_name")
 
 
 def attach_area_metrics(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
-    _, attached = _ranking_parts(spark, source_dir, month)
-    return attached.select("month_key", "email", "area_cde", "area_name", "npl_truoc_wo_luy_ke", "cir", "margin",
-                           "hs_von", "hsbq_nhan_su")
+    return _close(spark, source_dir, month).attached([month]).select(
+        "month_key", "email", "area_cde", "area_name", "npl_truoc_wo_luy_ke", "cir", "margin", "hs_von",
+        "hsbq_nhan_su")
 
 
 def rank_scale_metrics(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
-    return ranking_report(spark, source_dir, month).select(
+    return _close(spark, source_dir, month).scored([month]).select(
         "email", "rank_ltn", "rank_psdn", "rank_approval_rate", "rank_npl_truoc_wo_luy_ke")
 
 
 def rank_financial_metrics(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
-    return ranking_report(spark, source_dir, month).select(
+    return _close(spark, source_dir, month).attached([month]).select(
         "email", "rank_cir", "rank_margin", "rank_hs_von", "rank_hsbq_nhan_su")
 
 
 def composite_scores(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
-    return ranking_report(spark, source_dir, month).select("email", "scale_score", "fin_score")
+    return _close(spark, source_dir, month).scored([month]).select("email", "scale_score", "fin_score")
 
 
 def rank_composites(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
-    return ranking_report(spark, source_dir, month).select("email", "scale_score", "rank_ptkd", "fin_score",
-                                                           "rank_fin")
+    return _close(spark, source_dir, month).ranking([month]).select("email", "scale_score", "rank_ptkd", "fin_score",
+                                                                    "rank_fin")
 
 
 def final_rank(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
-    return ranking_report(spark, source_dir, month).select("email", "final_score", "rank_final")
+    return _close(spark, source_dir, month).ranking([month]).select("email", "final_score", "rank_final")
 
 
-def ranking_report(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
-    """The company-wide manager ranking for ``month``."""
-    return _close(spark, source_dir, month).ranking([month])
+def ranking_report(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH,
+                   out_dir: str | None = None) -> DataFrame:
+    """Publish the company-wide manager ranking of ``month``, other months kept, and read it back."""
+    out_dir = out_dir or run_folder(spark, "ranking")
+    sinks.publish({jobs.RANKING_TABLE: _close(spark, source_dir, month).ranking([month])}, out_dir, [month])
+    return jobs.read_report(spark, out_dir, jobs.RANKING_TABLE).where(F.col("month_key") == month)
 
 
-def leaderboard(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH, top: int = 10) -> DataFrame:
-    """Managers ranked ``top`` or better, ties at the cut included."""
-    return (ranking_report(spark, source_dir, month).where(F.col("rank_final") <= top)
-            .select("month_key", "email", "area_cde", "area_name", "final_score", "rank_final", "rank_ptkd",
-                    "rank_fin")
+def leaderboard(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH, top: int | None = 10) -> DataFrame:
+    """Managers ranked ``top`` or better, ties at the cut included; all of them when ``top`` is None."""
+    ranked = _close(spark, source_dir, month).ranking([month])
+    if top is not None:
+        ranked = ranked.where(F.col("rank_final") <= top)
+    return (ranked.select("month_key", "email", "area_cde", "area_name", "final_score", "rank_final", "rank_ptkd",
+                          "rank_fin")
             .orderBy("rank_final", "email"))
 
 
@@ -386,7 +392,7 @@ def roster_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def driver_coverage(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
     c = _close(spark, source_dir, month)
-    return quality.driver_coverage(c.cells, c.codes.region_ids, year_to_date(month))
+    return quality.driver_coverage(c.cells, c.codes.regions, months_between(FIRST_MONTH, month))
 
 
 def validate_feeds(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -110,6 +110,18 @@ SUMMARY_REPORT = _struct(
     ("amt_dist_ytm_from_gl_final", DoubleType()),
 )
 
+RANKING_REPORT = _struct(
+    ("month_key", IntegerType()), ("area_cde", StringType()), ("area_name", StringType()), ("email", StringType()),
+    *[(name, DoubleType()) for name in ("ltn_avg", "psdn_avg", "approval_rate_avg", "npl_truoc_wo_luy_ke", "cir",
+                                        "margin", "hs_von", "hsbq_nhan_su")],
+    *[(name, IntegerType()) for name in ("rank_ltn", "rank_psdn", "rank_approval_rate", "rank_npl_truoc_wo_luy_ke",
+                                         "rank_cir", "rank_margin", "rank_hs_von", "rank_hsbq_nhan_su", "scale_score",
+                                         "rank_ptkd", "fin_score", "rank_fin", "final_score", "rank_final")],
+)
+
+# One row per month of a publication; its tables are visible once these rows are.
+COMMITS = _struct(("run_id", StringType()), ("month_key", IntegerType()), ("committed_at", TimestampNTZType()))
+
 RUN_LOG = _struct(
     ("id", StringType()),
     ("procedure_name", StringType()),
@@ -126,6 +138,6 @@ PUBLISHED = _struct(
 
 __all__ = [
     "ACCOUNT_RULES", "AREAS", "FEED_SCHEMAS", "GL_POSTINGS", "LOAN_SHEET",
-    "PROVINCES", "PUBLISHED", "REPORT_LINES", "RUN_LOG", "SCORECARD_FEED", "STAFF_ROSTER",
+    "PROVINCES", "PUBLISHED", "COMMITS", "RANKING_REPORT", "REPORT_LINES", "RUN_LOG", "SCORECARD_FEED", "STAFF_ROSTER",
     "SUMMARY_REPORT",
 ]

@@ -57,12 +57,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def materialize(df):
     """Cut lineage: write ``df`` as Parquet under the shared folder and read it back.
 
-    Used for the small reductions every report reads many times, so later
-    plans start from the stored rows instead of re-planning the fact scans,
-    and the rows survive the loss of any executor.  One write job; the read
-    is lazy.
+    Used for results that are read many times, so later plans start from the
+    stored rows, and the rows survive the loss of any executor.  One job; the
+    read is lazy.  The folder lasts as long as the session's JVM, which then
+    deletes it.
     """
     spark = df.sparkSession
     path = run_folder(spark, "stage")
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -10,19 +10,27 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from closewise import schemas
 
+COMMITS_TABLE = "commits"
+
 
 def replace_table(df: DataFrame, target: str, partition_by: tuple = ()) -> None:
-    """Rebuild ``target`` completely from ``df``."""
-    writer = df.write.mode("overwrite")
+    """Rebuild ``target`` completely from ``df``.
+
+    Rows of a partitioned table are dealt by partition first, so that each
+    gets few files; a large partition is split again by its size.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(target)
+    else:
+        df.write.mode("overwrite").parquet(target)
 
 
 def published_months(spark: SparkSession, target: str) -> list:
@@ -77,5 +85,29 @@ def append_run_log(spark: SparkSession, target: str, procedure: str, level: str,
     spark.createDataFrame([row], schemas.RUN_LOG).write.mode("append").parquet(target)
 
 
-def read_table(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target)
+def publish(tables: dict[str, DataFrame], out_dir: str, months: list,
+            written: Callable[[str], None] = lambda name: None) -> None:
+    """Replace the months of several tables below ``out_dir`` at one stroke.
+
+    Each table's rows go to a folder of this run, which no reader looks at
+    yet.  One small file of commit rows then makes all of them visible.  A run
+    that stops before leaves every table as it was.  ``written(name)`` is
+    called after each table is written.
+    """
+    run = uuid.uuid4().hex
+    for name, rows in tables.items():
+        rows.write.partitionBy("month_key").parquet(f"{out_dir}/{name}/run_id={run}")
+        written(name)
+    spark = next(iter(tables.values())).sparkSession
+    now = dt.datetime.now()
+    commits = spark.createDataFrame([(run, int(m), now) for m in months], schemas.COMMITS)
+    commits.coalesce(1).write.mode("append").parquet(f"{out_dir}/{COMMITS_TABLE}")
+
+
+def read_published(spark: SparkSession, out_dir: str, name: str, schema: StructType) -> DataFrame:
+    """A published table: for each month the rows of the last committed run."""
+    commits = spark.read.schema(schemas.COMMITS).parquet(f"{out_dir}/{COMMITS_TABLE}")
+    last = commits.groupBy("month_key").agg(F.max(F.struct("committed_at", "run_id"))["run_id"].alias("run_id"))
+    rows = spark.read.schema(StructType([*schema.fields, StructField("run_id", StringType())])).parquet(
+        f"{out_dir}/{name}")
+    return rows.join(last, ["month_key", "run_id"], "left_semi").select(*schema.fieldNames())
