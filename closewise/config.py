@@ -91,6 +91,9 @@ class CloseRules:
     # Cumulative amounts restart each January instead of running from the
     # start of the data.
     year_to_date: bool = False
+    # Regions, lines and head-office amounts stay in the statement, as zeros,
+    # when the rows they rest on are missing.
+    keep_sparse: bool = False
     # A zero divisor in a share or ratio stops the close instead of giving NULL.
     strict: bool = False
     # A missing metric ranks last on every rank instead of first on the

@@ -25,6 +25,15 @@ def shift_month(month_col: Column, shift_years: int) -> Column:
     return (month_col + 100 * shift_years).cast("int")
 
 
+def next_month(month_col: Column) -> Column:
+    """The calendar month after a ``yyyymm`` key."""
+    return F.when(month_col % 100 == 12, month_col + 89).otherwise(month_col + 1).cast("int")
+
+
+def month_before(month: int) -> int:
+    return month - 89 if month % 100 == 1 else month - 1
+
+
 def month_number(month: int) -> int:
     return month % 100
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closewise import config
+from closewise.functions.months import next_month
 from closewise.operators.conform import Codebook
 from closewise.operators.statement import POST
 
@@ -69,8 +70,7 @@ def kpi_trend(slices: DataFrame) -> DataFrame:
     measures = ("revenue", "profit", "cost", "npl_ratio")
     prev = slices.select(F.col("month_key").alias("_m"), "area_code",
                          *[F.col(m).alias(f"_p_{m}") for m in measures])
-    prev = prev.withColumn("month_key", F.when(F.col("_m") % 100 == 12, F.col("_m") + 89)
-                           .otherwise(F.col("_m") + 1)).drop("_m")
+    prev = prev.withColumn("month_key", next_month(F.col("_m"))).drop("_m")
     joined = slices.join(prev, ["month_key", "area_code"], "left")
     return joined.select("month_key", "area_code", *measures,
                          *[(F.col(m) - F.col(f"_p_{m}")).alias(f"{m}_change") for m in measures])
@@ -122,8 +122,7 @@ def manager_rank_trend(ranking: DataFrame) -> DataFrame:
     """Each manager's final rank per month with the move since the previous month."""
     base = ranking.select("month_key", "email", "rank_final")
     prev = base.select(
-        F.when(F.col("month_key") % 100 == 12, F.col("month_key") + 89)
-        .otherwise(F.col("month_key") + 1).alias("month_key"),
+        next_month(F.col("month_key")).alias("month_key"),
         "email", F.col("rank_final").alias("prev_rank_final"))
     joined = base.join(prev, ["month_key", "email"], "left")
     return joined.select("month_key", "email", "rank_final", "prev_rank_final",

@@ -135,7 +135,8 @@ def _prior_over_cells(cells: DataFrame) -> DataFrame:
     return cells.withColumn("prior_wo", F.when(prev.isNull(), F.lit(0)).otherwise(prev["v"]).cast(MONEY_SUM))
 
 
-def loan_drivers(cells: DataFrame, months: list, spark: SparkSession, year_to_date: bool = False) -> DataFrame:
+def loan_drivers(cells: DataFrame, months: list, spark: SparkSession, year_to_date: bool = False,
+                 keep_sparse: bool = False) -> DataFrame:
     """Every loan measure per report month and area, and for the company (area 0, always present).
 
     An area averages its balances over its own surviving months, the company
@@ -144,6 +145,9 @@ def loan_drivers(cells: DataFrame, months: list, spark: SparkSession, year_to_da
     measures include loans of no known area.  ``n_*`` counts what each measure
     rests on, so that callers can leave out areas without such rows.
 
+    With ``keep_sparse`` every month and area with a loan survives, and missing
+    balances and write-offs are 0.
+
     One aggregation over grouping sets (report month, area), (report month,
     snapshot month) and (report month) yields region measures, monthly
     company sums and company measures together; a second, over the monthly
@@ -152,7 +156,14 @@ def loan_drivers(cells: DataFrame, months: list, spark: SparkSession, year_to_da
     """
     port = (F.col("area_key").isNotNull() & (F.col("n_grp1") > 0) & (F.col("n_grp2") > 0)
             & (F.col("n_wo") > 0))
-    flagged = (_prior_over_cells(cells)
+    priors = _prior_over_cells(cells)
+    if keep_sparse:
+        port = F.col("area_key").isNotNull()
+        filled = {c: F.coalesce(c, F.lit(0)).cast(MONEY_SUM) for c in ("debt_grp1", "debt_grp2", "debt_grp2_5", "debt_all",
+                                                                       "total_wo")}
+        priors = priors.withColumns(filled | {"prior_wo": F.when(F.col("n_wo") > 0, F.col("prior_wo"))
+                                              .otherwise(0).cast(MONEY_SUM)})
+    flagged = (priors
                .withColumn("_port", port)
                .withColumn("exposure", F.col("debt_grp2_5") + F.col("total_wo") + F.col("prior_wo")))
     expanded = expand_to_report_months(flagged, months, year_to_date=year_to_date)
@@ -207,6 +218,13 @@ def allocation_drivers(loans: DataFrame, heads: DataFrame) -> DataFrame:
     return kept.join(heads, ["month_key", "area_key"]).select(*DRIVER_COLUMNS)
 
 
+def complete_drivers(loans: DataFrame, heads: DataFrame, areas: DataFrame, months: list) -> DataFrame:
+    """The allocation measures of every area, 0 where there is nothing to measure."""
+    joined = with_report_months(areas, months).join(loans, ["month_key", "area_key"], "left").join(
+        heads, ["month_key", "area_key"], "left")
+    return joined.select("month_key", "area_key", *[F.coalesce(c, F.lit(0)).alias(c) for c in DRIVER_COLUMNS[2:]])
+
+
 SHARE_SOURCES = (
     ("ratio_debt_aft_wo_grp1", "debt_aft_wo_grp1"),
     ("ratio_debt_aft_wo_grp2", "debt_aft_wo_grp2"),

@@ -30,7 +30,7 @@ def _report(df: DataFrame) -> DataFrame:
         F.col(PRE).cast("double"), F.col(POST).cast("double"))
 
 
-def _share_for_line(rules: CloseRules) -> Column:
+def share_for_line(rules: CloseRules) -> Column:
     expr = None
     for line, driver in sorted(rules.pool_line_drivers.items()):
         cond = F.col("report_id") == line
@@ -38,6 +38,17 @@ def _share_for_line(rules: CloseRules) -> Column:
     return expr
 
 
+def with_missing_amounts(gl_to_date: DataFrame, areas: DataFrame, months: list,
+                         rules: CloseRules = CloseRules()) -> DataFrame:
+    """``gl_to_date`` with a row for every area in each pooled line that has any; new rows hold 0."""
+    pooled = F.col("funding_id").isin(list(rules.pool_line_drivers))
+    lines = F.explode(F.array(*[F.lit(line) for line in sorted(rules.pool_line_drivers)]))
+    present = gl_to_date.where(pooled)
+    every = with_report_months(areas, months).withColumn("funding_id", lines).join(
+        present, ["month_key", "funding_id"], "left_semi").join(present, ["month_key", "funding_id", "area_key"], "left")
+    return gl_to_date.where(~pooled).unionByName(every.withColumn("value", F.coalesce("value", F.lit(0.0))))
+
+
 def allocate_pool(gl_to_date: DataFrame, shares: DataFrame, rules: CloseRules = CloseRules()) -> DataFrame:
     """Pooled lines: ``pre`` = own amount, ``post`` = own + share x head-office amount.
 
@@ -53,7 +64,7 @@ def allocate_pool(gl_to_date: DataFrame, shares: DataFrame, rules: CloseRules =
     return _report(joined.select(
         "month_key", "area_key", "report_id",
         F.col("value").alias(PRE),
-        (F.col("value") + _share_for_line(rules) * F.col("_pool")).alias(POST),
+        (F.col("value") + share_for_line(rules) * F.col("_pool")).alias(POST),
     ))
 
 
@@ -74,7 +85,7 @@ def allocation_waterfall(gl_to_date: DataFrame, shares: DataFrame, rules: CloseR
     for line, name in sorted(rules.pool_line_drivers.items()):
         cond = F.col("report_id") == line
         driver = F.when(cond, F.lit(name)) if driver is None else driver.when(cond, F.lit(name))
-    share = _share_for_line(rules)
+    share = share_for_line(rules)
     allocated = share * F.col("head_office_amount")
     return joined.select(
         F.col("month_key").cast("int"), F.col("area_key").cast("int"), F.col("report_id").cast("int"),

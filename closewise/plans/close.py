@@ -100,13 +100,17 @@ class Close:
         return ledger.ledger_to_date(self.movements, months, self.rules.year_to_date)
 
     def loan_drivers(self, months: list) -> DataFrame:
-        return portfolio.loan_drivers(self.cells, months, self.spark, self.rules.year_to_date)
+        return portfolio.loan_drivers(self.cells, months, self.spark, self.rules.year_to_date,
+                                      self.rules.keep_sparse)
 
     def headcount(self, months: list) -> DataFrame:
         return portfolio.headcount(self.feeds.staff_roster, self.codes.area_ids, months)
 
     def drivers(self, months: list) -> DataFrame:
-        return portfolio.allocation_drivers(self.loan_drivers(months), self.headcount(months))
+        loans, heads = self.loan_drivers(months), self.headcount(months)
+        if self.rules.keep_sparse:
+            return portfolio.complete_drivers(loans, heads, self.codes.area_ids, months)
+        return portfolio.allocation_drivers(loans, heads)
 
     def statement_parts(self, months: list) -> dict:
         key = tuple(sorted(set(months)))
@@ -117,7 +121,10 @@ class Close:
     def _statement_parts(self, months: list) -> dict:
         drivers = materialize(self.drivers(months))
         shares = portfolio.driver_shares(drivers, self.rules.strict)
-        parts = statement.statement_parts(self.ledger_to_date(months), drivers, shares,
+        amounts = self.ledger_to_date(months)
+        if self.rules.keep_sparse:
+            amounts = statement.with_missing_amounts(amounts, self.codes.area_ids, months, self.rules)
+        parts = statement.statement_parts(amounts, drivers, shares,
                                           self.codes.area_ids, months, self.rules, keep=materialize)
         parts["_drivers"] = drivers
         parts["_shares"] = shares

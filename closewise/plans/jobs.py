@@ -111,22 +111,40 @@ def close_months(load: Callable[[], Close], spark: SparkSession, months: list, o
     return _counts(spark, out_dir, months)
 
 
+STAGES = ("ledger", "portfolio", "drivers", "shares")
+
+
 def publish_stages(close: Close, months: list, out_dir: str) -> None:
-    """Keep what a statement was made of, for audits of a closed month.
+    """Keep what a statement was made of below ``out_dir``/stages, for audits of a closed month.
 
     The portfolio is replaced up to the last month, since late loan rows change
     earlier months; the cumulative ledger, the drivers and the shares are
     replaced for the closed months.
     """
     parts = close.statement_parts(months)
-    tables = {"ledger_to_date": close.ledger_to_date(months), "allocation_drivers": parts["_drivers"],
-              "driver_shares": parts["_shares"]}
-    for name, rows in tables.items():
+    for name, rows in (("ledger", close.ledger_to_date(months)), ("drivers", parts["_drivers"]),
+                       ("shares", parts["_shares"])):
         sinks.replace_months(rows, f"{out_dir}/stages/{name}", months)
     sinks.replace_through_month(portfolio.portfolio_by_month(close.cells, max(months)),
                                 f"{out_dir}/stages/portfolio", max(months))
 
 
+def read_stages(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The published stage tables, one row per stage row and measure."""
+    out = None
+    for name in STAGES:
+        rows = spark.read.parquet(f"{out_dir}/stages/{name}")
+        if name == "ledger":
+            values = F.array(F.struct(F.col("funding_id").cast("string").alias("measure"), F.col("value")))
+        else:
+            values = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+                               for c in rows.columns if c not in ("month_key", "area_key")])
+        part = rows.select(F.lit(name).alias("stage_name"), F.col("month_key").cast("int"), "area_key",
+                           F.explode(values).alias("m")).select("stage_name", "month_key", "area_key", "m.*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def monthly_close(spark: SparkSession, source_dir: str, month: int | None = DEFAULT_MONTH,
                   out_dir: str | None = None, hook: Callable[[str], None] = lambda stage: None,
                   facts_dir: str | None = None, stages: bool = False) -> DataFrame:

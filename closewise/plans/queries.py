@@ -14,15 +14,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closewise import config
+from closewise import config, schemas
 from closewise.config import DEFAULT_MONTH
-from closewise.functions.months import first_day_after, months_between, year_to_date
-from closewise.operators import conform, dashboard, dimensions, ledger, portfolio, quality, statement
+from closewise.functions.months import first_day_after, month_before, months_between, year_to_date
+from closewise.operators import analysis, conform, dashboard, dimensions, ledger, portfolio, quality, statement
 from closewise.plans import jobs
 from closewise.plans.close import Close
 from closewise.session import materialize, run_folder
 from closewise.sources import sinks
-from closewise.sources.feeds import load_feeds, union_sheets
+from closewise.sources.feeds import load_feeds, read_feed, union_sheets
 
 # The first report month with loan snapshots.
 FIRST_MONTH = 202501
@@ -269,9 +269,58 @@ def backfill_summary(spark: SparkSession, source_dir: str, months: list | None =
     return _close(spark, source_dir, max(months)).summary(months)
 
 
+def complete_statement(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
+    """The statement in which nothing disappears because related rows are missing: every area has every line."""
+    rules = config.CloseRules(keep_sparse=True)
+    return Close.from_folder(spark, source_dir, rules, through_month=month).summary([month])
+
+
+def publish_stages(spark: SparkSession, source_dir: str, months: tuple = (202504, 202505),
+                   out_dir: str | None = None) -> DataFrame:
+    """Close the months one after the other, keep the tables behind each, and read those back."""
+    out_dir = out_dir or run_folder(spark, "stages")
+    for month in months:
+        jobs.publish_stages(_close(spark, source_dir, month), [month], out_dir)
+    return jobs.read_stages(spark, out_dir)
+
+
+def funding_cost_excess(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
+    """By how much repeated funding-cost rows overstate the regions, for each month of the year so far."""
+    months = year_to_date(month)
+    c = _close(spark, source_dir, month)
+    return analysis.funding_cost_excess(c.ledger_to_date(months), c.statement_parts(months)["spread_funding_cost"])
+
+
+def profit_bridge(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
+    """Why each region's leaf amounts changed since the month before."""
+    months = [month_before(month), month]
+    c = _close(spark, source_dir, month)
+    return analysis.profit_bridge(c.ledger_to_date(months), c.statement_parts(months)["_shares"], month, months[0])
+
+
+def statement_drilldown(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
+    """The ledger accounts behind each leaf amount of the statement."""
+    c = _close(spark, source_dir, month)
+    parts = c.statement_parts([month])
+    return analysis.statement_drilldown(c.ledger, parts["_leaves"], parts["_shares"], month)
+
+
+def close_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which report months are closed, and which have become stale since."""
+    c = _close(spark, source_dir)
+    runs = read_feed(spark, f"{source_dir}/close_runs.parquet", schemas.CLOSE_RUNS)
+    return analysis.close_calendar(runs, c.ledger, c.rules.shift_years)
+
+
 # ---------------------------------------------------------------- ranking
 
 
+def manager_peer_bands(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
+    """Managers' averages against the quartiles of their region, for each month of the year so far."""
+    managers = materialize(_close(spark, source_dir, month).managers(year_to_date(month)))
+    return analysis.manager_peer_bands(managers, materialize)
+
+
 def manager_ytd_averages(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
     return _close(spark, source_dir, month).managers([month]).drop("area_key", "area_name")
 
@@ -355,6 +404,16 @@ def approx_balance_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.approx_balance_quantiles(_close(spark, source_dir).loans)
 
 
+def debt_group_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Roll rates between debt groups from month to month."""
+    return analysis.debt_group_migration(_close(spark, source_dir).loans)
+
+
+def vintage_write_offs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cumulative write-offs of each cohort of new loans."""
+    return analysis.vintage_write_offs(_close(spark, source_dir).loans, materialize)
+
+
 # ---------------------------------------------------------------- data quality
 
 

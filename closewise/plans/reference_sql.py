@@ -1,10 +1,8 @@
-"""Reference SQL of the close for DuckDB, one statement per query.
+"""Reference SQL for DuckDB: what the queries of single facts return, one statement per query.
 
-Each statement reads the raw tables registered as views under their feed
-names and states what the query of the same name returns for the default
-report month (202505).  They are written the long way (one aggregate per
-measure, inner joins between them, self-joins for the ratios) so that they
-check the single-pass Spark plans independently.
+Each statement reads the raw tables, registered as views under their feed
+names, for the default report month (202505).  Reports made of several facts
+are tested against worked-out values instead.
 """
 
 from __future__ import annotations
@@ -146,24 +144,6 @@ FROM sheets GROUP BY application_id, kpi_month HAVING COUNT(*) > 1"""
 
 # ---------------------------------------------------------------- loan measures
 
-_PORTFOLIO = f"""
-a AS (SELECT month_key, area_key, SUM(outstanding_principal) AS g1 FROM kpi
-      WHERE month_key <= {M} AND max_bucket = 1 GROUP BY ALL),
-b AS (SELECT month_key, area_key, SUM(outstanding_principal) AS g2 FROM kpi
-      WHERE month_key <= {M} AND max_bucket = 2 GROUP BY ALL),
-c AS (SELECT month_key, area_key, SUM(outstanding_principal) AS g25 FROM kpi
-      WHERE month_key <= {M} AND max_bucket BETWEEN 2 AND 5 GROUP BY ALL),
-d AS (SELECT month_key, area_key, SUM(outstanding_principal) AS gall FROM kpi
-      WHERE month_key <= {M} GROUP BY ALL),
-e AS (SELECT month_key, area_key, SUM(write_off_balance_principal) AS wo,
-        LAG(SUM(write_off_balance_principal), 1, 0) OVER (PARTITION BY area_key ORDER BY month_key) AS prior_wo
-      FROM kpi WHERE month_key <= {M} AND write_off_month = month_key GROUP BY month_key, area_key),
-port AS (SELECT a.month_key, a.area_key, g1, g2, g25, gall, wo, prior_wo
-         FROM a JOIN b ON a.month_key = b.month_key AND a.area_key = b.area_key
-                JOIN c ON a.month_key = c.month_key AND a.area_key = c.area_key
-                JOIN d ON a.month_key = d.month_key AND a.area_key = d.area_key
-                JOIN e ON a.month_key = e.month_key AND a.area_key = e.area_key)"""
-
 BUCKET_BALANCES_SQL = f"""WITH {_KPI}
 SELECT month_key, area_key,
   CAST(SUM(CASE WHEN max_bucket = 1 THEN outstanding_principal END) AS DOUBLE) AS debt_grp1,
@@ -182,274 +162,6 @@ e AS (SELECT month_key, area_key, SUM(write_off_balance_principal) AS wo,
       FROM kpi WHERE month_key <= {M} AND write_off_month = month_key GROUP BY month_key, area_key)
 SELECT month_key, area_key, CAST(wo AS DOUBLE) AS total_wo, CAST(prior_wo AS DOUBLE) AS prior_wo FROM e"""
 
-PORTFOLIO_BY_MONTH_SQL = f"""WITH {_KPI}, {_PORTFOLIO}
-SELECT month_key, area_key, CAST(g1 AS DOUBLE) AS total_debt_aft_wo_grp1, CAST(g2 AS DOUBLE) AS total_debt_aft_wo_grp2,
-  CAST(g25 AS DOUBLE) AS total_debt_aft_wo_grp2_5, CAST(gall AS DOUBLE) AS total_debt_aft_wo,
-  CAST(wo AS DOUBLE) AS total_wo, CAST(prior_wo AS DOUBLE) AS total_wo_next_month
-FROM port"""
-
-_DRIVERS = f"""
-avg_r AS (SELECT area_key,
-    CAST(SUM(gall) AS DOUBLE) / COUNT(gall) AS debt_aft_wo, CAST(SUM(g1) AS DOUBLE) / COUNT(g1) AS debt_aft_wo_grp1,
-    CAST(SUM(g2) AS DOUBLE) / COUNT(g2) AS debt_aft_wo_grp2, CAST(SUM(g25) AS DOUBLE) / COUNT(g25) AS debt_aft_wo_grp2345,
-    CAST(SUM(g25 + wo + prior_wo) AS DOUBLE) AS debt_bef_wo_grp2345
-  FROM port GROUP BY area_key),
-per_month AS (SELECT month_key, SUM(gall) AS gall, SUM(g1) AS g1, SUM(g2) AS g2, SUM(g25) AS g25
-  FROM port GROUP BY month_key),
-avg_c AS (SELECT CAST(SUM(gall) AS DOUBLE) / NULLIF(COUNT(gall), 0) AS debt_aft_wo,
-    CAST(SUM(g1) AS DOUBLE) / NULLIF(COUNT(g1), 0) AS debt_aft_wo_grp1,
-    CAST(SUM(g2) AS DOUBLE) / NULLIF(COUNT(g2), 0) AS debt_aft_wo_grp2,
-    CAST(SUM(g25) AS DOUBLE) / NULLIF(COUNT(g25), 0) AS debt_aft_wo_grp2345 FROM per_month),
-exp_c AS (SELECT CAST(SUM(g25 + wo + prior_wo) AS DOUBLE) AS debt_bef_wo_grp2345 FROM port),
-psdn_r AS (SELECT area_key, COUNT(psdn) AS psdn FROM kpi WHERE month_key <= {M} AND area_key IS NOT NULL
-           GROUP BY area_key),
-psdn_c AS (SELECT COUNT(psdn) AS psdn FROM kpi WHERE month_key <= {M}),
-sm_r AS (SELECT a.area_id AS area_key, COUNT(*) AS amount_sm FROM staff_roster s
-         JOIN areas a ON a.area_id = s.area_key GROUP BY a.area_id),
-sm_c AS (SELECT COUNT(*) AS amount_sm FROM staff_roster),
-npl_r AS (SELECT area_key, SUM(outstanding_principal) AS npl_grp345 FROM kpi
-          WHERE month_key = {M} AND max_bucket IN (3, 4, 5) AND area_key IS NOT NULL GROUP BY area_key),
-npl_c AS (SELECT SUM(outstanding_principal) AS npl_grp345 FROM kpi WHERE month_key = {M} AND max_bucket IN (3, 4, 5)),
-wo_r AS (SELECT area_key, SUM(write_off_balance_principal) AS cum_wo FROM kpi
-         WHERE month_key <= {M} AND write_off_month = month_key AND area_key IS NOT NULL GROUP BY area_key),
-wo_c AS (SELECT SUM(write_off_balance_principal) AS cum_wo FROM kpi
-         WHERE month_key <= {M} AND write_off_month = month_key),
-close_r AS (SELECT area_key, SUM(outstanding_principal) AS debt_aft_wo_month FROM kpi
-            WHERE month_key = {M} AND area_key IS NOT NULL GROUP BY area_key),
-close_c AS (SELECT SUM(outstanding_principal) AS debt_aft_wo_month FROM kpi WHERE month_key = {M}),
-drivers AS (
-  SELECT {M} AS month_key, r.area_key, r.debt_aft_wo, r.debt_aft_wo_grp1, r.debt_aft_wo_grp2,
-    r.debt_aft_wo_grp2345, r.debt_bef_wo_grp2345, p.psdn, s.amount_sm, CAST(n.npl_grp345 AS DOUBLE) AS npl_grp345,
-    CAST(w.cum_wo AS DOUBLE) AS cum_wo, CAST(c.debt_aft_wo_month AS DOUBLE) AS debt_aft_wo_month
-  FROM avg_r r JOIN psdn_r p ON p.area_key = r.area_key JOIN sm_r s ON s.area_key = r.area_key
-    JOIN npl_r n ON n.area_key = r.area_key JOIN wo_r w ON w.area_key = r.area_key
-    JOIN close_r c ON c.area_key = r.area_key
-  UNION ALL
-  SELECT {M}, 0, a.debt_aft_wo, a.debt_aft_wo_grp1, a.debt_aft_wo_grp2, a.debt_aft_wo_grp2345,
-    e.debt_bef_wo_grp2345, p.psdn, s.amount_sm, CAST(n.npl_grp345 AS DOUBLE), CAST(w.cum_wo AS DOUBLE),
-    CAST(c.debt_aft_wo_month AS DOUBLE)
-  FROM avg_c a, exp_c e, psdn_c p, sm_c s, npl_c n, wo_c w, close_c c),
-shares AS (
-  SELECT t.month_key, t.area_key,
-    CASE WHEN t.area_key = 0 THEN 0 ELSE t.debt_aft_wo_grp1 / NULLIF(z.debt_aft_wo_grp1, 0) END AS ratio_debt_aft_wo_grp1,
-    CASE WHEN t.area_key = 0 THEN 0 ELSE t.debt_aft_wo_grp2 / NULLIF(z.debt_aft_wo_grp2, 0) END AS ratio_debt_aft_wo_grp2,
-    CASE WHEN t.area_key = 0 THEN 0 ELSE t.debt_aft_wo_grp2345 / NULLIF(z.debt_aft_wo_grp2345, 0) END
-      AS ratio_debt_aft_wo_grp2345,
-    CASE WHEN t.area_key = 0 THEN 0 ELSE t.debt_bef_wo_grp2345 / NULLIF(z.debt_bef_wo_grp2345, 0) END
-      AS ratio_bef_aft_wo_grp2345,
-    CASE WHEN t.area_key = 0 THEN 0 ELSE CAST(t.psdn AS DOUBLE) / NULLIF(z.psdn, 0) END AS ratio_psdn,
-    CASE WHEN t.area_key = 0 THEN 0 ELSE CAST(t.amount_sm AS DOUBLE) / NULLIF(z.amount_sm, 0) END AS ratio_sm,
-    CASE WHEN t.area_key = 0 THEN 0 ELSE t.debt_aft_wo / NULLIF(z.debt_aft_wo, 0) END AS ratio_debt_aft_wo
-  FROM drivers t JOIN drivers z ON z.area_key = 0)"""
-
-_BASE = f"{_KPI}, {_PORTFOLIO}, {_DRIVERS}"
-
-AVERAGE_BALANCES_SQL = f"""WITH {_BASE}
-SELECT {M} AS month_key, area_key, debt_aft_wo_grp1, debt_aft_wo_grp2, debt_aft_wo_grp2345, debt_aft_wo FROM avg_r
-UNION ALL SELECT {M}, 0, debt_aft_wo_grp1, debt_aft_wo_grp2, debt_aft_wo_grp2345, debt_aft_wo FROM avg_c"""
-
-PRE_WRITE_OFF_EXPOSURE_SQL = f"""WITH {_BASE}
-SELECT {M} AS month_key, area_key, debt_bef_wo_grp2345 FROM avg_r
-UNION ALL SELECT {M}, 0, debt_bef_wo_grp2345 FROM exp_c"""
-
-CARD_COUNT_SQL = f"""WITH {_BASE}
-SELECT {M} AS month_key, area_key, psdn FROM psdn_r UNION ALL SELECT {M}, 0, psdn FROM psdn_c"""
-
-HEADCOUNT_SQL = f"""WITH {_BASE}
-SELECT {M} AS month_key, area_key, amount_sm FROM sm_r UNION ALL SELECT {M}, 0, amount_sm FROM sm_c"""
-
-NPL_BALANCE_SQL = f"""WITH {_BASE}
-SELECT {M} AS month_key, area_key, CAST(npl_grp345 AS DOUBLE) AS npl_grp345 FROM npl_r
-UNION ALL SELECT {M}, 0, CAST(npl_grp345 AS DOUBLE) FROM npl_c"""
-
-CUMULATIVE_WRITE_OFFS_SQL = f"""WITH {_BASE}
-SELECT {M} AS month_key, area_key, CAST(cum_wo AS DOUBLE) AS cum_wo FROM wo_r
-UNION ALL SELECT {M}, 0, CAST(cum_wo AS DOUBLE) FROM wo_c"""
-
-CLOSING_BALANCE_SQL = f"""WITH {_BASE}
-SELECT {M} AS month_key, area_key, CAST(debt_aft_wo_month AS DOUBLE) AS debt_aft_wo_month FROM close_r
-UNION ALL SELECT {M}, 0, CAST(debt_aft_wo_month AS DOUBLE) FROM close_c"""
-
-ALLOCATION_DRIVERS_SQL = f"""WITH {_BASE}
-SELECT * FROM drivers"""
-
-DRIVER_SHARES_SQL = f"""WITH {_BASE}
-SELECT * FROM shares"""
-
-# ---------------------------------------------------------------- statement
-
-_STATEMENT = f"""{_TXN}, {_BASE},
-gl AS (SELECT funding_id, area_key, CAST(SUM(amount) AS DOUBLE) AS v FROM txn
-       WHERE month_key <= {M} AND funding_id > 0 GROUP BY funding_id, area_key),
-pooled AS (
-  SELECT {M} AS month_key, t1.area_key, t1.funding_id AS report_id, t1.v AS pre,
-    t1.v + CASE WHEN t1.funding_id IN (10, 13) THEN tr.ratio_debt_aft_wo_grp1
-                WHEN t1.funding_id = 11 THEN tr.ratio_debt_aft_wo_grp2
-                WHEN t1.funding_id = 12 THEN tr.ratio_psdn
-                WHEN t1.funding_id IN (14, 6) THEN tr.ratio_bef_aft_wo_grp2345
-                WHEN t1.funding_id IN (17, 18, 19) THEN tr.ratio_debt_aft_wo
-                WHEN t1.funding_id IN (20, 21, 22) THEN tr.ratio_sm END * t2.v AS post
-  FROM gl t1 JOIN gl t2 ON t2.area_key = 0 AND t2.funding_id = t1.funding_id
-  JOIN shares tr ON tr.area_key = t1.area_key
-  WHERE t1.funding_id IN (6, 10, 11, 12, 13, 14, 17, 18, 19, 20, 21, 22)),
-spread AS (
-  SELECT {M} AS month_key, tr.area_key, t1.funding_id AS report_id, t1.v AS pre,
-    CASE WHEN t1.v * tr.ratio_debt_aft_wo = 0 THEN t1.v ELSE t1.v * tr.ratio_debt_aft_wo END AS post
-  FROM gl t1 JOIN shares tr ON TRUE WHERE t1.funding_id IN (15, 16)),
-leaves AS (SELECT * FROM pooled UNION ALL SELECT * FROM spread),
-subtotals AS (
-  SELECT {M} AS month_key, area_key,
-    CASE WHEN report_id BETWEEN 10 AND 14 THEN 7 WHEN report_id IN (15, 16) THEN 8
-         WHEN report_id IN (17, 18, 19) THEN 9 ELSE 5 END AS report_id,
-    SUM(pre) AS pre, SUM(post) AS post
-  FROM leaves WHERE report_id <> 6 GROUP BY ALL),
-opinc AS (SELECT {M} AS month_key, area_key, 4 AS report_id, SUM(pre) AS pre, SUM(post) AS post
-          FROM subtotals WHERE report_id IN (7, 8, 9) GROUP BY area_key),
-pbt AS (SELECT {M} AS month_key, area_key, 1 AS report_id, SUM(pre) AS pre, SUM(post) AS post
-        FROM (SELECT * FROM opinc UNION ALL SELECT * FROM subtotals WHERE report_id = 5
-              UNION ALL SELECT * FROM pooled WHERE report_id = 6) GROUP BY area_key),
-memo AS (SELECT {M} AS month_key, area_key, 2 AS report_id, CAST(amount_sm AS DOUBLE) AS pre,
-           CAST(amount_sm AS DOUBLE) AS post FROM drivers
-         UNION ALL SELECT {M}, area_id, 3, 0.0, 0.0 FROM areas),
-lines AS (SELECT * FROM leaves UNION ALL SELECT * FROM subtotals UNION ALL SELECT * FROM opinc
-          UNION ALL SELECT * FROM pbt UNION ALL SELECT * FROM memo),
-ratios AS (
-  SELECT {M} AS month_key, t1.area_key, 23 AS report_id, -t1.pre / NULLIF(t2.pre, 0) * 100 AS pre,
-    -t1.post / NULLIF(t2.post, 0) * 100 AS post
-  FROM lines t1 JOIN lines t2 ON t1.report_id = 5 AND t2.report_id = 4 AND t1.area_key = t2.area_key
-  UNION ALL
-  SELECT {M}, t1.area_key, 24, t1.pre / NULLIF(t2.pre + t3.pre, 0) * 100, t1.post / NULLIF(t2.post + t3.post, 0) * 100
-  FROM lines t1 JOIN lines t2 ON t1.report_id = 1 AND t2.report_id = 7 AND t1.area_key = t2.area_key
-  JOIN lines t3 ON t3.report_id = 17 AND t1.area_key = t3.area_key
-  UNION ALL
-  SELECT {M}, t1.area_key, 25, -t1.pre / NULLIF(t2.pre, 0) * 100, -t1.post / NULLIF(t2.post, 0) * 100
-  FROM lines t1 JOIN lines t2 ON t1.report_id = 1 AND t2.report_id = 8 AND t1.area_key = t2.area_key
-  UNION ALL
-  SELECT {M}, t1.area_key, 26, t1.pre / NULLIF(t2.pre, 0) * 100, t1.post / NULLIF(t2.post, 0) * 100
-  FROM lines t1 JOIN lines t2 ON t1.report_id = 1 AND t2.report_id = 2 AND t1.area_key = t2.area_key),
-npl AS (SELECT {M} AS month_key, area_key, 27 AS report_id, 0.0 AS pre,
-          (cum_wo + npl_grp345) / NULLIF(cum_wo + debt_aft_wo_month, 0) * 100 AS post FROM drivers),
-summary AS (SELECT * FROM lines UNION ALL SELECT * FROM ratios UNION ALL SELECT * FROM npl)"""
-
-
-def _report_sql(source: str, where: str = "TRUE") -> str:
-    return (f"WITH {_STATEMENT}\nSELECT CAST(month_key AS INTEGER) AS month_key, CAST(area_key AS INTEGER) AS area_key, "
-            f"CAST(report_id AS INTEGER) AS report_id, CAST(pre AS DOUBLE) AS amt_dist_ytm_from_gl, "
-            f"CAST(post AS DOUBLE) AS amt_dist_ytm_from_gl_final FROM {source} WHERE {where}")
-
-
-ALLOCATE_POOL_SQL = _report_sql("pooled")
-SPREAD_FUNDING_COST_SQL = _report_sql("spread")
-SECTION_SUBTOTALS_SQL = _report_sql("subtotals")
-OPERATING_INCOME_SQL = _report_sql("opinc")
-PROFIT_BEFORE_TAX_SQL = _report_sql("pbt")
-MEMO_LINES_SQL = _report_sql("memo")
-COST_INCOME_RATIO_SQL = _report_sql("ratios", "report_id = 23")
-PROFIT_MARGIN_SQL = _report_sql("ratios", "report_id = 24")
-RETURN_ON_FUNDING_SQL = _report_sql("ratios", "report_id = 25")
-PROFIT_PER_HEAD_SQL = _report_sql("ratios", "report_id = 26")
-NPL_RATIO_SQL = _report_sql("npl")
-SUMMARY_REPORT_SQL = _report_sql("summary")
-
-ALLOCATION_WATERFALL_SQL = f"""WITH {_STATEMENT},
-wf AS (
-  SELECT t1.area_key, t1.funding_id AS report_id, t1.v AS own_amount, t2.v AS head_office_amount,
-    CASE WHEN t1.funding_id IN (10, 13) THEN 'ratio_debt_aft_wo_grp1' WHEN t1.funding_id = 11 THEN 'ratio_debt_aft_wo_grp2'
-         WHEN t1.funding_id = 12 THEN 'ratio_psdn' WHEN t1.funding_id IN (14, 6) THEN 'ratio_bef_aft_wo_grp2345'
-         WHEN t1.funding_id IN (17, 18, 19) THEN 'ratio_debt_aft_wo' ELSE 'ratio_sm' END AS driver,
-    CASE WHEN t1.funding_id IN (10, 13) THEN tr.ratio_debt_aft_wo_grp1 WHEN t1.funding_id = 11 THEN tr.ratio_debt_aft_wo_grp2
-         WHEN t1.funding_id = 12 THEN tr.ratio_psdn WHEN t1.funding_id IN (14, 6) THEN tr.ratio_bef_aft_wo_grp2345
-         WHEN t1.funding_id IN (17, 18, 19) THEN tr.ratio_debt_aft_wo ELSE tr.ratio_sm END AS share
-  FROM gl t1 JOIN gl t2 ON t2.area_key = 0 AND t2.funding_id = t1.funding_id
-  JOIN shares tr ON tr.area_key = t1.area_key
-  WHERE t1.funding_id IN (6, 10, 11, 12, 13, 14, 17, 18, 19, 20, 21, 22) AND t1.area_key <> 0)
-SELECT {M} AS month_key, area_key, report_id, driver, share, own_amount, head_office_amount,
-  share * head_office_amount AS allocated_amount, own_amount + share * head_office_amount AS amount_after FROM wf"""
-
-REPORT_MATRIX_SQL = f"""WITH {_STATEMENT}
-SELECT r.funding_id AS report_id, r.funding_code, r.funding_name, r.sortorder,
-  {', '.join(f'SUM(CASE WHEN s.area_key = {a} THEN s.post END) AS area_{a}' for a in range(8))}
-FROM report_lines r LEFT JOIN summary s ON s.report_id = r.funding_id
-GROUP BY r.funding_id, r.funding_code, r.funding_name, r.sortorder"""
-
-RECONCILE_REPORT_SQL = f"""WITH {_STATEMENT},
-led AS (SELECT funding_id AS report_id, SUM(amount) AS t FROM txn
-        WHERE month_key <= {M} AND funding_id IN (6,10,11,12,13,14,15,16,17,18,19,20,21,22) GROUP BY ALL),
-alc AS (SELECT report_id, SUM(post) AS t FROM summary
-        WHERE area_key BETWEEN 1 AND 7 AND report_id IN (6,10,11,12,13,14,15,16,17,18,19,20,21,22) GROUP BY ALL)
-SELECT COALESCE(l.report_id, a.report_id) AS report_id, COALESCE(CAST(l.t AS DOUBLE), 0) AS ledger_total,
-  COALESCE(a.t, 0) AS allocated_total, COALESCE(a.t, 0) - COALESCE(CAST(l.t AS DOUBLE), 0) AS difference
-FROM led l FULL OUTER JOIN alc a ON a.report_id = l.report_id"""
-
-# ---------------------------------------------------------------- ranking
-
-_RANKING = f"""{_STATEMENT}, {_ASM},
-single AS (SELECT email FROM scorecard_feed WHERE email IS NOT NULL GROUP BY email HAVING COUNT(*) = 1),
-managers AS (
-  SELECT {M} AS month_key, a.area_code AS area_cde, k.email,
-    __LTN_AVG__ AS ltn_avg, __PSDN_AVG__ AS psdn_avg, __RATE_AVG__ AS approval_rate_avg
-  FROM asm k JOIN single USING (email) JOIN areas a ON a.area_id = k.area_key),
-metrics AS (
-  SELECT ar.area_code,
-    MAX(CASE WHEN s.report_id = 27 THEN s.post END) AS npl_truoc_wo_luy_ke,
-    MAX(CASE WHEN s.report_id = 23 THEN s.post END) AS cir,
-    MAX(CASE WHEN s.report_id = 24 THEN s.post END) AS margin,
-    MAX(CASE WHEN s.report_id = 25 THEN s.post END) AS hs_von,
-    MAX(CASE WHEN s.report_id = 26 THEN s.post END) AS hsbq_nhan_su
-  FROM summary s JOIN areas ar ON ar.area_id = s.area_key GROUP BY ar.area_code),
-attached AS (
-  SELECT m.*, ar.area_name, x.npl_truoc_wo_luy_ke, x.cir, x.margin, x.hs_von, x.hsbq_nhan_su
-  FROM managers m LEFT JOIN metrics x ON x.area_code = m.area_cde LEFT JOIN areas ar ON ar.area_code = m.area_cde),
-ranked AS (
-  SELECT *,
-    CAST(rank() OVER (ORDER BY ltn_avg DESC NULLS FIRST) AS INTEGER) AS rank_ltn,
-    CAST(rank() OVER (ORDER BY psdn_avg DESC NULLS FIRST) AS INTEGER) AS rank_psdn,
-    CAST(rank() OVER (ORDER BY approval_rate_avg DESC NULLS FIRST) AS INTEGER) AS rank_approval_rate,
-    CAST(rank() OVER (ORDER BY npl_truoc_wo_luy_ke ASC NULLS LAST) AS INTEGER) AS rank_npl_truoc_wo_luy_ke,
-    CAST(dense_rank() OVER (ORDER BY cir ASC NULLS LAST) AS INTEGER) AS rank_cir,
-    CAST(dense_rank() OVER (ORDER BY margin DESC NULLS FIRST) AS INTEGER) AS rank_margin,
-    CAST(dense_rank() OVER (ORDER BY hs_von DESC NULLS FIRST) AS INTEGER) AS rank_hs_von,
-    CAST(dense_rank() OVER (ORDER BY hsbq_nhan_su DESC NULLS FIRST) AS INTEGER) AS rank_hsbq_nhan_su
-  FROM attached),
-scored AS (
-  SELECT *, CAST(rank_ltn + rank_psdn + rank_approval_rate + rank_npl_truoc_wo_luy_ke AS INTEGER) AS scale_score,
-    CAST(rank_cir + rank_margin + rank_hs_von + rank_hsbq_nhan_su AS INTEGER) AS fin_score FROM ranked),
-final AS (
-  SELECT *, CAST(rank() OVER (ORDER BY scale_score) AS INTEGER) AS rank_ptkd,
-    CAST(rank() OVER (ORDER BY fin_score) AS INTEGER) AS rank_fin,
-    CAST(scale_score + fin_score AS INTEGER) AS final_score,
-    CAST(rank() OVER (ORDER BY scale_score + fin_score) AS INTEGER) AS rank_final
-  FROM scored)"""
-
-MANAGER_YTD_AVERAGES_SQL = f"""WITH {_RANKING}
-SELECT month_key, area_cde, email, ltn_avg, psdn_avg, approval_rate_avg FROM managers"""
-
-ATTACH_AREA_METRICS_SQL = f"""WITH {_RANKING}
-SELECT month_key, email, area_cde, area_name, npl_truoc_wo_luy_ke, cir, margin, hs_von, hsbq_nhan_su FROM attached"""
-
-RANK_SCALE_METRICS_SQL = f"""WITH {_RANKING}
-SELECT email, rank_ltn, rank_psdn, rank_approval_rate, rank_npl_truoc_wo_luy_ke FROM final"""
-
-RANK_FINANCIAL_METRICS_SQL = f"""WITH {_RANKING}
-SELECT email, rank_cir, rank_margin, rank_hs_von, rank_hsbq_nhan_su FROM final"""
-
-COMPOSITE_SCORES_SQL = f"""WITH {_RANKING}
-SELECT email, scale_score, fin_score FROM final"""
-
-RANK_COMPOSITES_SQL = f"""WITH {_RANKING}
-SELECT email, scale_score, rank_ptkd, fin_score, rank_fin FROM final"""
-
-FINAL_RANK_SQL = f"""WITH {_RANKING}
-SELECT email, final_score, rank_final FROM final"""
-
-RANKING_REPORT_SQL = f"""WITH {_RANKING}
-SELECT month_key, area_cde, area_name, email, ltn_avg, psdn_avg, approval_rate_avg, npl_truoc_wo_luy_ke, cir, margin,
-  hs_von, hsbq_nhan_su, rank_ltn, rank_psdn, rank_approval_rate, rank_npl_truoc_wo_luy_ke, rank_cir, rank_margin,
-  rank_hs_von, rank_hsbq_nhan_su, scale_score, rank_ptkd, fin_score, rank_fin, final_score, rank_final FROM final"""
-
-LEADERBOARD_SQL = f"""WITH {_RANKING}
-SELECT month_key, email, area_cde, area_name, final_score, rank_final, rank_ptkd, rank_fin FROM final
-WHERE rank_final <= 10"""
 
 # ---------------------------------------------------------------- quality
 
@@ -535,94 +247,11 @@ UNION ALL SELECT 'staff_roster', 'unknown_area', COUNT(*), NULL FROM staff_roste
   WHERE area_key IS NULL OR area_key NOT IN (SELECT area_id FROM areas WHERE area_id <> 0)"""
 
 
-# ---------------------------------------------------------------- other report months
-
-_PREFIXES = ("jan", "feb", "mar", "apr", "may")
-
-
-def _average(metric: str, months: int) -> str:
-    terms = " + ".join(f"k.{p}_{metric}" for p in _PREFIXES[:months])
-    return f"CAST({terms} AS DOUBLE) / {months}.0"
-
-
-def for_month(sql: str, month: int) -> str:
-    """The same statement for another report month (the month key is its only parameter)."""
-    n = month % 100
-    return (sql.replace(str(M), str(month))
-            .replace("__LTN_AVG__", _average("ltn", n)).replace("__PSDN_AVG__", _average("psdn", n))
-            .replace("__RATE_AVG__", _average("appro_rate", n)))
-
-
-YEAR_TO_DATE = (202501, 202502, 202503, 202504, 202505)
-
-# The manager statements above average over the report month's number of months.
-MANAGER_YTD_AVERAGES_SQL = for_month(MANAGER_YTD_AVERAGES_SQL, M)
-ATTACH_AREA_METRICS_SQL = for_month(ATTACH_AREA_METRICS_SQL, M)
-RANK_SCALE_METRICS_SQL = for_month(RANK_SCALE_METRICS_SQL, M)
-RANK_FINANCIAL_METRICS_SQL = for_month(RANK_FINANCIAL_METRICS_SQL, M)
-COMPOSITE_SCORES_SQL = for_month(COMPOSITE_SCORES_SQL, M)
-RANK_COMPOSITES_SQL = for_month(RANK_COMPOSITES_SQL, M)
-FINAL_RANK_SQL = for_month(FINAL_RANK_SQL, M)
-RANKING_REPORT_SQL = for_month(RANKING_REPORT_SQL, M)
-LEADERBOARD_SQL = for_month(LEADERBOARD_SQL, M)
-
-
-def _union(sqls) -> str:
-    return "\nUNION ALL\n".join(f"SELECT * FROM ({q})" for q in sqls)
-
-
-BACKFILL_CLOSE_SQL = _union(for_month(SUMMARY_REPORT_SQL, m) for m in YEAR_TO_DATE)
-
-_EMPTY_LEDGER = "(SELECT * FROM gl_postings WHERE FALSE)"
-REPLACE_MONTH_SQL = _union(
-    [for_month(SUMMARY_REPORT_SQL, m) for m in (202501, 202502, 202503, 202505)]
-    + [for_month(SUMMARY_REPORT_SQL, 202504).replace("FROM gl_postings", f"FROM {_EMPTY_LEDGER}")])
-
-_WITHOUT_AREA_1 = "FROM sheets s LEFT JOIN provinces p ON p.city_name = s.pos_city WHERE p.area_key IS DISTINCT FROM 1)"
-REPLACE_THROUGH_MONTH_SQL = _union([
-    for_month(PORTFOLIO_BY_MONTH_SQL, 202503).replace(
-        "FROM sheets s LEFT JOIN provinces p ON p.city_name = s.pos_city)", _WITHOUT_AREA_1),
-    f"SELECT * FROM ({PORTFOLIO_BY_MONTH_SQL}) WHERE month_key > 202503",
-])
-
-_CLOSE_COUNTS = f"""WITH {_RANKING}
-SELECT 'summary_report' AS output_name, {M} AS month_key, (SELECT COUNT(*) FROM summary) AS row_count
-UNION ALL SELECT 'ranking_report', {M}, (SELECT COUNT(*) FROM final)"""
-MONTHLY_CLOSE_SQL = for_month(_CLOSE_COUNTS, M)
-
 PREPARE_FACTS_SQL = """SELECT 'fact_txn' AS table_name, (SELECT COUNT(*) FROM gl_postings) AS row_count
 UNION ALL SELECT 'fact_kpi', (SELECT COUNT(*) FROM loan_sheet0) + (SELECT COUNT(*) FROM loan_sheet1)
   + (SELECT COUNT(*) FROM loan_sheet2)
 UNION ALL SELECT 'kpi_asm', (SELECT COUNT(*) FROM scorecard_feed)"""
 
-_SLICES = f"""WITH {_STATEMENT},
-reg AS (
-  SELECT d.area_key, ar.area_code, d.cum_wo, d.npl_grp345, d.debt_aft_wo_month,
-    MAX(CASE WHEN s.report_id = 7 THEN s.post END) + MAX(CASE WHEN s.report_id = 17 THEN s.post END) AS revenue,
-    MAX(CASE WHEN s.report_id = 1 THEN s.post END) AS profit,
-    MAX(CASE WHEN s.report_id = 27 THEN s.post END) AS npl_ratio
-  FROM drivers d JOIN areas ar ON ar.area_id = d.area_key AND ar.area_id <> 0
-  LEFT JOIN summary s ON s.area_key = d.area_key
-  GROUP BY d.area_key, ar.area_code, d.cum_wo, d.npl_grp345, d.debt_aft_wo_month)
-SELECT {M} AS month_key, area_code, revenue, profit, profit - revenue AS cost, npl_ratio FROM reg
-UNION ALL
-SELECT {M}, 'ALL', SUM(revenue), SUM(profit), SUM(profit - revenue),
-  (SUM(cum_wo) + SUM(npl_grp345)) / NULLIF(SUM(cum_wo) + SUM(debt_aft_wo_month), 0) * 100 FROM reg"""
-KPI_SLICES_SQL = _union(for_month(_SLICES, m) for m in YEAR_TO_DATE)
-
-KPI_TREND_SQL = f"""WITH slices AS ({KPI_SLICES_SQL})
-SELECT c.month_key, c.area_code, c.revenue, c.profit, c.cost, c.npl_ratio,
-  c.revenue - p.revenue AS revenue_change, c.profit - p.profit AS profit_change, c.cost - p.cost AS cost_change,
-  c.npl_ratio - p.npl_ratio AS npl_ratio_change
-FROM slices c LEFT JOIN slices p ON p.area_code = c.area_code AND p.month_key = c.month_key - 1
-  AND c.month_key % 100 <> 1"""
-
-_TREND_RANKS = _union(for_month(f"WITH {_RANKING} SELECT month_key, email, rank_final FROM final", m)
-                      for m in YEAR_TO_DATE)
-MANAGER_RANK_TREND_SQL = f"""WITH r AS ({_TREND_RANKS})
-SELECT c.month_key, c.email, c.rank_final, p.rank_final AS prev_rank_final,
-  p.rank_final - c.rank_final AS rank_change
-FROM r c LEFT JOIN r p ON p.email = c.email AND p.month_key = c.month_key - 1 AND c.month_key % 100 <> 1"""
 
 DIM_AND_FACT_QUERIES = {
     "union_sheets": UNION_SHEETS_SQL,
@@ -646,40 +275,6 @@ BY_QUERY = {
     "bucket_balances": BUCKET_BALANCES_SQL,
     "monthly_write_offs": MONTHLY_WRITE_OFFS_SQL,
     "prior_write_offs": PRIOR_WRITE_OFFS_SQL,
-    "portfolio_by_month": PORTFOLIO_BY_MONTH_SQL,
-    "average_balances": AVERAGE_BALANCES_SQL,
-    "pre_write_off_exposure": PRE_WRITE_OFF_EXPOSURE_SQL,
-    "card_count": CARD_COUNT_SQL,
-    "headcount": HEADCOUNT_SQL,
-    "npl_balance": NPL_BALANCE_SQL,
-    "cumulative_write_offs": CUMULATIVE_WRITE_OFFS_SQL,
-    "closing_balance": CLOSING_BALANCE_SQL,
-    "allocation_drivers": ALLOCATION_DRIVERS_SQL,
-    "driver_shares": DRIVER_SHARES_SQL,
-    "allocate_pool": ALLOCATE_POOL_SQL,
-    "allocation_waterfall": ALLOCATION_WATERFALL_SQL,
-    "spread_funding_cost": SPREAD_FUNDING_COST_SQL,
-    "section_subtotals": SECTION_SUBTOTALS_SQL,
-    "operating_income": OPERATING_INCOME_SQL,
-    "profit_before_tax": PROFIT_BEFORE_TAX_SQL,
-    "memo_lines": MEMO_LINES_SQL,
-    "cost_income_ratio": COST_INCOME_RATIO_SQL,
-    "profit_margin": PROFIT_MARGIN_SQL,
-    "return_on_funding": RETURN_ON_FUNDING_SQL,
-    "profit_per_head": PROFIT_PER_HEAD_SQL,
-    "npl_ratio": NPL_RATIO_SQL,
-    "summary_report": SUMMARY_REPORT_SQL,
-    "report_matrix": REPORT_MATRIX_SQL,
-    "reconcile_report": RECONCILE_REPORT_SQL,
-    "manager_ytd_averages": MANAGER_YTD_AVERAGES_SQL,
-    "attach_area_metrics": ATTACH_AREA_METRICS_SQL,
-    "rank_scale_metrics": RANK_SCALE_METRICS_SQL,
-    "rank_financial_metrics": RANK_FINANCIAL_METRICS_SQL,
-    "composite_scores": COMPOSITE_SCORES_SQL,
-    "rank_composites": RANK_COMPOSITES_SQL,
-    "final_rank": FINAL_RANK_SQL,
-    "ranking_report": RANKING_REPORT_SQL,
-    "leaderboard": LEADERBOARD_SQL,
     "monthly_movements": MONTHLY_MOVEMENTS_SQL,
     "late_postings": LATE_POSTINGS_SQL,
     "restatement_diff": RESTATEMENT_DIFF_SQL,
@@ -692,15 +287,7 @@ BY_QUERY = {
     "quarantine_ledger": QUARANTINE_LEDGER_SQL,
     "validate_feeds": VALIDATE_FEEDS_SQL,
     "bucket_mix": BUCKET_MIX_SQL,
-    "backfill_close": BACKFILL_CLOSE_SQL,
-    "kpi_slices": KPI_SLICES_SQL,
-    "kpi_trend": KPI_TREND_SQL,
-    "manager_rank_trend": MANAGER_RANK_TREND_SQL,
     # The published end states of the publishing and streaming jobs.
-    "replace_month": REPLACE_MONTH_SQL,
-    "replace_through_month": REPLACE_THROUGH_MONTH_SQL,
-    "monthly_close": MONTHLY_CLOSE_SQL,
-    "close_restart_after_failure": MONTHLY_CLOSE_SQL,
     "prepare_facts": PREPARE_FACTS_SQL,
     "replace_table": CONFORM_LEDGER_SQL,
     "ledger_stream_ingest": CONFORM_LEDGER_SQL,

@@ -89,6 +89,15 @@ ACCOUNT_RULES = _struct(
     ("account_prefix", StringType()),
 )
 
+CLOSE_RUNS = _struct(
+    ("run_id", LongType()),
+    ("procedure_name", StringType()),
+    ("month_key", IntegerType()),
+    ("log_level", StringType()),
+    ("log_message", StringType()),
+    ("log_time", TimestampNTZType()),
+)
+
 FEED_SCHEMAS = {
     "gl_postings": GL_POSTINGS,
     "loan_sheet0": LOAN_SHEET,

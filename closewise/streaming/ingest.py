@@ -66,36 +66,65 @@ def stream_ledger_totals(spark: SparkSession, landing: str, codes: Codebook, out
 
 
 def _matches_schema(spark: SparkSession, path: str, schema) -> bool:
+    """Whether the file's own columns are those of ``schema``, by name, order and type."""
     found = spark.read.parquet(path).schema
     return [(f.name, f.dataType) for f in found.fields] == [(f.name, f.dataType) for f in schema.fields]
 
 
+def _content_digests(spark: SparkSession, files: list) -> dict:
+    """A digest of the rows of each sheet, whatever their order and the file's name."""
+    rows = spark.read.schema(schemas.LOAN_SHEET).parquet(*files)
+    row = F.xxhash64(*schemas.LOAN_SHEET.fieldNames())
+    digests = rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.sha2(F.concat_ws(",", F.count(F.lit(1)), F.bit_xor(row), F.sum(row.cast("decimal(38,0)"))), 256).alias("digest"))
+    return {r.file: r.digest for r in digests.collect()}
+
+
+DELIVERIES = "batch_id long, file string, outcome string, digest string"
+
+
 def ingest_loans(spark: SparkSession, landing: str, codes: Codebook, fact_dir: str, checkpoint: str,
-                 rejects_dir: str, max_files: int | None = 1):
-    """Append conformed loan sheets to the loan fact, once per landed file.
-
-    Each micro-batch checks the footer schema of its files; a file whose
-    columns differ from the nine-column sheet schema is rejected (its path is
-    recorded) instead of being read with NULL-filled columns.  The batch's
-    rows are written to a folder named by the batch id with overwrite, so a
-    batch replayed after a crash replaces its own output and the fact holds
-    every source row exactly once.  A file delivered again under the same
-    name is skipped by the file source.
+                 deliveries_dir: str, max_files: int = 8):
+    """Append conformed loan sheets to the loan fact, each sheet once.
+
+    The stream lists the landed files without reading their rows, ``max_files`` at
+    a time.  A file whose columns differ from the nine of a sheet in name, order
+    or type is rejected and the stream goes on.  A sheet with the same rows as
+    an earlier one is a second delivery, whatever its name, and is skipped.
+    ``deliveries_dir`` records each file's outcome: ingested, rejected or repeated.
+
+    A batch writes to folders named by its id with overwrite, so a batch
+    replayed after a crash replaces its own output and the fact holds every
+    source row exactly once.
     """
-    sheets = _stream(spark, landing, schemas.LOAN_SHEET, max_files).withColumn("_file", F.col("_metadata.file_path"))
+    landed = (spark.readStream.format("binaryFile")
+              .schema("path string, modificationTime timestamp, length long, content binary").option("maxFilesPerTrigger", max_files)
+              .option("pathGlobFilter", "*.parquet").load(landing).select("path"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        files = [r[0] for r in batch.select("_file").distinct().collect()]
+        files = sorted(r[0] for r in batch.collect())  # at most max_files
         good = [f for f in files if _matches_schema(spark, f, schemas.LOAN_SHEET)]
-        bad = sorted(set(files) - set(good))
-        if bad:
-            spark.createDataFrame([(batch_id, f) for f in bad], "batch_id long, file string") \
-                .write.mode("overwrite").parquet(f"{rejects_dir}/batch_id={batch_id}")
-        rows = batch.where(F.col("_file").isin(good)).drop("_file")
-        facts = conform.conform_loans(rows, codes)
-        facts.write.mode("overwrite").partitionBy("month_key").parquet(f"{fact_dir}/ingest_batch={batch_id}")
-
-    query = (sheets.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
+        digests = _content_digests(spark, good) if good else {}
+        known = set()
+        if batch_id:
+            earlier = spark.read.schema(DELIVERIES).parquet(deliveries_dir)
+            known = {r[0] for r in earlier.where((F.col("batch_id") < batch_id) & F.col("digest").isin(
+                list(digests.values()))).select("digest").distinct().collect()}
+        outcomes, new = [], []
+        for file in files:
+            digest = digests.get(file)
+            outcome = "rejected" if file not in good else "repeated" if digest in known else "ingested"
+            if outcome == "ingested":
+                new.append(file)
+                known.add(digest)
+            outcomes.append((batch_id, file, outcome, digest))
+        if new:
+            sheets = spark.read.schema(schemas.LOAN_SHEET).parquet(*new)
+            conform.conform_loans(sheets, codes).write.mode("overwrite").partitionBy("month_key").parquet(
+                f"{fact_dir}/ingest_batch={batch_id}")
+        spark.createDataFrame(outcomes, DELIVERIES).write.mode("overwrite").parquet(f"{deliveries_dir}/batch={batch_id}")
+
+    query = (landed.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return query

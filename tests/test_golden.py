@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from closewise.config import CloseRules
 from closewise.plans.close import Close
 from closewise.operators import dimensions, portfolio
 from tests.golden import (CITIES, EXPECTED_DRIVERS, EXPECTED_RANKING, EXPECTED_SUMMARY, LOANS, MANAGERS, MONTH,
@@ -101,6 +102,34 @@ def test_cell_without_group_two_row_drops_out(spark):
     assert rows[2].debt_aft_wo == 530 and rows[2].debt_bef_wo_grp2345 == 380
 
 
+def test_empty_roster_counts_nobody(spark):
+    feeds = golden_feeds(spark)
+    close = Close(spark, feeds.replace(staff_roster=feeds.staff_roster.where(F.lit(False))))
+    assert [(r.area_key, r.amount_sm) for r in close.drivers([MONTH]).collect()] == [(0, 0)]
+
+
+def test_many_provinces_and_rules_change_nothing(spark, golden):
+    feeds = golden_feeds(spark)
+    ids = spark.range(12_000).select(F.col("id").cast("int"))
+    towns = ids.select((F.col("id") + 100).alias("city_id"), F.concat(F.lit("Town "), "id").alias("city_name"),
+                       F.lit(3).alias("area_key"))
+    rules = ids.select(F.lit(20).alias("rule_order"), F.lit(10).alias("funding_id"),
+                       (F.lit(600000000000) + F.col("id")).alias("account_code"), F.lit(None).cast("string").alias("account_prefix"))
+    close = Close(spark, feeds.replace(provinces=feeds.provinces.unionByName(towns),
+                                       account_rules=feeds.account_rules.unionByName(rules)))
+    assert _summary_map(close) == _summary_map(golden)
+
+
+def test_sparse_statement_has_every_line_for_every_area(spark):
+    loans = [row for row in LOANS if row[1] != "Sơn La" or row[6] != 2]
+    postings = [(a, {k: v for k, v in cells.items() if not (a == 702000030012 and k == "0")}) for a, cells in POSTINGS]
+    close = Close(spark, golden_feeds(spark, postings=postings, loans=loans), CloseRules(keep_sparse=True))
+    got = _summary_map(close)
+    assert len({frozenset(line for area, line in got if area == a) for a in range(8)}) == 1
+    # without a head-office posting there is nothing to allocate; area 3 has neither loans nor postings
+    assert got[(1, 11)] == [(50, 50)] and got[(3, 11)] == [(0, 0)]
+    assert got[(3, 15)] == [(-458, -458)] and got[(3, 2)] == [(0, 0)] and got[(3, 27)] == [(0, None)]
+
 def test_unmapped_loan_counts_for_company_only(spark):
     loans = LOANS + [(202302, "Nowhere", 50, None, None, 1, 1)]
     close = Close(spark, golden_feeds(spark, loans=loans))
@@ -176,7 +205,6 @@ def test_allocation_waterfall_adds_up_to_the_pooled_lines(spark, golden):
 
 
 def test_year_to_date_option_restarts_in_january(spark):
-    from closewise.config import CloseRules
     feeds = golden_feeds(spark)
     early = spark.createDataFrame([(999, dt.date(2022, 12, 31), 702000030001, "UNIT.00.B", Decimal("5.00"),
                                     None, None)], feeds.gl_postings.schema)
@@ -186,7 +214,6 @@ def test_year_to_date_option_restarts_in_january(spark):
 
 
 def test_strict_option_stops_on_a_zero_divisor(spark):
-    from closewise.config import CloseRules
     postings = [(a, ({"0": 0} if a == 801000000001 else cells)) for a, cells in POSTINGS]
     close = Close(spark, golden_feeds(spark, postings=postings), CloseRules(strict=True))
     with pytest.raises(Exception, match="zero divisor"):
@@ -194,7 +221,6 @@ def test_strict_option_stops_on_a_zero_divisor(spark):
 
 
 def test_nulls_worst_option_ranks_a_missing_metric_last(spark):
-    from closewise.config import CloseRules
     managers = [(e, a, ((None, 150) if e.startswith("b") else l), p, r) for e, a, l, p, r in MANAGERS]
     close = Close(spark, golden_feeds(spark, managers=managers), CloseRules(nulls_worst=True))
     rows = {r.email: r for r in close.ranking([MONTH]).collect()}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from closewise.plans import jobs, queries
 from closewise.session import run_folder
@@ -27,45 +27,81 @@ def path():
     return data_dir("sf0.001")
 
 
+def _published(spark, out):
+    return {name: _rows(jobs.read_report(spark, out, name)) for name in jobs.REPORT_SCHEMAS}
+
+
 def test_monthly_close_publishes_logs_and_reruns_identically(spark, path):
     out = run_folder(spark, "test-close")
     first = {r.output_name: r.row_count for r in jobs.monthly_close(spark, path, 202505, out).collect()}
-    assert first["summary_report"] == queries.summary_report(spark, path).count()
-    assert first["ranking_report"] == queries.ranking_report(spark, path).count()
-    summary_once = _rows(spark.read.parquet(f"{out}/summary_report"))
+    once = _published(spark, out)
+    assert first == {name: len(rows) for name, rows in once.items()} and all(first.values())
     jobs.monthly_close(spark, path, 202505, out)
-    assert _rows(spark.read.parquet(f"{out}/summary_report")) == summary_once
+    assert _published(spark, out) == once
     december = {r.output_name: r.row_count for r in jobs.monthly_close(spark, path, 202512, out).collect()}
     assert december["ranking_report"] == 0 and december["summary_report"] > 0
+    log = spark.read.parquet(f"{out}/run_log").orderBy("log_time").collect()
+    assert [r.log_level for r in log] == ["INFO", "INFO", "WARN"] and len({r.id for r in log}) == 3
+
+
+@pytest.mark.parametrize("stage", ["built", "written:summary_report", "written:ranking_report"])
+def test_a_stopped_close_changes_nothing_and_is_logged_whole(spark, path, stage):
+    out = run_folder(spark, "test-stop")
+    jobs.monthly_close(spark, path, 202504, out)
+    before = _published(spark, out)
+    message = "stopped " + "x" * 6000
+
+    def stop(reached):
+        if reached == stage:
+            raise Stop(message)
+
+    for month in (202504, 202505):
+        with pytest.raises(Stop):
+            jobs.monthly_close(spark, path, month, out, hook=stop)
+    assert _published(spark, out) == before
+    errors = spark.read.parquet(f"{out}/run_log").where("log_level = 'ERROR'").collect()
+    assert len(errors) == 2 and all(message in r.log_message for r in errors)
+    jobs.monthly_close(spark, path, 202505, out)
+    assert {r[0] for r in _published(spark, out)["summary_report"]} == {202504, 202505}
 
-    def fail(stage):
-        if stage == "built":
-            raise Stop("stopped before publishing")
 
-    with pytest.raises(Stop):
-        jobs.monthly_close(spark, path, 202505, out, hook=fail)
-    assert _rows(spark.read.parquet(f"{out}/summary_report").where(F.col("month_key") == 202505)) == [
-        r for r in summary_once]
-    log = spark.read.parquet(f"{out}/run_log").orderBy("log_time").collect()
-    assert [r.log_level for r in log] == ["INFO", "INFO", "WARN", "ERROR"]
-    assert "stopped before publishing" in log[-1].log_message
-    assert len({r.id for r in log}) == 4
+def test_a_missing_feed_is_logged(spark):
+    out = run_folder(spark, "test-missing")
+    with pytest.raises(AnalysisException):
+        jobs.monthly_close(spark, run_folder(spark, "nothing-here"), 202505, out)
+    assert [r.log_level for r in spark.read.parquet(f"{out}/run_log").collect()] == ["ERROR"]
+
+
+def test_close_from_prepared_facts_equals_close_from_feeds(spark, path):
+    facts, out, other = (run_folder(spark, f"test-{n}") for n in ("facts", "from-facts", "from-feeds"))
+    jobs.prepare_facts(spark, path, facts)
+    jobs.monthly_close(spark, path, 202504, out, facts_dir=facts, stages=True)
+    jobs.monthly_close(spark, path, 202504, other)
+    assert _published(spark, out) == _published(spark, other)
+    assert {r[0] for r in jobs.read_stages(spark, out).select("stage_name").distinct().collect()} == set(jobs.STAGES)
+
+
+def test_reports_replace_their_month_and_keep_others(spark, path):
+    out = run_folder(spark, "test-reports")
+    april = _rows(queries.summary_report(spark, path, 202504, out))
+    queries.summary_report(spark, path, 202505, out)
+    queries.summary_report(spark, path, 202505, out)
+    rows = _rows(jobs.read_report(spark, out, jobs.SUMMARY_TABLE))
+    assert [r for r in rows if r[0] == 202504] == april and len({r[0] for r in rows}) == 2
 
 
-def test_restart_after_stop_equals_clean_run(spark, path):
-    out = run_folder(spark, "test-restart")
+def test_feed_checks_are_kept_per_run(spark, path):
+    out = run_folder(spark, "test-checks")
+    first = _rows(queries.validate_feeds(spark, path, out))
+    assert _rows(queries.validate_feeds(spark, path, out)) == first
+    assert spark.read.parquet(f"{out}/feed_checks").count() == 2 * len(first)
 
-    def stop_after_summary(stage):
-        if stage == "published:summary_report":
-            raise Stop("stopped")
 
-    with pytest.raises(Stop):
-        jobs.monthly_close(spark, path, 202505, out, hook=stop_after_summary)
-    levels = [r.log_level for r in spark.read.parquet(f"{out}/run_log").collect()]
-    assert "INFO" not in levels
-    rerun = _rows(jobs.monthly_close(spark, path, 202505, out))
-    clean = _rows(jobs.monthly_close(spark, path, 202505, run_folder(spark, "test-clean")))
-    assert rerun == clean
+def test_coverage_starts_with_the_data_and_leaderboard_can_show_everyone(spark, path):
+    months = {r.month_key for r in queries.driver_coverage(spark, path, 202602).collect()}
+    assert min(months) == 202501 and len(months) == 14
+    everyone = queries.leaderboard(spark, path, top=None)
+    assert everyone.count() == queries.manager_ytd_averages(spark, path).count()
 
 
 def test_backfill_equals_each_month_alone(spark, path):
@@ -105,7 +141,6 @@ def test_kpi_slices_from_single_month_statements(spark, path):
         npl = sum(drivers[a].npl_grp345 for a in regions)
         close_bal = sum(drivers[a].debt_aft_wo_month for a in regions)
         assert math.isclose(everything.npl_ratio, (cw + npl) / (cw + close_bal) * 100, rel_tol=1e-9)
-    assert len(slices) == sum(1 for k in slices)
 
 
 def test_kpi_trend_is_month_over_month_change(spark, path):
@@ -135,9 +170,11 @@ def test_rank_trend_matches_monthly_rankings(spark, path):
 
 def test_prepare_facts_rebuilds_without_duplicates(spark, path):
     out = run_folder(spark, "test-facts")
-    first = {r.table_name: r.row_count for r in jobs.prepare_facts(spark, path, out).collect()}
-    second = {r.table_name: r.row_count for r in jobs.prepare_facts(spark, path, out).collect()}
     raw = {"fact_txn": spark.read.parquet(f"{path}/gl_postings.parquet").count(),
            "fact_kpi": sum(spark.read.parquet(f"{path}/loan_sheet{i}.parquet").count() for i in range(3)),
            "kpi_asm": spark.read.parquet(f"{path}/scorecard_feed.parquet").count()}
-    assert first == second == raw
+    contents = []
+    for _ in range(2):
+        assert {r.table_name: r.row_count for r in jobs.prepare_facts(spark, path, out).collect()} == raw
+        contents.append({name: _rows(spark.read.parquet(f"{out}/{name}")) for name in raw})
+    assert contents[0] == contents[1]

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import pytest
-
 from closewise.operators import ledger, portfolio
 from closewise.plans import queries
+from closewise.plans import close as close_module
 from closewise.plans.close import Close
+from closewise.session import materialize
 from tests.conftest import data_dir
 
+SUMMARY_JOBS, RANKING_JOBS = 15, 30
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
 
@@ -16,11 +17,29 @@ def executed(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["summary_report", "ranking_report", "kpi_trend", "reconcile_report",
-                                  "manager_rank_trend", "dim_staff", "unranked_managers", "late_postings"])
-def test_no_cartesian_or_python(spark, name):
-    plan = executed(getattr(queries, name)(spark, data_dir("sf0.001")))
-    assert not [node for node in FORBIDDEN if node in plan]
+def test_no_cartesian_or_python_before_results_are_stored(spark, monkeypatch):
+    """The plans of everything that a close stores, not of reading it back."""
+    plans = []
+
+    def keep(df):
+        plans.append(executed(df))
+        return materialize(df)
+
+    monkeypatch.setattr(close_module, "materialize", keep)
+    close = Close.from_folder(spark, data_dir("sf0.001"), through_month=202505)
+    plans.append(executed(close.ranking([202504, 202505])))
+    assert len(plans) > 5
+    assert not [(node, plan) for plan in plans for node in FORBIDDEN if node in plan]
+
+
+def test_a_close_takes_few_jobs(spark):
+    def jobs_of(name):
+        spark.sparkContext.setJobGroup(name, name)
+        getattr(queries, name)(spark, data_dir("sf0.001")).collect()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    assert jobs_of("summary_report") <= SUMMARY_JOBS
+    assert jobs_of("ranking_report") <= RANKING_JOBS
 
 
 def test_fact_reductions_prune_columns_push_filters_and_aggregate_partially(spark):

@@ -32,7 +32,7 @@ def test_rank_wide_matches_brute_force(spark, data):
     records = [(i, m, x, y) for i, (m, x, y) in enumerate(data)]
     df = spark.createDataFrame(records, "id int, month_key int, x double, y double")
     got = {(r.id): (r.rank_x, r.rank_y)
-           for r in rank_wide(df, ["id"], ["month_key"], SPECS, 3, keep=materialize).collect()}
+           for r in rank_wide(df, ["id"], ["month_key"], SPECS, materialize, 3).collect()}
     for i, m, x, y in records:
         xs = [r[2] for r in records if r[1] == m]
         ys = [r[3] for r in records if r[1] == m]
@@ -42,6 +42,6 @@ def test_rank_wide_matches_brute_force(spark, data):
 def test_row_numbers_follow_the_order(spark):
     records = [(f"e{i % 7}", i) for i in range(50)]
     df = spark.createDataFrame(records, "email string, sm_id int")
-    out = row_numbers(df, [F.col("email").asc(), F.col("sm_id").asc()], "n", 4, keep=materialize).collect()
+    out = row_numbers(df, [F.col("email").asc(), F.col("sm_id").asc()], "n", materialize, 4).collect()
     expected = {key: n + 1 for n, key in enumerate(sorted(records))}
     assert {(r.email, r.sm_id): r.n for r in out} == expected

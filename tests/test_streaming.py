@@ -40,17 +40,26 @@ def test_ledger_stream_restart_ingests_each_posting_once(spark):
     assert _rows(spark.read.parquet(totals).select(*batch_totals.columns)) == _rows(batch_totals)
 
 
-def test_loan_stream_rejects_wrong_columns_and_reruns_add_nothing(spark):
+def test_loan_stream_takes_each_sheet_once_and_rejects_wrong_files(spark):
     close = Close.from_folder(spark, data_dir("sf0.001"))
     base = run_folder(spark, "t-loan-stream")
-    landing, fact, checkpoint, rejects = (f"{base}/landing", f"{base}/fact", f"{base}/ckpt", f"{base}/rejects")
+    landing, fact, checkpoint, deliveries = (f"{base}/{n}" for n in ("landing", "fact", "checkpoint", "deliveries"))
     sheets = close.feeds.loan_sheets
-    sheets[1].coalesce(1).write.mode("append").parquet(landing)
-    ingest.ingest_loans(spark, landing, close.codes, fact, checkpoint, rejects)
-    sheets[1].select(F.col("kpi_month").alias("month"), "pos_city").coalesce(1).write.mode("append").parquet(landing)
-    sheets[0].coalesce(1).write.mode("append").parquet(landing)
-    sheets[2].coalesce(1).write.mode("append").parquet(landing)
-    ingest.ingest_loans(spark, landing, close.codes, fact, checkpoint, rejects)
-    ingest.ingest_loans(spark, landing, close.codes, fact, checkpoint, rejects)
+
+    def deliver(rows):
+        rows.coalesce(1).write.mode("append").parquet(landing)
+
+    def outcomes():
+        return sorted(r.outcome for r in spark.read.parquet(deliveries).collect())
+
+    deliver(sheets[1])
+    ingest.ingest_loans(spark, landing, close.codes, fact, checkpoint, deliveries)
+    deliver(sheets[1].select(F.col("kpi_month").alias("month"), "pos_city"))
+    deliver(sheets[2].withColumn("kpi_month", F.col("kpi_month").cast("string")))
+    deliver(sheets[1])
+    deliver(sheets[0])
+    deliver(sheets[2])
+    ingest.ingest_loans(spark, landing, close.codes, fact, checkpoint, deliveries, max_files=2)
+    ingest.ingest_loans(spark, landing, close.codes, fact, checkpoint, deliveries)
     assert _rows(ingest.read_loan_fact(spark, fact)) == _rows(close.loans)
-    assert spark.read.parquet(rejects).count() == 1
+    assert outcomes() == ["ingested"] * 3 + ["rejected"] * 2 + ["repeated"]
