@@ -64,6 +64,7 @@ class Lines:
 
     def write(self, text: str, keep_space: bool) -> None:
         if keep_space:
+            self.begin_block()
             first, *rest = text.split("\n")
             self.parts.append(first)
             for line in rest:
@@ -75,14 +76,18 @@ class Lines:
             self.space, words = True, words[1:]
         if not words:
             return
-        if self.gap and self.lines:
-            self.lines.append("")
-        self.gap = False
+        self.begin_block()
         if self.space and self.parts and not self.parts[-1].endswith((" ", "\n")):
             self.parts.append(" ")
         self.space = words[-1] == " "
         self.parts.append(words[:-1] if self.space else words)
 
+    def begin_block(self) -> None:
+        """Leave the empty line that stands before this text, if one is due."""
+        if self.gap and self.lines:
+            self.lines.append("")
+        self.gap = False
+
     def end_line(self, gap: bool = False) -> None:
         if self.parts:
             self.lines.append("".join(self.parts).rstrip())
@@ -169,9 +174,7 @@ class Page:
         """Write the item's dash or number, indented by the depth of its list."""
         around = next((e for e in reversed(self.open) if e.tag in ("ul", "ol", "menu")), None)
         lines = self.open[-1].lines
-        if lines.gap and lines.lines:
-            lines.lines.append("")
-        lines.gap = False
+        lines.begin_block()
         mark = "- "
         if around and around.tag == "ol":
             around.number += 1
@@ -220,8 +223,7 @@ class Page:
             around.lines.end_line()
             lines = align(element.rows)
             if lines:
-                if around.lines.gap and around.lines.lines:
-                    around.lines.lines.append("")
+                around.lines.begin_block()
                 around.lines.lines += lines
             around.lines.gap = True
         elif element.tag in BLOCKS:

@@ -220,10 +220,10 @@ def remove_repeated_bytes(docs: DataFrame, text: str = "text", length: int = LEN
     the texts as given.  A null text reads as empty; columns of the added names
     are replaced.
     """
-    added = ("text_id", "spans", "cut", "kept", "n_bytes", "n_removed", "n_spans")
-    docs = docs.drop(*added).withColumn("text_id", F.xxhash64(text))
-    spans = materialize(repeated_spans(docs, text, length, gram, group_rows).groupBy("text_id").agg(
-        F.collect_set(F.struct("start", "end")).alias("spans")))
+    # the row travels as one column, so that no name of its own can clash
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text"), F.xxhash64(text).alias("text_id"))
+    spans = materialize(repeated_spans(rows.select("text_id", "text"), "text", length, gram, group_rows).groupBy(
+        "text_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
     def cut(column: pa.Array, covered: pa.Array) -> pa.Array:
         offsets, data = text_buffers(column)
@@ -247,5 +247,6 @@ def remove_repeated_bytes(docs: DataFrame, text: str = "text", length: int = LEN
             ["kept", "n_bytes", "n_removed", "n_spans"])
 
     clean = F.arrow_udf(cut, "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
-    return (docs.join(spans, "text_id", "left").withColumn("cut", clean(F.col(text), F.col("spans")))
-            .select(*[c for c in docs.columns if c != "text_id"], "cut.*"))
+    added = ("kept", "n_bytes", "n_removed", "n_spans")
+    return rows.join(spans, "text_id", "left").select("row", clean(F.col("text"), F.col("spans")).alias("cut")).select(
+        *[F.col(f"row.`{c}`").alias(c) for c in docs.columns if c not in added], *[f"cut.{c}" for c in added])

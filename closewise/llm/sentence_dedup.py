@@ -101,10 +101,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Null and empty texts stay as they are, with 0 sentences.
     """
-    repeated = repeated_runs(docs, doc_id, text, min_words).withColumnsRenamed(
-        {"doc": "repeated_doc", "digest": "repeated_digest", "starts": "repeated_starts"})
-    joined = docs.join(repeated, F.col(doc_id).eqNullSafe(F.col("repeated_doc"))
-                       & (F.xxhash64(text) == F.col("repeated_digest")), "left")
+    repeated = repeated_runs(docs, doc_id, text, min_words).withColumnsRenamed({"doc": "in_doc", "digest": "in_text"})
+    # the row travels as one column, so that no name of its own can clash
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(doc_id).alias("doc"), F.col(text).alias("text"))
+    joined = rows.join(repeated, F.col("doc").eqNullSafe(F.col("in_doc")) & (F.xxhash64("text") == F.col("in_text")),
+                       "left")
 
     def cut(column: pa.Array, starts: pa.Array) -> pa.Array:
         out, total, removed = [], [], []
@@ -132,7 +133,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                                            pa.array(removed, pa.int64())], ["text", "n_sentences", "n_removed"])
 
     clean = F.arrow_udf(cut, "text string, n_sentences bigint, n_removed bigint")
-    return (joined.withColumn("cleaned_text", clean(F.col(text), F.col("repeated_starts")))
-            .withColumns({text: F.col("cleaned_text.text"), "n_sentences": F.col("cleaned_text.n_sentences"),
-                          "n_removed": F.col("cleaned_text.n_removed")})
-            .drop("cleaned_text", "repeated_doc", "repeated_digest", "repeated_starts"))
+    cleaned = joined.select("row", clean(F.col("text"), F.col("starts")).alias("clean")).select(
+        *[F.col(f"row.`{c}`").alias(c) for c in docs.columns if c not in ("n_sentences", "n_removed", text)],
+        F.col("clean.text").alias(text), "clean.n_sentences", "clean.n_removed")
+    order = [c for c in docs.columns if c not in ("n_sentences", "n_removed")]
+    return cleaned.select(*order, "n_sentences", "n_removed")
