@@ -34,8 +34,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with a mark in place of each secret."""
-    return secrets.redact(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """All documents, with a mark in place of each secret and ``n_chars`` kept right."""
+    before = F.length("text").alias("length_before")
+    clean = secrets.redact(docs.select("*", before))
+    changed = F.length("text") != F.col("length_before")
+    return clean.withColumn("n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType))
+                            .otherwise(F.col("n_chars"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
