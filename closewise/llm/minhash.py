@@ -161,7 +161,8 @@ def _linked(texts: DataFrame, blocks: DataFrame, shingle: int, similarity: int)
 def _candidates(groups: DataFrame) -> DataFrame:
     """(bucket, doc, weight) of buckets with several documents; the weight is the sum of a document's bucket sizes."""
     rows = groups.select("doc", F.explode("bands").alias("bucket"))
-    shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # stored, so that the join can split a bucket that very many documents share
+    shared = materialize(rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     rows = materialize(rows.join(shared, "bucket"))
     return materialize(rows.join(rows.groupBy("doc").agg(F.sum("n").alias("weight")), "doc"))
 
@@ -193,7 +194,7 @@ def _between_groups(candidates: DataFrame, found: DataFrame, texts: DataFrame, s
     rows = members.select("bucket", "doc", "member_of").join(mixed, "bucket").withColumn(
         "leads", F.col("member_of") != F.col("main"))
     rows = materialize(rows.select("bucket", "doc", "member_of", "leads", "n"))
-    leads = rows.where("leads").groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("lead_parts"))
+    leads = materialize(rows.where("leads").groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("lead_parts")))
     rows = rows.join(leads, "bucket").withColumn("parts", F.ceil(F.col("n") / BLOCK))
 
     def spread(own: str, others: str) -> DataFrame:
