@@ -53,7 +53,9 @@ def ordered_offsets(values: DataFrame, group_cols: list, order: list, weight: st
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_w", w.cast("long")))
     ranged = keep(ranged)
-    totals = ranged.groupBy(*group_cols, "_pid").agg(F.sum("_w").alias("_pw"), F.count(F.lit(1)).alias("_pc"))
+    # a row for each range and group
+    totals = ranged.groupBy(*group_cols, "_pid").agg(
+        F.sum("_w").alias("_pw"), F.count(F.lit(1)).alias("_pc")).coalesce(1)
     earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *group_cols, "_pid",

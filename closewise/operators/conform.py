@@ -27,12 +27,12 @@ class Codebook:
 
     @classmethod
     def from_feeds(cls, feeds: Feeds) -> "Codebook":
-        return cls(feeds.areas, feeds.provinces, feeds.account_rules)
+        return cls(feeds.areas.coalesce(1), feeds.provinces.coalesce(1), feeds.account_rules.coalesce(1))
 
     @property
     def area_ids(self) -> DataFrame:
         """Every area id once, head office included, as ``area_key``."""
-        return self.areas.where(F.col("area_id").isNotNull()).select(F.col("area_id").alias("area_key")).distinct()
+        return self.areas.where(F.col("area_id").isNotNull()).select(F.col("area_id").alias("area_key")).distinct().hint("merge")
 
     @property
     def regions(self) -> DataFrame:

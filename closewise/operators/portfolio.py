@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from closewise import config
 from closewise.functions.months import expand_to_report_months, months_frame, with_report_months
+from closewise.session import in_one_task
 
 MONEY_SUM = "decimal(38,2)"
 
@@ -112,11 +113,12 @@ def headcount(roster: DataFrame, areas: DataFrame, months: list) -> DataFrame:
     """Roster rows per area plus the company row (all roster rows, 0 for an
     empty roster); the same for every report month.  ``areas`` has ``area_key``.
     """
-    regions = (roster.where(F.col("area_key") != config.COMPANY_AREA).groupBy("area_key")
-               .agg(F.count(F.lit(1)).alias("amount_sm")).join(areas, "area_key", "left_semi"))
-    company = roster.agg(F.count(F.lit(1)).alias("amount_sm")).withColumn("area_key", F.lit(config.COMPANY_AREA))
+    counted = in_one_task(roster.groupBy("area_key").agg(F.count(F.lit(1)).alias("amount_sm")))
+    regions = counted.where(F.col("area_key") != config.COMPANY_AREA).join(areas, "area_key", "left_semi")
+    company = counted.agg(F.coalesce(F.sum("amount_sm"), F.lit(0)).alias("amount_sm")).withColumn(
+        "area_key", F.lit(config.COMPANY_AREA))
     both = regions.select("area_key", "amount_sm").unionByName(company.select("area_key", "amount_sm"))
-    return with_report_months(both, months).select("month_key", "area_key", "amount_sm")
+    return with_report_months(in_one_task(both), months).select("month_key", "area_key", "amount_sm")
 
 
 DRIVER_COLUMNS = ("month_key", "area_key", "debt_aft_wo", "debt_aft_wo_grp1", "debt_aft_wo_grp2",
@@ -148,11 +150,11 @@ def loan_drivers(cells: DataFrame, months: list, spark: SparkSession, year_to_da
     With ``keep_sparse`` every month and area with a loan survives, and missing
     balances and write-offs are 0.
 
-    One aggregation over grouping sets (report month, area), (report month,
-    snapshot month) and (report month) yields region measures, monthly
-    company sums and company measures together; a second, over the monthly
-    sums, gives the company averages.  One anchor row per report month keeps
-    the company row present on empty input.
+    One aggregation by (report month, area), by (report month, snapshot month)
+    and by report month yields region measures, monthly company sums and company
+    measures together; a second, over the monthly sums, gives the company
+    averages.  One anchor row per report month keeps the company row present on
+    empty input.
     """
     port = (F.col("area_key").isNotNull() & (F.col("n_grp1") > 0) & (F.col("n_grp2") > 0)
             & (F.col("n_wo") > 0))
@@ -168,7 +170,7 @@ def loan_drivers(cells: DataFrame, months: list, spark: SparkSession, year_to_da
                .withColumn("exposure", F.col("debt_grp2_5") + F.col("total_wo") + F.col("prior_wo")))
     expanded = expand_to_report_months(flagged, months, year_to_date=year_to_date)
     anchors = months_frame(spark, months, "report_month")
-    rows = expanded.unionByName(anchors, allowMissingColumns=True)
+    rows = in_one_task(expanded.unionByName(anchors, allowMissingColumns=True))
     is_port = F.coalesce(F.col("_port"), F.lit(False))
     at_month = F.col("month_key") == F.col("report_month")
     aggs = [F.sum(F.when(is_port, F.col(src))).alias(f"p_{src}") for _, src in BALANCES]
@@ -184,13 +186,11 @@ def loan_drivers(cells: DataFrame, months: list, spark: SparkSession, year_to_da
         F.coalesce(F.sum(F.when(at_month, F.col("n_npl"))), F.lit(0)).alias("n_npl"),
         F.sum(F.when(at_month, F.col("debt_all"))).cast("double").alias("debt_aft_wo_month"),
         F.coalesce(F.sum(F.when(at_month, F.col("rows"))), F.lit(0)).alias("n_rows"),
-        F.grouping_id().alias("_set"),
     ]
-    sets = rows.groupingSets(
-        [["report_month", "area_key"], ["report_month", "month_key"], ["report_month"]],
-        "report_month", "area_key", "month_key").agg(*aggs)
-    # grouping_id bits follow (report_month, area_key, month_key): 1 = area set, 2 = month set, 3 = total.
-    by_area, by_month, total = 1, 2, 3
+    by_area, by_month, total = "area", "month", "total"
+    sets = rows.withColumn("_set", F.explode(F.array(F.lit(by_area), F.lit(by_month), F.lit(total)))).groupBy(
+        "_set", "report_month", F.when(F.col("_set") == by_area, F.col("area_key")).alias("area_key"),
+        F.when(F.col("_set") == by_month, F.col("month_key")).alias("month_key")).agg(*aggs)
     measures = ["debt_bef_wo_grp2345", "n_port", "psdn", "n_cells", "cum_wo", "n_wo", "npl_grp345", "n_npl",
                 "debt_aft_wo_month", "n_rows"]
     month = F.col("report_month").alias("month_key")
@@ -202,7 +202,7 @@ def loan_drivers(cells: DataFrame, months: list, spark: SparkSession, year_to_da
     averages = monthly.groupBy(month).agg(*[_mean(F.col(f"p_{src}")).alias(name) for name, src in BALANCES])
     company = (sets.where(F.col("_set") == total).select(month, *measures).join(averages, "month_key", "left")
                .withColumn("area_key", F.lit(config.COMPANY_AREA)))
-    return regions.unionByName(company)
+    return in_one_task(regions.unionByName(company))
 
 
 def allocation_drivers(loans: DataFrame, heads: DataFrame) -> DataFrame:

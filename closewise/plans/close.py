@@ -17,7 +17,7 @@ from closewise.config import CloseRules
 from closewise.functions.months import first_day_after
 from closewise.operators import conform, ledger, portfolio, quality, ranking, statement
 from closewise.operators.conform import Codebook
-from closewise.session import materialize
+from closewise.session import materialize, materialize_small
 from closewise.sources.feeds import Feeds, load_feeds, union_sheets
 
 
@@ -88,11 +88,11 @@ class Close:
 
     @cached_property
     def movements(self) -> DataFrame:
-        return materialize(ledger.ledger_movements(self.ledger))
+        return materialize_small(ledger.ledger_movements(self.ledger))
 
     @cached_property
     def cells(self) -> DataFrame:
-        return materialize(portfolio.loan_cells(self.loans))
+        return materialize_small(portfolio.loan_cells(self.loans))
 
     # ------------------------------------------------------------ reports
 
@@ -119,13 +119,13 @@ class Close:
         return self._parts[key]
 
     def _statement_parts(self, months: list) -> dict:
-        drivers = materialize(self.drivers(months))
+        drivers = materialize_small(self.drivers(months))
         shares = portfolio.driver_shares(drivers, self.rules.strict)
         amounts = self.ledger_to_date(months)
         if self.rules.keep_sparse:
             amounts = statement.with_missing_amounts(amounts, self.codes.area_ids, months, self.rules)
         parts = statement.statement_parts(amounts, drivers, shares,
-                                          self.codes.area_ids, months, self.rules, keep=materialize)
+                                          self.codes.area_ids, months, self.rules, keep=materialize_small)
         parts["_drivers"] = drivers
         parts["_shares"] = shares
         return parts
@@ -133,7 +133,7 @@ class Close:
     def summary(self, months: list) -> DataFrame:
         key = tuple(sorted(set(months)))
         if key not in self._summaries:
-            self._summaries[key] = materialize(statement.summary_report(self.statement_parts(list(key))))
+            self._summaries[key] = materialize_small(statement.summary_report(self.statement_parts(list(key))))
         return self._summaries[key]
 
     def managers(self, months: list) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "closewise",
@@ -54,7 +54,7 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/closewise/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage: write ``df`` as Parquet under the shared folder and read it back.
 
     Used for results that are read many times, so later plans start from the
@@ -68,3 +68,17 @@ def materialize(df):
     hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def in_one_task(df: DataFrame) -> DataFrame:
+    """``df`` for reductions and business tables, whose rows are few whatever the volume.
+
+    One task then groups and joins them without a shuffle or broadcast, each of
+    which would cost a Spark job for some hundred rows.
+    """
+    return df.coalesce(1).hint("merge")
+
+
+def materialize_small(df: DataFrame) -> DataFrame:
+    """``materialize`` for a result of few rows."""
+    return in_one_task(materialize(df))

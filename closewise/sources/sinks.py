@@ -106,7 +106,7 @@ def publish(tables: dict[str, DataFrame], out_dir: str, months: list,
 
 def read_published(spark: SparkSession, out_dir: str, name: str, schema: StructType) -> DataFrame:
     """A published table: for each month the rows of the last committed run."""
-    commits = spark.read.schema(schemas.COMMITS).parquet(f"{out_dir}/{COMMITS_TABLE}")
+    commits = spark.read.schema(schemas.COMMITS).parquet(f"{out_dir}/{COMMITS_TABLE}").coalesce(1)
     last = commits.groupBy("month_key").agg(F.max(F.struct("committed_at", "run_id"))["run_id"].alias("run_id"))
     rows = spark.read.schema(StructType([*schema.fields, StructField("run_id", StringType())])).parquet(
         f"{out_dir}/{name}")
