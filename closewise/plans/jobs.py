@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from closewise import schemas
 from closewise.config import DEFAULT_MONTH
 from closewise.functions.months import months_frame
-from closewise.operators import portfolio, quality
+from closewise.operators import dimensions, portfolio, quality
 from closewise.operators.conform import LEDGER_FACT_COLUMNS
 from closewise.operators.ranking import rankable_months
 from closewise.plans.close import Close
-from closewise.session import run_folder
+from closewise.session import materialize, run_folder
 from closewise.sources import sinks
 
 SUMMARY_TABLE = "summary_report"
@@ -174,6 +174,58 @@ def backfill_close(spark: SparkSession, source_dir: str, months: list | None = N
     return read_report(spark, out_dir, SUMMARY_TABLE).where(F.col("month_key").isin(months))
 
 
+# fact table, key column, dimension and its key
+RELATIONSHIPS = (
+    ("fact_txn", "area_key", "dim_area", "area_id"), ("fact_txn", "funding_id", "dim_report_line", "funding_id"),
+    ("fact_txn", "month_key", "dim_date", "month_key"), ("fact_kpi", "area_key", "dim_area", "area_id"),
+    ("fact_kpi", "pos_city", "dim_city", "city_name"), ("kpi_asm", "area_key", "dim_area", "area_id"),
+    ("kpi_asm", "email", "dim_staff", "sm_email"), (SUMMARY_TABLE, "area_key", "dim_area", "area_id"),
+    (SUMMARY_TABLE, "report_id", "dim_report_line", "funding_id"), (RANKING_TABLE, "area_cde", "dim_area", "area_code"),
+    (RANKING_TABLE, "email", "dim_staff", "sm_email"),
+)
+
+
+def publish_star_schema(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH,
+                        out_dir: str | None = None) -> DataFrame:
+    """Publish dimensions, facts and the reports of ``month`` for a dashboard, and check how they relate.
+
+    One row per relationship: the fact's rows, those without a key, those whose
+    key is in no dimension row, and those whose key is in several and would
+    multiply in a join.  Rows with broken keys stay in the facts.
+    """
+    out_dir = out_dir or run_folder(spark, "star")
+    close = Close.from_folder(spark, source_dir)
+    feeds, codes = close.feeds, close.codes
+    tables = {
+        "dim_area": dimensions.dim_area(feeds.areas), "dim_city": dimensions.dim_city(feeds.provinces, codes),
+        "dim_date": dimensions.dim_date(feeds.gl_postings),
+        "dim_staff": dimensions.dim_staff(feeds.staff_roster, codes, materialize),
+        "dim_report_line": dimensions.dim_report_line(feeds.report_lines),
+        SUMMARY_TABLE: close.summary([month]), RANKING_TABLE: close.ranking([month]),
+    }
+    for name, rows in tables.items():
+        sinks.replace_table(rows, f"{out_dir}/{name}")
+    for name in FACTS:
+        store_fact(close, name, out_dir)
+    out = None
+    for fact, key, dimension, dimension_key in RELATIONSHIPS:
+        # counted by key first, so that a frequent key is one row in the join
+        keys = spark.read.parquet(f"{out_dir}/{fact}").groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("rows"))
+        known = spark.read.parquet(f"{out_dir}/{dimension}").groupBy(F.col(dimension_key).alias("key")).agg(
+            F.count(F.lit(1)).alias("matches"))
+
+        def rows_where(condition, name):
+            return F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0)).alias(name)
+
+        part = keys.join(known, "key", "left").agg(
+            rows_where(F.lit(True), "fact_rows"), rows_where(F.col("key").isNull(), "null_keys"),
+            rows_where(F.col("key").isNotNull() & F.col("matches").isNull(), "orphan_rows"),
+            rows_where(F.col("matches") > 1, "multiplied_rows")).select(
+                F.lit(fact).alias("fact_table"), F.lit(key).alias("key_column"), F.lit(dimension).alias("dimension"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def run_validation(close: Close, out_dir: str) -> DataFrame:
     """Keep the import checks of this run, beside those of earlier runs, and log
     WARN when any real check fails.  Returns this run's checks.
