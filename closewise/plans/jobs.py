@@ -12,6 +12,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,8 @@ from closewise import schemas
 from closewise.config import DEFAULT_MONTH
 from closewise.functions.months import months_frame
 from closewise.operators import dimensions, portfolio, quality
-from closewise.operators.conform import LEDGER_FACT_COLUMNS
+from closewise.operators.analysis import close_calendar
+from closewise.operators.conform import LEDGER_FACT_COLUMNS, Codebook, conform_ledger
 from closewise.operators.ranking import rankable_months
 from closewise.plans.close import Close
 from closewise.session import materialize, run_folder
@@ -174,6 +176,50 @@ def backfill_close(spark: SparkSession, source_dir: str, months: list | None = N
     return read_report(spark, out_dir, SUMMARY_TABLE).where(F.col("month_key").isin(months))
 
 
+def add_arrivals(spark: SparkSession, gl: DataFrame, codes: Codebook, facts_dir: str) -> None:
+    """Append the postings that arrived since the last call to the ledger fact, each once.
+
+    Every call writes one folder, named by the latest arrival it holds; what is
+    newer than the latest folder has not been added yet.
+    """
+    arrived = F.unix_micros(F.col("posted_at").cast("timestamp"))
+    target = f"{facts_dir}/fact_txn"
+    try:
+        known = spark.read.parquet(target).agg(F.max("arrived_through")).first()[0]
+        gl = gl.where(arrived > known)
+    except AnalysisException:  # the first arrivals found the table
+        pass
+    latest = gl.agg(F.max(arrived)).first()[0]
+    if latest is not None:
+        sinks.replace_table(conform_ledger(gl, codes), f"{target}/arrived_through={latest}", ("month_key",))
+
+
+def refresh_close(spark: SparkSession, source_dir: str, out_dir: str, facts_dir: str) -> DataFrame:
+    """Close again the published months that later postings have made stale, and no others.
+
+    New postings are added to the prepared facts, from which the reports are
+    built.  Returns every figure of a refreshed month before and after; no rows
+    when nothing arrived.
+    """
+    close = Close.from_folder(spark, source_dir)
+    add_arrivals(spark, close.feeds.gl_postings, close.codes, facts_dir)
+    commits = spark.read.schema(schemas.COMMITS).parquet(f"{out_dir}/{sinks.COMMITS_TABLE}").select(
+        F.lit("monthly_close").alias("procedure_name"), F.lit("INFO").alias("log_level"), "month_key", "run_id",
+        F.col("committed_at").alias("log_time"))
+    stale = sorted(r.month_key for r in close_calendar(commits, close.ledger, 0).where("is_stale").collect())
+
+    def figures(name: str) -> DataFrame:
+        rows = read_report(spark, out_dir, SUMMARY_TABLE).where(F.col("month_key").isin(stale))
+        return materialize(rows.groupBy("month_key", "area_key", "report_id").agg(
+            F.sum("amt_dist_ytm_from_gl_final").alias(name)))
+
+    before = figures("amount_before")
+    if stale:
+        close_months(lambda: Close.from_folder(spark, source_dir, through_month=max(stale), facts_dir=facts_dir),
+                     spark, stale, out_dir, "refresh_close")
+    return before.join(figures("amount_after"), ["month_key", "area_key", "report_id"], "full_outer")
+
+
 # fact table, key column, dimension and its key
 RELATIONSHIPS = (
     ("fact_txn", "area_key", "dim_area", "area_id"), ("fact_txn", "funding_id", "dim_report_line", "funding_id"),

@@ -86,21 +86,22 @@ def append_run_log(spark: SparkSession, target: str, procedure: str, level: str,
 
 
 def publish(tables: dict[str, DataFrame], out_dir: str, months: list,
-            written: Callable[[str], None] = lambda name: None) -> None:
+            written: Callable[[str], None] = lambda name: None, at: dt.datetime | None = None) -> None:
     """Replace the months of several tables below ``out_dir`` at one stroke.
 
     Each table's rows go to a folder of this run, which no reader looks at
     yet.  One small file of commit rows then makes all of them visible.  A run
     that stops before leaves every table as it was.  ``written(name)`` is
-    called after each table is written.
+    called after each table is written.  ``at`` is the time of the
+    publication on the ledger's clock, by default now.
     """
     run = uuid.uuid4().hex
     for name, rows in tables.items():
         rows.write.partitionBy("month_key").parquet(f"{out_dir}/{name}/run_id={run}")
         written(name)
     spark = next(iter(tables.values())).sparkSession
-    now = dt.datetime.now()
-    commits = spark.createDataFrame([(run, int(m), now) for m in months], schemas.COMMITS)
+    at = at or dt.datetime.now()
+    commits = spark.createDataFrame([(run, int(m), at) for m in months], schemas.COMMITS)
     commits.coalesce(1).write.mode("append").parquet(f"{out_dir}/{COMMITS_TABLE}")
 
 
