@@ -179,7 +179,8 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", p
                 every[row].add(template.label)
                 score[row] = max(score[row], share)
             yield [batch.column(0).slice(texts.first, n), pa.array(words.counts(), pa.int64()),
-                   pa.array([len(p) for p in places], pa.int64()), pa.array([min(p, default=None) for p in places], pa.int64()),
+                   pa.array([len(p) for p in places], pa.int64()),
+                   pa.array([min(p, default=None) for p in places], pa.int64()),
                    pa.array([max(p, default=None) for p in places], pa.int64()),
                    pa.array([",".join(sorted(b)) for b in base], pa.string()),
                    pa.array([",".join(sorted(e)) for e in every], pa.string()), pa.array(score)]

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closewise.llm import decontamination, html_text, licenses, minhash, packing, repeated_bytes, secrets, sentence_dedup, toxicity, vectors
+from closewise.llm import (decontamination, html_text, licenses, minhash, packing, repeated_bytes, secrets,
+                           sentence_dedup, toxicity, vectors)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -196,7 +196,8 @@ def one_of_each(training: DataFrame) -> DataFrame:
     rows = scan(training, ["text", "label"], sketch,
                 "text string, label int, " + ", ".join(f"{key} bigint" for key in keys))
     for key in keys:
-        rows = rows.groupBy(key).agg(F.max_by(F.struct("text", "label", *keys), F.struct("label", "text")).alias("row")).select("row.*")
+        one = F.max_by(F.struct("text", "label", *keys), F.struct("label", "text"))
+        rows = rows.groupBy(key).agg(one.alias("row")).select("row.*")
     return rows.select("text", "label")
 
 
