@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from closewise import config
 from closewise.functions.lookups import first_matching_rule, look_up
 from closewise.functions.months import month_key_of, shift_month
-from closewise.sources.feeds import Feeds, union_sheets
+from closewise.sources.feeds import Feeds
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,8 @@ class Codebook:
     @property
     def area_ids(self) -> DataFrame:
         """Every area id once, head office included, as ``area_key``."""
-        return self.areas.where(F.col("area_id").isNotNull()).select(F.col("area_id").alias("area_key")).distinct().hint("merge")
+        known = self.areas.where(F.col("area_id").isNotNull())
+        return known.select(F.col("area_id").alias("area_key")).distinct().hint("merge")
 
     @property
     def regions(self) -> DataFrame:

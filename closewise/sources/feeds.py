@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closewise import schemas
@@ -15,11 +16,13 @@ LOAN_SHEETS = ("loan_sheet0", "loan_sheet1", "loan_sheet2")
 
 def read_feed(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
               options: dict | None = None) -> DataFrame:
-    """Read one feed with an explicit schema; Parquet and CSV alike.
+    """Read one feed with an explicit schema; Parquet, CSV and catalog tables (``fmt="table"``) alike.
 
     The schema is never inferred, so a file with unexpected columns cannot
     silently change the types downstream.
     """
+    if fmt == "table":
+        return spark.table(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")
@@ -62,11 +65,14 @@ class Feeds:
 
 
 def load_feeds(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> Feeds:
-    """Read every feed of a close from ``source_dir/<name>.<fmt>``."""
+    """Read every feed of a close from ``source_dir/<name>.<fmt>``, or from the
+    tables of the database ``source_dir`` when ``fmt`` is "table".
+    """
     base = source_dir.rstrip("/")
 
     def feed(name: str) -> DataFrame:
-        return read_feed(spark, f"{base}/{name}.{fmt}", schemas.FEED_SCHEMAS[name], fmt)
+        path = f"{base}.{name}" if fmt == "table" else f"{base}/{name}.{fmt}"
+        return read_feed(spark, path, schemas.FEED_SCHEMAS[name], fmt)
 
     return Feeds(
         gl_postings=feed("gl_postings"),

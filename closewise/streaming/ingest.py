@@ -98,8 +98,8 @@ def ingest_loans(spark: SparkSession, landing: str, codes: Codebook, fact_dir: s
     source row exactly once.
     """
     landed = (spark.readStream.format("binaryFile")
-              .schema("path string, modificationTime timestamp, length long, content binary").option("maxFilesPerTrigger", max_files)
-              .option("pathGlobFilter", "*.parquet").load(landing).select("path"))
+              .schema("path string, modificationTime timestamp, length long, content binary")
+              .option("maxFilesPerTrigger", max_files).option("pathGlobFilter", "*.parquet").load(landing).select("path"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         files = sorted(r[0] for r in batch.collect())  # at most max_files

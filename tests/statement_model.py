@@ -167,4 +167,5 @@ def ranking(feeds: dict, month: int) -> dict:
     fin = {e: sum(c[e] for c in columns[4:]) for e in rows}
     final = {e: scale[e] + fin[e] for e in rows}
     places = [ranks(s, False, False) for s in (scale, fin, final)]
-    return {e: (*[c[e] for c in columns], scale[e], places[0][e], fin[e], places[1][e], final[e], places[2][e]) for e in rows}
+    return {e: (*[c[e] for c in columns], scale[e], places[0][e], fin[e], places[1][e], final[e], places[2][e])
+            for e in rows}

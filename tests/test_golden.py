@@ -114,7 +114,8 @@ def test_many_provinces_and_rules_change_nothing(spark, golden):
     towns = ids.select((F.col("id") + 100).alias("city_id"), F.concat(F.lit("Town "), "id").alias("city_name"),
                        F.lit(3).alias("area_key"))
     rules = ids.select(F.lit(20).alias("rule_order"), F.lit(10).alias("funding_id"),
-                       (F.lit(600000000000) + F.col("id")).alias("account_code"), F.lit(None).cast("string").alias("account_prefix"))
+                       (F.lit(600000000000) + F.col("id")).alias("account_code"),
+                       F.lit(None).cast("string").alias("account_prefix"))
     close = Close(spark, feeds.replace(provinces=feeds.provinces.unionByName(towns),
                                        account_rules=feeds.account_rules.unionByName(rules)))
     assert _summary_map(close) == _summary_map(golden)

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from closewise.plans import jobs
 from closewise.session import run_folder
-from closewise.sources import imports
+from closewise.sources import feeds, imports
 from tests.conftest import data_dir
 
 
@@ -19,8 +19,10 @@ def _drop(spark, table):
 
 def test_import_keeps_every_character_and_sets_bad_records_aside(spark):
     # text made up to be hard to carry
-    texts = ['plain', '', None, ' outer space ', 'a "quote", a comma', 'two\nlines', 'cr\r\nlf', "d́ é", "\\N", "null", '""']
-    rows = [(i, t, Decimal("12345678901234567890.12"), dt.datetime(2023, 1, 2, 3, 4, 5, 600 + i)) for i, t in enumerate(texts)]
+    texts = ['plain', '', None, ' outer space ', 'a "quote", a comma', 'two\nlines', 'cr\r\nlf', "d́ é", "\\N", "null",
+             '""']
+    rows = [(i, t, Decimal("12345678901234567890.12"), dt.datetime(2023, 1, 2, 3, 4, 5, 600 + i))
+            for i, t in enumerate(texts)]
     source = spark.createDataFrame([*rows, (None, None, None, None)],
                                    "id int, memo string, amount decimal(24,2), at timestamp_ntz")
     table = f"import_{uuid.uuid4().hex[:8]}"
@@ -30,6 +32,7 @@ def test_import_keeps_every_character_and_sets_bad_records_aside(spark):
             imports.export_text(source, path)
             back = imports.import_text(spark, path, source.schema, table)
         assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, source.collect()), key=repr)
+        assert feeds.read_feed(spark, f"default.{table}", source.schema, "table").count() == len(texts) + 1
         counts = {r.column_name: (r.row_count, r.non_null, r.distinct_values)
                   for r in imports.column_counts(spark, [table]).collect()}
         assert counts["memo"] == (12, 10, 10) and counts["amount"] == (12, 11, 1)
@@ -52,4 +55,5 @@ def test_star_schema_counts_broken_relationships(spark):
     assert (got.fact_rows, got.null_keys) == (len(emails), emails.count(None))
     assert got.orphan_rows == sum(e is not None and e not in staff for e in emails)
     assert got.multiplied_rows == sum(staff.count(e) > 1 for e in emails)
-    assert rows["fact_txn", "funding_id"].orphan_rows == spark.read.parquet(f"{out}/fact_txn").where("funding_id = -1").count()
+    unmapped = spark.read.parquet(f"{out}/fact_txn").where("funding_id = -1").count()
+    assert rows["fact_txn", "funding_id"].orphan_rows == unmapped
