@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-from closewise.session import materialize
+from closewise.session import materialize, run_folder
 
 # An export is delimited text with a header line, every value in quotes (doubled
 # inside) but NULL, which is left out; empty text is a pair of quotes.
@@ -43,15 +43,18 @@ def import_text(spark: SparkSession, path: str, schema: StructType, table: str)
     """Rebuild the catalog table ``table`` from the export at ``path`` and read it back.
 
     Text stays as it is, line breaks and outer white space included.  Records
-    that do not fit the types go, with their text, to ``<table>_rejects``.
+    that do not fit the types go, with their text, to ``<table>_rejects``.  Both
+    tables lie in new folders below the session's shared folder, so an import
+    never meets files of an earlier one.
     """
+    folder = run_folder(spark, f"tables/{table}")
     with_record = StructType([*schema.fields, StructField(RECORD, StringType())])
     read = (spark.read.schema(with_record).options(**FORMAT, multiLine="true", nullValue=MISSING, emptyValue="",
                                                    columnNameOfCorruptRecord=RECORD, mode="PERMISSIVE").csv(path))
     rows = materialize(read)  # parsed once for both tables
-    rows.where(F.col(RECORD).isNull()).drop(RECORD).write.mode("overwrite").saveAsTable(table)
+    rows.where(F.col(RECORD).isNull()).drop(RECORD).write.mode("overwrite").saveAsTable(table, path=f"{folder}/rows")
     rows.where(F.col(RECORD).isNotNull()).select(F.col(RECORD).alias("record")).write.mode("overwrite").saveAsTable(
-        f"{table}_rejects")
+        f"{table}_rejects", path=f"{folder}/rejects")
     return spark.table(table)
 
 
