@@ -1,10 +1,11 @@
 """Removal of passages that other documents already hold, by runs of sentences.
 
-From every sentence on, a run of consecutive sentences is hashed: as many as it
-takes to reach ``min_words`` words, at least two.  A run that stands in several
-places is kept where it comes first (by document id, then position); elsewhere
-its sentences are removed.  Single sentences may well repeat by chance, runs of
-them do not.
+From every sentence on, and up to every sentence, a run of consecutive sentences
+is hashed: as few as it takes to reach ``min_words`` words.  Together these runs
+cover every repeated passage of that length from its first sentence to its last.
+A run that stands in several places is kept where it comes first (by document
+id, then position); elsewhere its sentences are removed.  Short sentences may
+well repeat by chance, ``min_words`` words in a row do not.
 
 Sentences end at a full stop, question or exclamation mark before white space,
 or at a line's end, and are compared by their words alone (ASCII letters,
@@ -53,46 +54,55 @@ def sentences(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return words.starts[begin], mix(total), size, np.searchsorted(begin, words.rows)
 
 
-def run_ends(size: np.ndarray, rows: np.ndarray, min_words: int) -> np.ndarray:
-    """For each sentence, the end of the run that begins there; 0 if its text ends too soon."""
+def find_runs(size: np.ndarray, rows: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """(first sentence, end) of the shortest runs that begin at a sentence, then of those that end with one.
+
+    A run that is both is listed once.
+    """
     words = np.concatenate([[0], np.cumsum(size)])
-    ends = np.maximum(np.searchsorted(words, words[:-1] + min_words), np.arange(len(size)) + 2)
-    last = np.repeat(rows[1:], np.diff(rows))
-    return np.where(ends <= last, ends, 0)
+    at = np.arange(len(size))
+    ends = np.searchsorted(words, words[:-1] + min_words)
+    begins = np.searchsorted(words, words[1:] - min_words, "right") - 1
+    low, high = np.repeat(rows[:-1], np.diff(rows)), np.repeat(rows[1:], np.diff(rows))
+    onward = np.flatnonzero(ends <= high)
+    back = np.flatnonzero((begins >= low) & (ends[begins] != at + 1))
+    return np.concatenate([onward, begins[back]]), np.concatenate([ends[onward], back + 1])
 
 
-def _runs(texts: Texts, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, sentence number in it, hash) of every run of sentences."""
+def _runs(texts: Texts, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, first sentence in it, end, hash) of every run of sentences."""
     _, hashes, size, rows = sentences(texts)
-    ends = run_ends(size, rows, min_words)
-    begin = np.flatnonzero(ends)
-    run, length = np.zeros(len(begin), np.uint64), ends[begin] - begin
+    begin, end = find_runs(size, rows, min_words)
+    run, length = np.zeros(len(begin), np.uint64), end - begin
     for k in range(int(length.max(initial=0))):
         on = np.flatnonzero(length > k)
         run[on] = run[on] * _BASE + hashes[begin[on] + k]
     text = np.repeat(np.arange(len(texts)), np.diff(rows))[begin]
-    return text, begin - rows[text], mix(run)
+    return text, begin - rows[text], end - rows[text], mix(run)
 
 
 def repeated_runs(docs: DataFrame, doc_id: str, text: str, min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc, digest, starts): sentence numbers at which a run begins that came before elsewhere."""
+    """(doc, digest, spans): the runs that came before elsewhere.
+
+    A span is its first sentence's number times 2^32, plus the number after its last.
+    """
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def find(batch):
         for texts in chunks(batch.column(1)):
-            row, sentence, run = _runs(texts, min_words)
+            row, begin, end, run = _runs(texts, min_words)
             at = pa.array(row + texts.first)
             yield [pa.array(to_signed(run)), batch.column(0).take(at), batch.column(2).take(at),
-                   pa.array(sentence.astype(np.int32))]
+                   pa.array(begin << 32 | end)]
 
     runs = scan(docs, [doc_id, text, F.xxhash64(text).alias("digest")], find,
-                f"run bigint, doc {kind}, digest bigint, sentence int")
-    place = F.struct("doc", "digest", "sentence")
+                f"run bigint, doc {kind}, digest bigint, span bigint")
+    place = F.struct("doc", "digest", "span")
     # stored, so that the join can split a run that very many documents hold
     first = materialize(runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
         ~F.col("first").eqNullSafe(F.col("last"))).select("run", "first"))
     later = runs.join(first, "run").where(~place.eqNullSafe(F.col("first")))
-    return later.groupBy("doc", "digest").agg(F.collect_set("sentence").alias("starts"))
+    return later.groupBy("doc", "digest").agg(F.collect_set("span").alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -107,13 +117,12 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     joined = rows.join(repeated, F.col("doc").eqNullSafe(F.col("in_doc")) & (F.xxhash64("text") == F.col("in_text")),
                        "left")
 
-    def cut(column: pa.Array, starts: pa.Array) -> pa.Array:
+    def cut(column: pa.Array, spans: pa.Array) -> pa.Array:
         out, total, removed = [], [], []
         for texts in chunks(column):
-            begin, _, size, rows = sentences(texts)
-            ends = run_ends(size, rows, min_words) - np.repeat(rows[:-1], np.diff(rows))
+            begin, _, _, rows = sentences(texts)
             for row in range(len(texts)):
-                number, covered = texts.first + row, starts[texts.first + row].as_py()
+                number, covered = texts.first + row, spans[texts.first + row].as_py()
                 n = int(rows[row + 1] - rows[row])
                 total.append(n)
                 if not covered:
@@ -121,8 +130,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     removed.append(0)
                     continue
                 gone = np.zeros(n, bool)
-                for sentence in covered:
-                    gone[sentence:ends[rows[row] + sentence]] = True
+                for span in covered:
+                    gone[span >> 32:span & 0xFFFFFFFF] = True
                 low, high = int(texts.offsets[row]), int(texts.offsets[row + 1])
                 edges = [*begin[rows[row]:rows[row + 1]].tolist(), high]
                 kept = [texts.data[low:edges[0]].tobytes()]
@@ -133,7 +142,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                                            pa.array(removed, pa.int64())], ["text", "n_sentences", "n_removed"])
 
     clean = F.arrow_udf(cut, "text string, n_sentences bigint, n_removed bigint")
-    cleaned = joined.select("row", clean(F.col("text"), F.col("starts")).alias("clean")).select(
+    cleaned = joined.select("row", clean(F.col("text"), F.col("spans")).alias("clean")).select(
         *[F.col(f"row.`{c}`").alias(c) for c in docs.columns if c not in ("n_sentences", "n_removed", text)],
         F.col("clean.text").alias(text), "clean.n_sentences", "clean.n_removed")
     order = [c for c in docs.columns if c not in ("n_sentences", "n_removed")]
