@@ -2,7 +2,8 @@
 
 One pass reads the tags of a page and keeps the open elements.  End tags that
 HTML lets authors leave out are implied: a new list item closes the last one, a
-block closes an open paragraph, and so on.  Text of elements that are not
+block closes an open paragraph, the first thing that cannot stand in the head
+closes the head, and so on.  Text of elements that are not
 shown (scripts, styles, the head, ``hidden`` or ``display:none``) is dropped and all
 other text is kept, menus and footers too.
 
@@ -51,6 +52,8 @@ IMPLIED_END = {
 }
 IMPLIED_END = {tag: (frozenset(closed.split()), frozenset(limit.split())) for tag, (closed, limit) in IMPLIED_END.items()}
 PARAGRAPH_LIMIT = frozenset("td th table li caption button object".split())
+# All that a head can hold; any other element, and any text, ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta title style script noscript template noframes".split())
 
 
 class Lines:
@@ -141,6 +144,8 @@ class Page:
         self.count: Counter = Counter()
 
     def start(self, tag: str, attributes: str) -> None:
+        if tag == "body" or self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.end("head")
         if tag in BLOCKS:
             self.close_within(frozenset(["p"]), PARAGRAPH_LIMIT)
         if tag in IMPLIED_END:
@@ -230,6 +235,8 @@ class Page:
             element.lines.end_line(element.tag in SPACED and not (element.tag in ("ul", "ol") and self.depth() > 0))
 
     def text(self, text: str) -> None:
+        if self.open[-1].tag == "head" and SPACE.sub("", text):
+            self.end("head")
         element = self.open[-1]
         if not element.hidden and text:
             element.lines.write(unescape(text) if "&" in text else text, element.pre)
