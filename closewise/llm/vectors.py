@@ -3,8 +3,10 @@
 A few vectors serve as reference points ("pivots").  Each vector is described
 by its nearest pivots in order, and stands in the inverted list of each of
 them.  Vectors with high cosine see the same pivots nearby, so pairs that share
-enough of them are retrieved from the lists and verified by their cosine in
-double precision.
+any of them are retrieved from the lists and verified by their cosine in double
+precision.  No two pivots lie within twice the angle of a link.  A large group of
+near copies thus has one pivot, which all its members share; were there many,
+each member would have others nearest, and links between them would be missed.
 
 Equal vectors are one from the start and count by their number.  Long lists are
 compared in blocks, so no task holds a whole list, and a block returns each
@@ -30,7 +32,6 @@ from closewise.session import materialize
 
 MIN_COSINE = 0.95
 NEAREST = 8
-MIN_SHARED = 2
 MAX_PIVOTS = 8192
 BLOCK = 2000
 
@@ -49,6 +50,16 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
 
+def spread_apart(unit: np.ndarray, count: int, min_cosine: float) -> np.ndarray:
+    """The first ``count`` of the unit rows that lie further than twice the angle of ``min_cosine`` from those before."""
+    free, chosen = np.ones(len(unit), bool), []
+    while len(chosen) < count and free.any():
+        chosen.append(int(free.argmax()))
+        free &= unit @ unit[chosen[-1]] < 2 * min_cosine**2 - 1
+        free[chosen[-1]] = False
+    return unit[chosen]
+
+
 def _forest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     """The least node that each of ``n`` nodes reaches over the links a-b."""
     label = np.arange(n)
@@ -86,25 +97,31 @@ def _compare(width: int, min_cosine: float):
     """Links of one block, or between two blocks, of a pivot's list."""
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("part")
         pivot, low_part, high_part = (table[name][0].as_py() for name in ("pivot", "low", "high"))
-        ids, copies, part = (table[name].to_numpy() for name in ("id", "copies", "part"))
-        unit = _matrix(table["vector"], width)
+        # a pair stands in the list of every pivot it shares; the first of them reports it
         near = np.vstack(table["near"].to_numpy())
+        earlier = near < pivot
+        # so vectors that have the commonest earlier pivot need no comparison with each other, and go last
+        done = (near == np.bincount(near[earlier]).argmax()).any(axis=1) if earlier.any() else np.zeros(len(near), bool)
+        order = np.lexsort((done, table["part"].to_numpy()))
+        table, near, earlier, done = table.take(pa.array(order)), near[order], earlier[order], done[order]
+        ids, copies, part = (table[name].to_numpy() for name in ("id", "copies", "part"))
+        unit, some_earlier = _matrix(table["vector"], width), earlier.any(axis=1)
         n, split = len(ids), int(np.searchsorted(part, low_part, "right"))
+        new, new_beyond = int((~done[:split]).sum()), int((~done[split:]).sum())
         links, found = np.zeros(n, np.int64), []
-        for start in range(0, split if low_part < high_part else n, 256):
-            end = min(start + 256, split) if low_part < high_part else start + 256
+        for start in range(0, split if low_part < high_part else new, 256):
+            end = min(start + 256, split)
             first = split if low_part < high_part else start
-            a, b = np.nonzero(unit[start:end] @ unit[first:].T >= min_cosine)
+            last = n if start < new else split + new_beyond
+            a, b = np.nonzero(unit[start:end] @ unit[first:last].T >= min_cosine)
             a, b = a + start, b + first
             a, b = a[a < b], b[a < b]
-            same = near[a][:, :, None] == near[b][:, None, :]
-            shared = same.any(axis=2)
-            # a pair stands in the list of every pivot it shares; the first of them reports it
-            reports = np.where(shared, near[a], np.iinfo(np.int32).max).min(axis=1, initial=np.iinfo(np.int32).max) == pivot
-            good = reports & (shared.sum(axis=1) >= min(MIN_SHARED, near.shape[1]))
-            a, b = a[good], b[good]
+            both = np.flatnonzero(some_earlier[a] & some_earlier[b])
+            shared = (near[a[both]][:, :, None] == near[b[both]][:, None, :]) & earlier[a[both]][:, :, None]
+            reports = np.ones(len(a), bool)
+            reports[both] = ~shared.any(axis=(1, 2))
+            a, b = a[reports], b[reports]
             np.add.at(links, a, copies[b])
             np.add.at(links, b, copies[a])
             found.append((a, b))
@@ -127,8 +144,10 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: s
         F.min("row_id").alias("id"), F.count(F.lit(1)).alias("copies")))
     n, width = distinct.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     wanted = min(MAX_PIVOTS, max(1, round(4 * math.sqrt(n))))
-    sample = distinct.orderBy(F.xxhash64("vector"), "id").limit(wanted).select("vector").toArrow()["vector"]
-    index = _index(distinct, _matrix(sample, width) if len(sample) else np.ones((1, width)))
+    # twice as many are drawn, since those close to another are passed over
+    sample = distinct.orderBy(F.xxhash64("vector"), "id").limit(2 * wanted).select("vector").toArrow()["vector"]
+    pivots = spread_apart(_matrix(sample, width), wanted, min_cosine) if len(sample) else np.ones((1, width))
+    index = _index(distinct, pivots)
     lists = materialize(index)
     sizes = lists.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
     blocks = (lists.join(sizes, "pivot").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
