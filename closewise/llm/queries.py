@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from closewise.llm import (decontamination, html_text, licenses, minhash, packing, repeated_bytes, secrets,
                            sentence_dedup, toxicity, vectors)
+from closewise.session import materialize
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,8 +44,16 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document packed into training sequences."""
-    return packing.pack(_table(spark, folder, "documents"))
+    """Every document packed into training sequences, none of which holds two near copies."""
+    # rows get a key of their own, stored so that it stays the same, since ids may be missing or repeated
+    docs = materialize(_table(spark, folder, "documents").select(
+        "doc_id", "source", "text", F.monotonically_increasing_id().alias("row")))
+    groups = minhash.near_duplicates(docs, "row", shingle=2)
+    # a text without words is in no group, but its exact copies still exclude each other
+    cluster = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("digest"))
+    rows = docs.select("row", "doc_id", "source", F.octet_length("text").alias("length"), F.xxhash64("text").alias("digest"))
+    rows = materialize(rows.join(groups, "row").select("doc_id", "source", "length", cluster.alias("cluster")))
+    return packing.pack(rows, F.col("length"), cluster=F.col("cluster"))
 
 
 def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
