@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closewise.llm import (decontamination, html_text, licenses, minhash, packing, repeated_bytes, secrets,
-                           sentence_dedup, toxicity, vectors)
+from closewise.llm import (decontamination, fill_in_middle, html_text, languages, licenses, minhash, packing,
+                           repeated_bytes, secrets, sentence_dedup, toxicity, vectors)
 from closewise.session import materialize
 
 
@@ -80,3 +80,21 @@ def unrepeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without the 400-byte strings found elsewhere."""
     cut = repeated_bytes.remove_repeated_bytes(_table(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, and the text that is rebuilt from it."""
+    cut = fill_in_middle.fill_in_middle(_table(spark, folder, "documents").select("doc_id", "text"))
+    restored = fill_in_middle.restore(F.col("example.text"), F.col("example.form"))
+    return cut.select("doc_id", "example.n", "example.form", "example.prefix_chars", "example.middle_chars",
+                      F.sha2("example.text", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned outside a held-out fifth of the ids."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = languages.fit(docs.where(~held_out))
+    named = languages.identify(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+    return named.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score",
+                        "language.rejected")
