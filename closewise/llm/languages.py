@@ -18,13 +18,15 @@ from __future__ import annotations
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closewise.functions.lookups import literal_map, map_value
+
 UNDETERMINED = "und"
 
-# The sample behind each language's dictionary: this many different texts at
-# most, of each its first characters, and this many bytes in all.
+# The sample behind each language's dictionary: about this many different texts,
+# of each its first characters, and at most this many bytes in all.
 SAMPLE_TEXTS = 400
 SAMPLE_CHARS = 600
 DICTIONARY_BYTES = 64 << 10
@@ -58,17 +60,18 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageMode
     model is the same on every run.
     """
     known = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).where(
-        F.col("lang").isNotNull() & (F.length("text") > 0))
-    hashed = known.select("lang", F.xxhash64("text").alias("hash"), "text")
-    # hashes alone are ranked, so texts are read again but never shuffled
-    counted = hashed.groupBy("lang", "hash").agg(F.count(F.lit(1)).alias("n"))
-    order = Window.partitionBy("lang").orderBy("hash")
-    chosen = counted.select("lang", "hash", F.row_number().over(order).alias("place")).where(F.col("place") <= SAMPLE_TEXTS)
-    excerpts = hashed.join(chosen, ["lang", "hash"]).groupBy("lang", "place").agg(
-        F.min(F.substring("text", 1, SAMPLE_CHARS)).alias("text"))
-    frequent = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES)
-    samples: dict[str, list] = {row.lang: [] for row in frequent.collect()}
-    for row in excerpts.where(F.col("lang").isin(list(samples))).orderBy("lang", "place").collect():
+        F.col("lang").isNotNull() & (F.length("text") > 0)).withColumn("hash", F.xxhash64("text"))
+    frequent = known.groupBy("lang").agg(
+        F.count(F.lit(1)).alias("n"), F.approx_count_distinct("hash").alias("different")).orderBy(
+            F.desc("n"), "lang").limit(MAX_LANGUAGES).collect()
+    if not frequent:
+        return []
+    # texts whose hash lies in the lowest part, as large a part as gives the wanted number of different ones
+    part = literal_map([(row.lang, SAMPLE_TEXTS / row.different) for row in frequent], "string", "double")
+    drawn = known.where(F.pmod("hash", F.lit(1 << 40)) < map_value(part, F.col("lang")) * (1 << 40))
+    excerpts = drawn.groupBy("lang", "hash").agg(F.min(F.substring("text", 1, SAMPLE_CHARS)).alias("text"))
+    samples: dict[str, list] = {row.lang: [] for row in frequent}
+    for row in excerpts.orderBy("lang", "hash").collect():
         samples[row.lang].append(letters(row.text))
     return [(name, b" ".join(parts)[:DICTIONARY_BYTES]) for name, parts in samples.items()]
 
