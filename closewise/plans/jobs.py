@@ -12,8 +12,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closewise import schemas
@@ -25,7 +24,7 @@ from closewise.operators.conform import LEDGER_FACT_COLUMNS, Codebook, conform_l
 from closewise.operators.ranking import rankable_months
 from closewise.plans.close import Close
 from closewise.session import materialize, run_folder
-from closewise.sources import sinks
+from closewise.sources import sinks, storage
 
 SUMMARY_TABLE = "summary_report"
 RANKING_TABLE = "ranking_report"
@@ -176,22 +175,52 @@ def backfill_close(spark: SparkSession, source_dir: str, months: list | None = N
     return read_report(spark, out_dir, SUMMARY_TABLE).where(F.col("month_key").isin(months))
 
 
-def add_arrivals(spark: SparkSession, gl: DataFrame, codes: Codebook, facts_dir: str) -> None:
-    """Append the postings that arrived since the last call to the ledger fact, each once.
+def _by_day(postings: DataFrame, suffix: str) -> DataFrame:
+    """A count and a digest of the postings that arrived on each day; NULL is a day of its own."""
+    digest = F.sum(F.xxhash64("entry_id").cast("decimal(38,0)"))
+    return postings.groupBy(F.to_date("posted_at").alias("day")).agg(
+        F.count(F.lit(1)).alias(f"rows_{suffix}"), digest.alias(f"digest_{suffix}"))
 
-    Every call writes one folder, named by the latest arrival it holds; what is
-    newer than the latest folder has not been added yet.
+
+def _on_days(days: list) -> Column:
+    known = F.to_date("posted_at").isin([d for d in days if d is not None])
+    return F.coalesce(known, F.lit(False)) | (F.col("posted_at").isNull() if None in days else F.lit(False))
+
+
+def add_arrivals(spark: SparkSession, gl: DataFrame, codes: Codebook, facts_dir: str) -> int | None:
+    """Append the postings of ``gl`` that the ledger fact does not hold yet, each as often as it was exported.
+
+    Days of arrival on which both agree are left alone; on the others postings
+    are compared by ``entry_id`` and number of copies.  So a posting is added
+    once whatever its time, also one without a time or delivered with an old
+    one.  Every call that finds new postings writes one folder.
+
+    Returns the first month with a new posting that a time of publication cannot
+    reveal: one without a time, or older than what the fact already held.
     """
-    arrived = F.unix_micros(F.col("posted_at").cast("timestamp"))
     target = f"{facts_dir}/fact_txn"
-    try:
-        known = spark.read.parquet(target).agg(F.max("arrived_through")).first()[0]
-        gl = gl.where(arrived > known)
-    except AnalysisException:  # the first arrivals found the table
-        pass
-    latest = gl.agg(F.max(arrived)).first()[0]
-    if latest is not None:
-        sinks.replace_table(conform_ledger(gl, codes), f"{target}/arrived_through={latest}", ("month_key",))
+    earlier = storage.entries(spark, target)
+    new, newest = gl, None
+    if earlier:
+        fact = spark.read.parquet(target)
+        newest = fact.agg(F.max("posted_at")).first()[0]
+        days = _by_day(gl, "exported").alias("e").join(_by_day(fact, "held").alias("h"), F.expr("e.day <=> h.day"), "left")
+        changed = [r[0] for r in days.where("rows_held IS NULL OR rows_exported <> rows_held OR digest_exported <> digest_held")
+                   .select("e.day").collect()]
+        if not changed:
+            return None
+        held = fact.where(_on_days(changed)).groupBy("entry_id").agg(F.count(F.lit(1)).alias("held"))
+        exported = gl.where(_on_days(changed)).groupBy(*gl.columns).agg(F.count(F.lit(1)).alias("exported"))
+        missing = exported.alias("x").join(held.alias("h"), F.expr("x.entry_id <=> h.entry_id"), "left").select(
+            "x.*", (F.col("exported") - F.coalesce("held", F.lit(0))).alias("missing")).where("missing > 0")
+        new = missing.withColumn("copies", F.explode(F.sequence(F.lit(1).cast("long"), "missing"))).select(*gl.columns)
+    folder = f"{target}/arrival={len(earlier) + 1:06d}"
+    sinks.replace_table(conform_ledger(new, codes, keep=("posted_at",)), folder, ("month_key",))
+    added = spark.read.parquet(folder)
+    if newest is None:
+        return None
+    unseen = F.col("posted_at").isNull() | (F.col("posted_at") <= F.lit(newest))
+    return added.where(unseen & (F.col("funding_id") > 0)).agg(F.min("month_key")).first()[0]
 
 
 def refresh_close(spark: SparkSession, source_dir: str, out_dir: str, facts_dir: str) -> DataFrame:
@@ -202,11 +231,15 @@ def refresh_close(spark: SparkSession, source_dir: str, out_dir: str, facts_dir:
     when nothing arrived.
     """
     close = Close.from_folder(spark, source_dir)
-    add_arrivals(spark, close.feeds.gl_postings, close.codes, facts_dir)
-    commits = spark.read.schema(schemas.COMMITS).parquet(f"{out_dir}/{sinks.COMMITS_TABLE}").select(
-        F.lit("monthly_close").alias("procedure_name"), F.lit("INFO").alias("log_level"), "month_key", "run_id",
-        F.col("committed_at").alias("log_time"))
-    stale = sorted(r.month_key for r in close_calendar(commits, close.ledger, 0).where("is_stale").collect())
+    unseen_from = add_arrivals(spark, close.feeds.gl_postings, close.codes, facts_dir)
+    published = [c for c in sinks.current(sinks.commits(spark, out_dir)) if c.table_name == SUMMARY_TABLE]
+    runs = spark.createDataFrame([("monthly_close", "INFO", c.month_key, c.number, c.committed_at) for c in published],
+                                 "procedure_name string, log_level string, month_key int, run_id long, log_time timestamp_ntz")
+    ledger = spark.read.parquet(f"{facts_dir}/fact_txn")
+    stale = {r.month_key for r in close_calendar(runs, ledger, 0).where("is_stale").collect()}
+    if unseen_from is not None:
+        stale |= {c.month_key for c in published if c.month_key >= unseen_from}
+    stale = sorted(stale)
 
     def figures(name: str) -> DataFrame:
         rows = read_report(spark, out_dir, SUMMARY_TABLE).where(F.col("month_key").isin(stale))
@@ -220,6 +253,11 @@ def refresh_close(spark: SparkSession, source_dir: str, out_dir: str, facts_dir:
     return before.join(figures("amount_after"), ["month_key", "area_key", "report_id"], "full_outer")
 
 
+def clean_up_reports(spark: SparkSession, out_dir: str) -> list[str]:
+    """Delete replaced publications of both reports below ``out_dir`` and join small files (see ``sinks.clean_up``)."""
+    return sinks.clean_up(spark, out_dir, REPORT_SCHEMAS)
+
+
 # fact table, key column, dimension and its key
 RELATIONSHIPS = (
     ("fact_txn", "area_key", "dim_area", "area_id"), ("fact_txn", "funding_id", "dim_report_line", "funding_id"),

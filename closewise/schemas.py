@@ -128,8 +128,9 @@ RANKING_REPORT = _struct(
                                          "rank_ptkd", "fin_score", "rank_fin", "final_score", "rank_final")],
 )
 
-# One row per month of a publication; its tables are visible once these rows are.
-COMMITS = _struct(("run_id", StringType()), ("month_key", IntegerType()), ("committed_at", TimestampNTZType()))
+# One row per table and month of a publication; its rows are visible once these are.
+COMMITS = _struct(("table_name", StringType()), ("month_key", IntegerType()), ("publication", LongType()),
+                  ("run_id", StringType()), ("committed_at", TimestampNTZType()))
 
 RUN_LOG = _struct(
     ("id", StringType()),

@@ -40,3 +40,28 @@ def test_refresh_closes_stale_months_again_and_only_once(spark):
     assert jobs.refresh_close(spark, path, out, facts).count() == 0
     assert spark.read.parquet(f"{facts}/fact_txn").count() == gl.count()
     assert spark.read.parquet(f"{out}/run_log").count() == log == 1
+
+
+def test_arrivals_without_a_time_or_with_an_old_one_are_added_once(spark):
+    path = data_dir("sf0.001")
+    facts = run_folder(spark, "t-arrivals")
+    close = Close.from_folder(spark, path)
+    gl = close.feeds.gl_postings.where("entry_id % 7 = 0")
+    assert jobs.add_arrivals(spark, gl, close.codes, facts) is None
+
+    def made_up(entry_id, posted_at, copies=1):
+        row = gl.where("transaction_date is not null and amount is not null").limit(1)
+        changed = row.withColumns({"entry_id": F.lit(entry_id), "posted_at": F.lit(posted_at).cast("timestamp_ntz"),
+                                   "account_code": F.lit(702000030001), "transaction_date": F.lit(dt.date(2023, 3, 5))})
+        return changed.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("n")
+
+    # postings made up for the test: without a time, with an old time, and exported twice
+    grown = gl.unionByName(made_up(-1, None)).unionByName(made_up(-2, dt.datetime(2023, 1, 5))).unionByName(
+        made_up(-3, dt.datetime(2023, 12, 1), copies=2))
+    assert jobs.add_arrivals(spark, grown, close.codes, facts) == 202503
+    assert jobs.add_arrivals(spark, grown, close.codes, facts) is None
+
+    def counts(rows):
+        return {r.entry_id: r["count"] for r in rows.groupBy("entry_id").count().collect()}
+
+    assert counts(spark.read.parquet(f"{facts}/fact_txn")) == counts(grown)
