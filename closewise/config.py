@@ -64,6 +64,15 @@ RETURN_ON_FUNDING_LINE = 25
 PROFIT_PER_HEAD_LINE = 26
 NPL_RATIO_LINE = 27
 
+# The ratios as formulas: Ln is line n of the statement, other names are allocation drivers.
+RATIO_FORMULAS = {
+    COST_INCOME_LINE: "-L5 / L4 * 100",
+    MARGIN_LINE: "L1 / (L7 + L17) * 100",
+    RETURN_ON_FUNDING_LINE: "-L1 / L8 * 100",
+    PROFIT_PER_HEAD_LINE: "L1 / L2 * 100",
+    NPL_RATIO_LINE: "(cum_wo + npl_grp345) / (cum_wo + debt_aft_wo_month) * 100",
+}
+
 # Report-line group number (funding_parent_id) -> the line it rolls up into.
 GROUP_PARENT_LINE = {1: 1, 2: 4, 3: 7, 4: 8, 5: 9, 6: 5, 7: 3}
 
@@ -99,3 +108,5 @@ class CloseRules:
     # A missing metric ranks last on every rank instead of first on the
     # descending ones.
     nulls_worst: bool = False
+    # Managers count from the day they joined instead of in every month alike.
+    dated_headcount: bool = False

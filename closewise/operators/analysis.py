@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from closewise.config import CloseRules
 from closewise.functions.months import expand_to_report_months, next_month
 from closewise.functions.ranks import ordered_offsets
 from closewise.operators.ranking import AVERAGES
-from closewise.operators.statement import POST, PRE, share_for_line
+from closewise.operators.statement import POST, PRE, exact_sum, share_for_line
 
 MONEY_SUM = "decimal(38,2)"
 
@@ -107,6 +108,12 @@ def statement_drilldown(ledger: DataFrame, leaves: DataFrame, shares: DataFrame,
     return allocated.unionByName(spread).withColumns({c: F.col(c).cast("int") for c in key})
 
 
+def _monthly_loans(loans: DataFrame) -> DataFrame:
+    """Each loan once a month, with its worst group and largest principal."""
+    return loans.groupBy("application_id", "month_key").agg(
+        F.max("max_bucket").alias("from_group"), F.max("outstanding_principal").alias("principal"))
+
+
 def debt_group_migration(loans: DataFrame) -> DataFrame:
     """Roll rates: where each month's loans of a debt group stand in the next calendar month.
 
@@ -114,8 +121,7 @@ def debt_group_migration(loans: DataFrame) -> DataFrame:
     ``to_group`` is NULL for loans without a row in the next month.  The last
     month, and any before a gap in the snapshots, has no next month to show.
     """
-    monthly = loans.groupBy("application_id", "month_key").agg(
-        F.max("max_bucket").alias("from_group"), F.max("outstanding_principal").alias("principal"))
+    monthly = _monthly_loans(loans)
     later = Window.partitionBy("application_id").orderBy("month_key")
     following = next_month(F.col("month_key"))
     moved = monthly.withColumn("to_group", F.when(F.lead("month_key").over(later) == following,
@@ -127,6 +133,52 @@ def debt_group_migration(loans: DataFrame) -> DataFrame:
     return shown.withColumn("share", F.col("loans") / F.sum("loans").over(Window.partitionBy("month_key", "from_group")))
 
 
+DEBT_GROUPS = (1, 2, 3, 4, 5)
+
+
+def forecast(balances: dict, rates: dict, horizon: int) -> list[dict]:
+    """``balances`` by group now and after each month of moving on by ``rates`` {(from, to): share}.
+
+    What reaches the group None has left for good; a group without rates stays.
+    """
+    groups = sorted({*DEBT_GROUPS, *balances, *(g for move in rates for g in move)} - {None}) + [None]
+    place = {group: i for i, group in enumerate(groups)}
+    moves = np.eye(len(groups))
+    for group in {source for source, _ in rates} - {None}:
+        moves[place[group]] = [rates.get((group, target), 0.0) for target in groups]
+    now = np.array([float(balances.get(group) or 0) for group in groups])
+    months = [now]
+    for _ in range(horizon):
+        months.append(months[-1] @ moves)
+    return [dict(zip(groups, month.tolist(), strict=True)) for month in months]
+
+
+def debt_group_forecast(loans: DataFrame, horizon: int = 12) -> DataFrame:
+    """How the principal of the latest month spreads over debt groups if loans keep moving as they last did.
+
+    The loans are reduced to one balance per group and the latest roll rates,
+    a few dozen numbers; the months ahead are powers of that matrix.
+    """
+    spark = loans.sparkSession
+    schema = "months_ahead int, month_key int, debt_group int, principal double"
+    latest = loans.agg(F.max("month_key")).first()[0]
+    if latest is None:
+        return spark.createDataFrame([], schema)
+    current = _monthly_loans(loans.where(F.col("month_key") == latest)).groupBy("from_group").agg(
+        F.sum("principal").cast("double").alias("principal"))
+    moved = debt_group_migration(loans)
+    last = moved.groupBy("from_group", "to_group").agg(F.max(F.struct("month_key", "share")).alias("m")).select(
+        "from_group", "to_group", "m.*").collect()
+    month = max((r.month_key for r in last), default=None)
+    rates = {(r.from_group, r.to_group): r.share for r in last if r.month_key == month}
+    ahead = forecast({r.from_group: r.principal for r in current.collect()}, rates, horizon)
+    keys = [latest]
+    for _ in range(horizon):
+        keys.append(keys[-1] + (89 if keys[-1] % 100 == 12 else 1))
+    return spark.createDataFrame([(n, keys[n], group, amount) for n, groups in enumerate(ahead)
+                                  for group, amount in groups.items()], schema)
+
+
 def vintage_write_offs(loans: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """How much of its starting principal each cohort of loans has written off by every later month.
 
@@ -179,6 +231,24 @@ def close_calendar(runs: DataFrame, ledger: DataFrame, shift_years: int) -> Data
                          postings.alias("late_postings"), (postings > 0).alias("is_stale"))
 
 
+def compare_statements(current: DataFrame, scenarios: dict[str, DataFrame]) -> DataFrame:
+    """Every after-allocation figure of today's statement beside the same figure under each scenario.
+
+    Repeated report rows are added up; a figure that only one side has is NULL on the other.
+    """
+    figure = ["area_key", "report_id"]
+
+    def figures(summary: DataFrame, name: str) -> DataFrame:
+        return summary.groupBy(*figure).agg(exact_sum(F.col(POST)).alias(name))
+
+    out = None
+    for name, summary in scenarios.items():
+        both = figures(current, "current_amount").join(figures(summary, "scenario_amount"), figure, "full_outer")
+        part = both.select(F.lit(name).alias("scenario"), *figure, "current_amount", "scenario_amount")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def manager_peer_bands(managers: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Each manager's averages against the quartiles of the region's managers in that month.
 

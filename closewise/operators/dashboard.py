@@ -110,6 +110,28 @@ def approx_distinct_loans(loans: DataFrame, relative_error: float = 0.01) -> Dat
         F.count(F.lit(1)).alias("rows"))
 
 
+# 2^14 registers a sketch: 16 KB at most, with a standard error under 1%.
+SKETCH_SIZE = 14
+
+
+def loan_sketches(loans: DataFrame) -> DataFrame:
+    """One mergeable sketch of the loan ids for each month and area."""
+    return loans.where(F.col("month_key").isNotNull()).groupBy("month_key", "area_key").agg(
+        F.hll_sketch_agg("application_id", SKETCH_SIZE).alias("sketch"))
+
+
+def distinct_loans_by_period(sketches: DataFrame) -> DataFrame:
+    """Approximate number of different loans per area over every span of months, from ``loan_sketches`` alone."""
+    months = sorted(r[0] for r in sketches.select("month_key").distinct().collect())
+    spans = [F.struct(F.lit(a).alias("from_month"), F.lit(b).alias("to_month")) for a in months for b in months if a <= b]
+    if not spans:
+        return sketches.select(F.col("month_key").alias("from_month"), F.col("month_key").alias("to_month"), "area_key",
+                               F.lit(0.0).alias("approx_loans"))
+    covering = F.filter(F.array(*spans), lambda s: F.col("month_key").between(s["from_month"], s["to_month"]))
+    return sketches.withColumn("span", F.explode(covering)).groupBy("span.from_month", "span.to_month", "area_key").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("approx_loans"))
+
+
 def approx_balance_quantiles(loans: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of principal per (month, region)."""
     kept = loans.where(F.col("area_key").isNotNull() & F.col("outstanding_principal").isNotNull())

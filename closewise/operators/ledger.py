@@ -10,8 +10,9 @@ those movements by report-month expansion.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closewise.functions.months import expand_to_report_months
@@ -87,3 +88,30 @@ def unmapped_accounts(ledger: DataFrame) -> DataFrame:
                 F.min("month_key").alias("first_month"),
                 F.max("month_key").alias("last_month"),
             ))
+
+
+def ledger_as_known(ledger_with_times: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Cumulative amount per report month, line and area after each day on which a posting for it arrived.
+
+    The ledger is read once, into one row per day of arrival and booking month;
+    running totals are taken over those.  The state at the end of any day is the
+    latest row up to it (``known_at``).
+    """
+    kept = ledger_with_times.where((F.col("funding_id") > 0) & F.col("month_key").isNotNull())
+    daily = keep(kept.groupBy(F.to_date("posted_at").alias("known_on"), "month_key", "funding_id", "area_key").agg(
+        F.sum("amount").cast(MONEY_SUM).alias("amount")))
+    months = [r[0] for r in daily.select("month_key").distinct().collect()]
+    if not months:
+        return daily
+    figure = ["report_month", "funding_id", "area_key"]
+    arrived = expand_to_report_months(daily, months).groupBy("known_on", *figure).agg(F.sum("amount").alias("amount"))
+    so_far = Window.partitionBy(*figure).orderBy("known_on").rowsBetween(Window.unboundedPreceding, 0)
+    return arrived.select("known_on", F.col("report_month").alias("month_key"), "funding_id", "area_key",
+                          F.sum("amount").over(so_far).cast(MONEY_SUM).alias("amount"))
+
+
+def known_at(known: DataFrame, day: dt.date) -> DataFrame:
+    """The figures of ``ledger_as_known`` as they stood at the end of ``day``."""
+    figure = ["month_key", "funding_id", "area_key"]
+    return known.where(F.col("known_on") <= F.lit(day)).groupBy(*figure).agg(
+        F.max_by("amount", "known_on").alias("amount"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closewise import config
-from closewise.functions.months import expand_to_report_months, months_frame, with_report_months
+from closewise.functions.months import expand_to_report_months, first_day_after, months_frame, with_report_months
 from closewise.session import in_one_task
 
 MONEY_SUM = "decimal(38,2)"
@@ -121,6 +121,36 @@ def headcount(roster: DataFrame, areas: DataFrame, months: list) -> DataFrame:
     return with_report_months(in_one_task(both), months).select("month_key", "area_key", "amount_sm")
 
 
+def headcount_by_month(roster: DataFrame, areas: DataFrame, months: list, shift_years: int) -> DataFrame:
+    """Managers on the roster at the end of each report month, per region and for the company (area 0).
+
+    A roster row is valid from its creation until the manager's next row is
+    created; of rows created at the same time the one with the largest id is.
+    So a manager who is listed again moves, and is not counted twice.
+    """
+    later = Window.partitionBy("sm_email").orderBy("rec_created_dt", "sm_id")
+    dated = roster.select("area_key", F.col("rec_created_dt").alias("start"), F.lead("rec_created_dt").over(later).alias("end"))
+    ends = F.array(*[F.struct(F.lit(m).alias("month_key"), F.lit(first_day_after(m, shift_years)).cast("timestamp_ntz").alias("at"))
+                     for m in sorted(set(months))])
+    valid = dated.withColumn("m", F.explode(F.filter(ends, lambda m: (F.col("start") < m["at"]) & (
+        F.col("end").isNull() | (F.col("end") >= m["at"])))))
+    counted = in_one_task(valid.groupBy(F.col("m.month_key").alias("month_key"), "area_key").agg(
+        F.count(F.lit(1)).alias("amount_sm")))
+    company = months_frame(roster.sparkSession, months).join(
+        counted.groupBy("month_key").agg(F.sum("amount_sm").alias("amount_sm")), "month_key", "left").select(
+            "month_key", F.lit(config.COMPANY_AREA).alias("area_key"), F.coalesce("amount_sm", F.lit(0)).alias("amount_sm"))
+    regions = counted.where(F.col("area_key") != config.COMPANY_AREA).join(areas, "area_key", "left_semi")
+    return regions.select("month_key", "area_key", "amount_sm").unionByName(company)
+
+
+def headcount_shares(heads: DataFrame) -> DataFrame:
+    """``heads`` with each region's share of the month's company count, 0 for the company itself."""
+    company = heads.where(F.col("area_key") == config.COMPANY_AREA).select("month_key", F.col("amount_sm").alias("_all"))
+    share = F.when(F.col("area_key") == config.COMPANY_AREA, F.lit(0.0)).otherwise(
+        F.try_divide(F.col("amount_sm").cast("double"), F.col("_all").cast("double")))
+    return heads.join(company, "month_key").select("month_key", "area_key", "amount_sm", share.alias("ratio_sm"))
+
+
 DRIVER_COLUMNS = ("month_key", "area_key", "debt_aft_wo", "debt_aft_wo_grp1", "debt_aft_wo_grp2",
                   "debt_aft_wo_grp2345", "debt_bef_wo_grp2345", "psdn", "amount_sm", "npl_grp345", "cum_wo",
                   "debt_aft_wo_month")

@@ -132,7 +132,7 @@ def _present_sum(parts: list) -> tuple:
     return present, F.when(any_value, total)
 
 
-def _exact_sum(col: Column) -> Column:
+def exact_sum(col: Column) -> Column:
     """Sum of doubles taken in decimal, so the result does not depend on row
     order or partitioning (reruns and backfills give identical values).
     """
@@ -156,8 +156,8 @@ def derived_lines(leaves: DataFrame, drivers: DataFrame, rules: CloseRules = Clo
     sections[17] = (17,)
     for line, members in sorted(sections.items()):
         aggs += [F.count(F.when(is_line(members), F.lit(1))).alias(f"n{line}"),
-                 _exact_sum(F.when(is_line(members), F.col(PRE))).alias(f"pre{line}"),
-                 _exact_sum(F.when(is_line(members), F.col(POST))).alias(f"post{line}")]
+                 exact_sum(F.when(is_line(members), F.col(PRE))).alias(f"pre{line}"),
+                 exact_sum(F.when(is_line(members), F.col(POST))).alias(f"post{line}")]
     wide = leaves.groupBy("month_key", "area_key").agg(*aggs)
     heads = drivers.select("month_key", "area_key", F.col("amount_sm").cast("double").alias("_sm"))
     wide = wide.join(heads, ["month_key", "area_key"], "left")

@@ -44,6 +44,15 @@ class Close:
                     through_month: int | None = None, facts_dir: str | None = None) -> "Close":
         return cls(spark, load_feeds(spark, source_dir), rules, through_month, facts_dir)
 
+    def variant(self, rules: CloseRules | None = None, account_rules: DataFrame | None = None) -> "Close":
+        """The same close under changed rules, which reuses every reduction that the change leaves alone."""
+        feeds = self.feeds if account_rules is None else self.feeds.replace(account_rules=account_rules)
+        other = Close(self.spark, feeds, rules or self.rules, self.through_month, self.facts_dir)
+        other.cells = self.cells
+        if account_rules is None:
+            other.movements = self.movements
+        return other
+
     @cached_property
     def codes(self) -> Codebook:
         return Codebook.from_feeds(self.feeds)
@@ -104,6 +113,8 @@ class Close:
                                       self.rules.keep_sparse)
 
     def headcount(self, months: list) -> DataFrame:
+        if self.rules.dated_headcount:
+            return portfolio.headcount_by_month(self.feeds.staff_roster, self.codes.area_ids, months, self.rules.shift_years)
         return portfolio.headcount(self.feeds.staff_roster, self.codes.area_ids, months)
 
     def drivers(self, months: list) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from closewise import config, schemas
 from closewise.config import DEFAULT_MONTH
 from closewise.functions.months import first_day_after, month_before, months_between, year_to_date
-from closewise.operators import analysis, conform, dashboard, dimensions, ledger, portfolio, quality, statement
+from closewise.operators import (analysis, conform, corrections, dashboard, dimensions, ledger, portfolio, quality,
+                                 reversals, statement, structure)
 from closewise.plans import jobs
 from closewise.plans.close import Close
 from closewise.session import materialize, run_folder
@@ -312,6 +313,40 @@ def close_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.close_calendar(runs, c.ledger, c.rules.shift_years)
 
 
+def ledger_as_known(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write what each cumulative ledger amount was known to be after every day of arrivals, and read it back.
+
+    ``operators.ledger.known_at`` answers any day from that table.
+    """
+    target = f"{out_dir or run_folder(spark, 'as-known')}/ledger_as_known"
+    sinks.replace_table(ledger.ledger_as_known(_close(spark, source_dir).ledger, materialize), target)
+    return spark.read.parquet(target)
+
+
+def headcount_by_month(spark: SparkSession, source_dir: str, months: list | None = None) -> DataFrame:
+    """Managers per region at each month end, counted from the day they joined."""
+    c = _close(spark, source_dir)
+    return portfolio.headcount_shares(portfolio.headcount_by_month(
+        c.feeds.staff_roster, c.codes.area_ids, months or year_to_date(DEFAULT_MONTH), c.rules.shift_years))
+
+
+def restructured_statement(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH,
+                           lines: DataFrame | None = None) -> DataFrame:
+    """The leaf rows of the statement rolled up along ``lines`` (line, parent_line), by default those of the report."""
+    c = _close(spark, source_dir, month)
+    if lines is None:
+        lines = dimensions.dim_report_line(c.feeds.report_lines).select(F.col("funding_id").alias("line"), "parent_line")
+    return structure.restructured_statement(c.statement_parts([month])["_leaves"], lines)
+
+
+def ratio_formulas(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH,
+                   formulas: dict[int, str] = config.RATIO_FORMULAS) -> DataFrame:
+    """Ratios of the statement from ``formulas`` by line number."""
+    c = _close(spark, source_dir, month)
+    table = spark.createDataFrame(list(formulas.items()), "line int, formula string")
+    return structure.ratio_formulas(c.summary([month]), c.statement_parts([month])["_drivers"], c.feeds.report_lines, table)
+
+
 # ---------------------------------------------------------------- ranking
 
 
@@ -409,6 +444,26 @@ def debt_group_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.debt_group_migration(_close(spark, source_dir).loans)
 
 
+def debt_group_forecast(spark: SparkSession, source_dir: str, horizon: int = 12) -> DataFrame:
+    """The loan book by debt group in the coming months, if loans keep moving as they last did."""
+    return analysis.debt_group_forecast(_close(spark, source_dir).loans, horizon)
+
+
+def distinct_loans_by_period(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one sketch of the loans per month and region, and answer every span of months from the sketches."""
+    target = f"{out_dir or run_folder(spark, 'loan-sketches')}/loan_sketches"
+    sinks.replace_table(dashboard.loan_sketches(_close(spark, source_dir).loans), target)
+    return dashboard.distinct_loans_by_period(spark.read.parquet(target))
+
+
+def repair_province_names(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the proposed provinces of misspelt names as a correction table and read it back; the facts stay as they are."""
+    feeds = load_feeds(spark, source_dir)
+    target = f"{out_dir or run_folder(spark, 'provinces')}/province_corrections"
+    sinks.replace_table(corrections.repair_province_names(union_sheets(*feeds.loan_sheets), feeds.provinces), target)
+    return spark.read.parquet(target)
+
+
 def vintage_write_offs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cumulative write-offs of each cohort of new loans."""
     return analysis.vintage_write_offs(_close(spark, source_dir).loans, materialize)
@@ -435,6 +490,15 @@ def loan_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.loan_duplicates(union_sheets(*load_feeds(spark, source_dir).loan_sheets))
 
 
+def match_reversals(spark: SparkSession, postings: DataFrame, days: int = 31, out_dir: str | None = None) -> DataFrame:
+    """Write the pairs of postings that cancel each other and the list of those still open; returns the pairs."""
+    out_dir = out_dir or run_folder(spark, "reversals")
+    sinks.replace_table(reversals.match_reversals(postings, days), f"{out_dir}/reversal_pairs")
+    pairs = spark.read.parquet(f"{out_dir}/reversal_pairs")
+    sinks.replace_table(reversals.open_postings(postings, pairs), f"{out_dir}/open_postings")
+    return pairs
+
+
 def unmapped_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger.unmapped_accounts(_close(spark, source_dir).ledger)
 
