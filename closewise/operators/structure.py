@@ -59,6 +59,7 @@ class Formula:
 
     def __post_init__(self) -> None:
         self.tree = ast.parse(self.text.strip(), mode="eval").body
+        self.column(lambda name: F.lit(0.0))  # refuses anything but arithmetic before a name is looked up
         self.names = {node.id for node in ast.walk(self.tree) if isinstance(node, ast.Name)}
 
     @property

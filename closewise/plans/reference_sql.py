@@ -253,6 +253,62 @@ UNION ALL SELECT 'fact_kpi', (SELECT COUNT(*) FROM loan_sheet0) + (SELECT COUNT(
 UNION ALL SELECT 'kpi_asm', (SELECT COUNT(*) FROM scorecard_feed)"""
 
 
+HEADCOUNT_BY_MONTH_SQL = """WITH ends(month_key, until) AS (VALUES
+  (202501, TIMESTAMP '2023-02-01'), (202502, TIMESTAMP '2023-03-01'), (202503, TIMESTAMP '2023-04-01'),
+  (202504, TIMESTAMP '2023-05-01'), (202505, TIMESTAMP '2023-06-01')),
+latest AS (
+  SELECT e.month_key, r.area_key FROM ends e JOIN staff_roster r ON r.rec_created_dt < e.until
+  QUALIFY row_number() OVER (PARTITION BY e.month_key, r.sm_email ORDER BY r.rec_created_dt DESC, r.sm_id DESC) = 1),
+company AS (SELECT e.month_key, count(l.month_key) AS n FROM ends e LEFT JOIN latest l USING (month_key) GROUP BY 1)
+SELECT month_key, 0 AS area_key, n AS amount_sm, 0.0 AS ratio_sm FROM company
+UNION ALL
+SELECT l.month_key, l.area_key, count(*), count(*)::DOUBLE / c.n FROM latest l JOIN company c USING (month_key)
+WHERE l.area_key IN (SELECT area_id FROM areas WHERE area_id > 0) GROUP BY 1, 2, c.n"""
+
+LEDGER_AS_KNOWN_SQL = f"""WITH {_TXN},
+kept AS (SELECT *, CAST(posted_at AS DATE) AS known_on FROM txn WHERE funding_id > 0 AND month_key IS NOT NULL),
+days AS (
+  SELECT DISTINCT k.known_on, m.month_key, k.funding_id, k.area_key
+  FROM kept k JOIN (SELECT DISTINCT month_key FROM kept) m ON k.month_key <= m.month_key)
+SELECT d.known_on, d.month_key, d.funding_id, d.area_key, sum(k.amount) AS amount
+FROM days d JOIN kept k ON k.funding_id = d.funding_id AND k.area_key IS NOT DISTINCT FROM d.area_key
+  AND k.month_key <= d.month_key AND k.known_on <= d.known_on
+GROUP BY ALL"""
+
+CLOSED_MONTH_ALERTS_SQL = f"""WITH {_TXN},
+once AS (SELECT DISTINCT * FROM txn WHERE funding_id > 0 AND month_key IS NOT NULL),
+closes(report_month, until) AS (VALUES
+  (202501, TIMESTAMP '2023-02-06'), (202502, TIMESTAMP '2023-03-06'), (202503, TIMESTAMP '2023-04-06'),
+  (202504, TIMESTAMP '2023-05-06'), (202505, TIMESTAMP '2023-06-06')),
+parts AS (
+  SELECT report_month, funding_id, area_key, CASE WHEN posted_at >= until THEN posted_at END AS late_at, COALESCE(sum(amount), 0) AS amount
+  FROM once JOIN closes ON month_key <= report_month GROUP BY ALL),
+moved AS (
+  SELECT *, sum(amount) OVER (PARTITION BY report_month, funding_id, area_key ORDER BY late_at) AS moved
+  FROM parts WHERE late_at IS NOT NULL),
+first AS (
+  SELECT * FROM moved WHERE abs(moved) > 100000
+  QUALIFY row_number() OVER (PARTITION BY report_month, funding_id, area_key ORDER BY late_at) = 1)
+SELECT f.report_month AS month_key, f.funding_id, f.area_key, f.late_at AS alert_at, COALESCE(c.amount, 0) AS closed_amount, f.moved
+FROM first f LEFT JOIN parts c ON c.late_at IS NULL AND c.report_month = f.report_month AND c.funding_id = f.funding_id
+  AND c.area_key IS NOT DISTINCT FROM f.area_key"""
+
+REPAIR_PROVINCE_NAMES_SQL = """WITH loans AS (
+  SELECT pos_city FROM loan_sheet0 UNION ALL SELECT pos_city FROM loan_sheet1 UNION ALL SELECT pos_city FROM loan_sheet2),
+names AS (
+  SELECT pos_city, count(*) AS loan_rows, trim(regexp_replace(replace(strip_accents(lower(pos_city)), 'đ', 'd'), '\\s+', ' ', 'g')) AS name
+  FROM loans WHERE pos_city IS NOT NULL AND pos_city NOT IN (SELECT city_name FROM provinces) GROUP BY 1),
+near AS (
+  SELECT n.pos_city, p.city_name, p.area_key, levenshtein(n.name,
+           trim(regexp_replace(replace(strip_accents(lower(p.city_name)), 'đ', 'd'), '\\s+', ' ', 'g'))) AS changes
+  FROM names n CROSS JOIN provinces p),
+nearest AS (
+  SELECT pos_city, min(city_name) AS city_name, min(area_key) AS area_key, min(changes) AS changes
+  FROM (SELECT *, min(changes) OVER (PARTITION BY pos_city) AS least FROM near)
+  WHERE changes = least AND changes <= 1 GROUP BY pos_city HAVING count(*) = 1)
+SELECT n.pos_city, p.city_name, p.area_key, CAST(p.changes AS INTEGER) AS changes, n.loan_rows
+FROM names n LEFT JOIN nearest p USING (pos_city)"""
+
 DIM_AND_FACT_QUERIES = {
     "union_sheets": UNION_SHEETS_SQL,
     "dim_area": DIM_AREA_SQL,
@@ -287,10 +343,14 @@ BY_QUERY = {
     "quarantine_ledger": QUARANTINE_LEDGER_SQL,
     "validate_feeds": VALIDATE_FEEDS_SQL,
     "bucket_mix": BUCKET_MIX_SQL,
+    "headcount_by_month": HEADCOUNT_BY_MONTH_SQL,
+    "ledger_as_known": LEDGER_AS_KNOWN_SQL,
+    "repair_province_names": REPAIR_PROVINCE_NAMES_SQL,
     # The published end states of the publishing and streaming jobs.
     "prepare_facts": PREPARE_FACTS_SQL,
     "replace_table": CONFORM_LEDGER_SQL,
     "ledger_stream_ingest": CONFORM_LEDGER_SQL,
     "loan_stream_ingest": CONFORM_LOANS_SQL,
     "streaming_ledger_totals": MONTHLY_MOVEMENTS_SQL,
+    "closed_month_alerts": CLOSED_MONTH_ALERTS_SQL,
 }

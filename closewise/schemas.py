@@ -132,6 +132,10 @@ RANKING_REPORT = _struct(
 COMMITS = _struct(("table_name", StringType()), ("month_key", IntegerType()), ("publication", LongType()),
                   ("run_id", StringType()), ("committed_at", TimestampNTZType()))
 
+# Running totals of the ledger stream.
+LEDGER_TOTALS = _struct(("month_key", IntegerType()), ("funding_id", IntegerType()), ("area_key", IntegerType()),
+                        ("amount", DecimalType(38, 2)), ("rows", LongType()))
+
 RUN_LOG = _struct(
     ("id", StringType()),
     ("procedure_name", StringType()),
@@ -147,7 +151,7 @@ PUBLISHED = _struct(
 )
 
 __all__ = [
-    "ACCOUNT_RULES", "AREAS", "FEED_SCHEMAS", "GL_POSTINGS", "LOAN_SHEET",
+    "ACCOUNT_RULES", "AREAS", "FEED_SCHEMAS", "GL_POSTINGS", "LEDGER_TOTALS", "LOAN_SHEET",
     "PROVINCES", "PUBLISHED", "COMMITS", "RANKING_REPORT", "REPORT_LINES", "RUN_LOG", "SCORECARD_FEED", "STAFF_ROSTER",
     "SUMMARY_REPORT",
 ]

@@ -9,7 +9,7 @@ from tests.conftest import assert_same_rows, data_dir
 
 # Queries whose reference SQL describes a published end state are tested with the scenarios elsewhere.
 PUBLISHED = {"replace_table", "ledger_stream_ingest", "loan_stream_ingest", "streaming_ledger_totals",
-             "quarantine_ledger", "validate_feeds"}
+             "closed_month_alerts", "quarantine_ledger", "validate_feeds"}
 FUNCTIONS = {"union_sheets": queries.union_sheets_query, "prepare_facts": jobs.prepare_facts}
 NAMES = sorted(n for n in reference_sql.BY_QUERY if n not in PUBLISHED)
 

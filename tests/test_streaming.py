@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from closewise.operators import conform, ledger
@@ -37,7 +40,7 @@ def test_ledger_stream_restart_ingests_each_posting_once(spark):
     got = spark.read.parquet(fact).select(*conform.LEDGER_FACT_COLUMNS)
     assert _rows(got) == _rows(expected)
     batch_totals = ledger.ledger_movements(expected)
-    assert _rows(spark.read.parquet(totals).select(*batch_totals.columns)) == _rows(batch_totals)
+    assert _rows(ingest.read_totals(spark, totals).select(*batch_totals.columns)) == _rows(batch_totals)
 
 
 def test_loan_stream_takes_each_sheet_once_and_rejects_wrong_files(spark):
@@ -63,3 +66,33 @@ def test_loan_stream_takes_each_sheet_once_and_rejects_wrong_files(spark):
     ingest.ingest_loans(spark, landing, close.codes, fact, checkpoint, deliveries)
     assert _rows(ingest.read_loan_fact(spark, fact)) == _rows(close.loans)
     assert outcomes() == ["ingested"] * 3 + ["rejected"] * 2 + ["repeated"]
+
+
+def test_postings_exported_again_are_kept_once_also_after_a_restart(spark):
+    feeds = golden_feeds(spark)
+    codes, base = Close(spark, feeds).codes, run_folder(spark, "t-repeats")
+    landing, fact, checkpoint = f"{base}/landing", f"{base}/fact", f"{base}/ckpt"
+    gl = feeds.gl_postings.dropDuplicates(["entry_id"])
+    for part in (gl.where("entry_id <= 12").union(gl.where("entry_id = 3")), gl.where("entry_id > 8")):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        ingest.ingest_ledger(spark, landing, codes, fact, checkpoint, repeats_within="400 days")
+    assert _rows(spark.read.parquet(fact).select("entry_id")) == _rows(gl.select("entry_id"))
+
+
+def test_one_alert_for_a_closed_figure_that_moves_beyond_the_limit(spark):
+    """Figures made up for the test; January closes on the sixth of February."""
+    def postings(rows):
+        return spark.createDataFrame([(202501, 5, area, Decimal(amount), dt.datetime(2023, *at)) for area, amount, at in rows],
+                                     "month_key int, funding_id int, area_key int, amount decimal(24,2), posted_at timestamp_ntz")
+
+    def after(known, rows):
+        figures, alerts = ingest.moved_figures(postings(rows), known, [202501], Decimal(100), 2, 5)
+        return figures, {tuple(r) for r in alerts.collect()}
+
+    known, alerts = after(spark.createDataFrame([], ingest.FIGURES), [
+        (1, 500, (1, 9)), (None, 40, (2, 5, 23)), (1, 100, (2, 6)), (None, -60, (2, 7))])
+    assert alerts == set()
+    known, alerts = after(known, [(1, 1, (2, 8)), (1, 500, (2, 9)), (1, -601, (2, 9)), (None, -41, (2, 9)), (2, 101, (2, 10))])
+    assert alerts == {(202501, 5, 1, dt.datetime(2023, 2, 8), 500, 101), (202501, 5, None, dt.datetime(2023, 2, 9), 40, -101),
+                      (202501, 5, 2, dt.datetime(2023, 2, 10), 0, 101)}
+    assert after(known, [(1, 9000, (2, 11)), (2, -101, (2, 12)), (2, 900, (2, 13))])[1] == set()
