@@ -5,10 +5,11 @@ assigned a value of 12 characters or more; an access key id; a hexadecimal
 string of 16 digits or more.  Other keys carry no such mark but are random,
 and a byte-pair vocabulary trained on text cannot merge random characters: a
 name or word takes three characters a token or more, a random string under
-two.  Strings of 20 characters or more that mix digits, capitals and small
-letters are therefore encoded, and those with few characters a token are
-reported.  Digests of the usual lengths and UUIDs are known identifiers and
-are left out of this test, as is a string inside a span already found.
+two.  Strings of 20 characters or more are therefore encoded, and those with few
+characters a token are reported.  Readable parts at either end, such as the
+folders before a key in a path, are left out first.  Digests of the usual
+lengths, UUIDs and numbers are known identifiers and are not tested, nor is a
+string inside a span already found.
 
 Spans are code points, end exclusive.  A null or empty text has none.
 """
@@ -35,7 +36,9 @@ MIN_ASSIGNED = 12
 # Runs are maximal, so a least length in the pattern drops just the shorter runs.
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+MIN_RANDOM = 20
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % MIN_RANDOM)
+PART = re.compile(r"[A-Za-z0-9]+")
 
 DIGEST = re.compile(r"(?:[0-9a-f]+|[0-9A-F]+)")
 DIGEST_LENGTHS = (32, 40, 56, 64, 96, 128)
@@ -53,11 +56,9 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 
 
 def is_known_identifier(text: str) -> bool:
-    """A digest of a usual length, a UUID, or a string of one kind of character."""
-    if len(text) in DIGEST_LENGTHS and DIGEST.fullmatch(text) or UUID.fullmatch(text):
-        return True
-    kinds = any(c.isdigit() for c in text), any(c.isupper() for c in text), any(c.islower() for c in text)
-    return sum(kinds) < 2
+    """A digest of a usual length, a UUID, or a string without letters."""
+    return bool(len(text) in DIGEST_LENGTHS and DIGEST.fullmatch(text) or UUID.fullmatch(text)
+                or not any(c.isalpha() for c in text))
 
 
 class Scanner:
@@ -66,12 +67,21 @@ class Scanner:
     def __init__(self, ranks: dict[bytes, int], max_chars_per_token: float = MAX_CHARS_PER_TOKEN):
         self.encoding = tiktoken.Encoding("secrets", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.limit = max_chars_per_token
-        self.is_random = lru_cache(1 << 16)(self._is_random)
+        self.random_part = lru_cache(1 << 16)(self._random_part)
 
-    def _is_random(self, text: str) -> bool:
+    def _is_readable(self, part: str) -> bool:
+        """A known identifier, a single token, or as many characters a token as a word has."""
+        tokens = len(self.encoding.encode_ordinary(part))
+        return tokens == 1 or len(part) >= self.limit * tokens or is_known_identifier(part)
+
+    def _random_part(self, text: str) -> tuple[int, int] | None:
+        """Where a string is random, readable parts at its ends left out; None if it is not."""
         if is_known_identifier(text):
-            return False
-        return len(text) < self.limit * len(self.encoding.encode_ordinary(text))
+            return None
+        odd = [m.span() for m in PART.finditer(text) if not self._is_readable(m[0])]
+        if not odd or (end := odd[-1][1]) - (start := odd[0][0]) < MIN_RANDOM or self._is_readable(text[start:end]):
+            return None
+        return start, end
 
     def spans(self, text: str) -> list[tuple[int, int, int]]:
         """(start, kind, end) in order; ``kind`` is an index of KINDS."""
@@ -83,8 +93,10 @@ class Scanner:
         found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
         covered = list(found)
         for m in CANDIDATE.finditer(text):
-            if not any(a <= m.start() and m.end() <= b for a, _, b in covered) and self.is_random(m[0]):
-                found.append((m.start(), 3, m.end()))
+            if part := self.random_part(m[0]):
+                start, end = m.start() + part[0], m.start() + part[1]
+                if not any(a <= start and end <= b for a, _, b in covered):
+                    found.append((start, 3, end))
         return sorted(found)
 
 
