@@ -3,13 +3,19 @@
 A phrase such as "apache license" names a license wherever its words stand
 together.  A notice is found by its wording instead: the join reports every
 text block that holds at least ``threshold`` of a template's distinct words.
-The join is exact.  Its tokens are ordered by how often they occur in all
-texts, rarest first, and a block is looked at only if
+Notices of different licenses share most of their words, so a template also
+names the words that tell it apart: all of ``needs`` must be in the block and
+none of ``excludes``.
 
-* it holds one of a template's first words in that order (prefix filter; a
+The join is exact.  Template words are ordered by how often they occur in all
+texts, rarest first, and only they count in a block.  A block is compared with a
+template only if
+
+* it holds one of the template's first words in that order (prefix filter; a
   block without any of them cannot reach the threshold),
-* it has enough words (length filter), and
-* the words of the template from that one on still suffice (positional filter).
+* it has enough template words (length filter), and
+* from the first word they share on, in that order, both the template and the
+  block have enough words left (positional filter).
 
 Templates are a short list that every task carries; the texts are scanned in
 place, with no shuffle beyond the counts of the template words.  A block is a
@@ -31,22 +37,45 @@ from closewise.llm.arrow_text import (ALPHANUMERIC, Texts, Words, chunks, find_w
 PHRASES = (("gnu general public license", "gpl"), ("apache license", "apache"), ("cc by", "cc-by"),
            ("mit license", "mit"))
 
-# Usual notices of public licenses, by SPDX id.
+
+
+@dataclass(frozen=True)
+class Notice:
+    """The usual notice of a license, and the words that set it apart from similar ones."""
+
+    label: str
+    text: str
+    needs: str = ""
+    excludes: str = ""
+
+
+# Notices as the licenses' publishers recommend them, by SPDX id.
 TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License "
-                   "is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files, to deal in the Software without restriction"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under the terms of "
-                         "the GNU General Public License as published by the Free Software Foundation"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    Notice("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                         "compliance with the License. You may obtain a copy of the License at", needs="apache 2"),
+    Notice("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License "
+                         "is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND",
+           needs="warranties conditions"),
+    Notice("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+                  "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+                  "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+                  "copies of the Software", needs="sublicense restriction"),
+    Notice("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the "
+                               "GNU General Public License as published by the Free Software Foundation, either version 3 of "
+                               "the License, or (at your option) any later version", needs="gnu 3 later",
+           excludes="lesser affero library"),
+    Notice("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under the terms of the "
+                               "GNU General Public License as published by the Free Software Foundation; either version 2 of "
+                               "the License, or (at your option) any later version", needs="gnu 2 later",
+           excludes="lesser affero library"),
+    Notice("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+                  "provided that the following conditions are met", needs="redistribution source binary"),
+    Notice("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License",
+           needs="creative commons attribution 4", excludes="noncommercial nc sharealike sa noderivatives noderivs nd"),
+    Notice("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+           needs="creative commons noncommercial 4", excludes="sharealike sa noderivatives noderivs nd"),
+    Notice("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+                      "was not distributed with this file, You can obtain one at", needs="mozilla 2"),
 )
 THRESHOLD = 0.8
 
@@ -83,54 +112,58 @@ def token_frequencies(docs: DataFrame, text: str, tokens: np.ndarray) -> dict[in
 
 @dataclass(frozen=True)
 class Template:
-    """A template's words, rarest first, with the overlap a block must reach."""
+    """A notice as places in the word order, rarest first, with the overlap a block must reach."""
 
     label: str
     words: np.ndarray
     needed: int
+    needs: np.ndarray
+    excludes: np.ndarray
 
 
 class ContainmentIndex:
-    """Prefix lists of the templates under one global token order."""
-
-    def __init__(self, templates: tuple, frequencies: dict[int, int], threshold: float):
-        sets = _word_sets([text for _, text in templates])
-        self.templates = []
-        prefixes: dict[int, list] = {}
-        for (label, _), words in zip(templates, sets, strict=True):
-            words = np.array(sorted(words.tolist(), key=lambda w: (frequencies.get(w, 0), w)), np.uint64)
-            needed = max(1, int(np.ceil(threshold * len(words) - 1e-9)))
-            for position, word in enumerate(words[:len(words) - needed + 1].tolist()):
-                prefixes.setdefault(word, []).append((len(self.templates), position))
-            self.templates.append(Template(label, words, needed))
-        self.keys = np.array(sorted(prefixes), np.uint64)
-        self.postings = [prefixes[k] for k in self.keys.tolist()]
+    """Prefix lists of the notices under one global word order."""
+
+    def __init__(self, notices: tuple, frequencies: dict[int, int], threshold: float):
+        sets = _word_sets([text for n in notices for text in (n.text, n.needs, n.excludes)])
+        words = np.unique(np.concatenate(sets)) if sets else np.zeros(0, np.uint64)
+        order = np.array(sorted(range(len(words)), key=lambda k: (frequencies.get(int(words[k]), 0), int(words[k]))), np.int64)
+        self.known, self.place = words, np.argsort(order)
+        self.templates: list[Template] = []
+        self.prefixes: dict[int, list] = {}
+        for notice, own, needs, excludes in zip(notices, sets[::3], sets[1::3], sets[2::3], strict=True):
+            own, needs, excludes = (np.sort(self.place[np.searchsorted(words, w)]) for w in (own, needs, excludes))
+            needed = max(1, int(np.ceil(threshold * len(own) - 1e-9)))
+            for position, word in enumerate(own[:len(own) - needed + 1].tolist()):
+                self.prefixes.setdefault(word, []).append((len(self.templates), position))
+            self.templates.append(Template(notice.label, own, needed, needs, excludes))
+        self.is_prefix = np.isin(np.arange(len(words)), list(self.prefixes))
 
     def matches(self, hashes: np.ndarray, blocks: np.ndarray):
-        """(block, template, containment) of every block that reaches a template's threshold.
+        """(block, template, containment) of every block that holds a notice.
 
         ``blocks[i]:blocks[i + 1]`` are the words of block i.
         """
-        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        hits = np.flatnonzero(self.keys[at] == hashes)
-        done = set()
-        for word, block in zip(hits.tolist(), (np.searchsorted(blocks, hits, "right") - 1).tolist(), strict=True):
-            if (block, at[word]) in done:
-                continue
-            done.add((block, at[word]))
-            own = None
-            for number, position in self.postings[at[word]]:
-                template = self.templates[number]
-                low, high = blocks[block], blocks[block + 1]
-                # the first prefix word that a block holds decides; words before it are missing
-                if (high - low < template.needed or len(template.words) - position < template.needed
-                        or (block, -1 - number) in done):
-                    continue
-                done.add((block, -1 - number))
-                own = hashes[low:high] if own is None else own
-                overlap = int(np.isin(template.words, own).sum())
-                if overlap >= template.needed:
-                    yield block, template, overlap / len(template.words)
+        at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+        ours = np.flatnonzero(self.known[at] == hashes)
+        places = self.place[at[ours]]
+        hits = ours[self.is_prefix[places]]
+        for block in np.unique(np.searchsorted(blocks, hits, "right") - 1).tolist():
+            low, high = np.searchsorted(ours, blocks[block:block + 2])
+            own, done = np.unique(places[low:high]), set()
+            for k, word in enumerate(own.tolist()):
+                for number, position in self.prefixes.get(word, ()):
+                    template = self.templates[number]
+                    # the first word that both hold decides, since those before it are not shared
+                    if number in done:
+                        continue
+                    done.add(number)
+                    if min(len(template.words) - position, len(own) - k) < template.needed:
+                        continue
+                    overlap = len(np.intersect1d(template.words, own, assume_unique=True))
+                    if (overlap >= template.needed and np.isin(template.needs, own).all()
+                            and not np.isin(template.excludes, own).any()):
+                        yield block, template, overlap / len(template.words)
 
 
 def _paragraphs(texts: Texts, words: Words) -> np.ndarray:
@@ -150,7 +183,8 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", p
     any), ``base_labels`` the licenses named, ``labels`` those and the found
     notices, ``score`` the largest containment of a found notice, else 0.
     """
-    frequencies = token_frequencies(docs, text, np.unique(np.concatenate(_word_sets([t for _, t in templates]))))
+    tokens = _word_sets([part for n in templates for part in (n.text, n.needs, n.excludes)])
+    frequencies = token_frequencies(docs, text, np.unique(np.concatenate(tokens)))
     index = ContainmentIndex(templates, frequencies, threshold)
     named, hashed = _hashed([phrase for phrase, _ in phrases])
     patterns = [(hashed[a:b], label) for a, b, (_, label) in
