@@ -113,12 +113,30 @@ class Element:
     lines: Lines
     number: int = 0
     rows: list = field(default_factory=list)
+    # of a cell: the columns and rows it takes; of a table: the last row in which each column is taken from above
+    span: tuple[int, int] = (1, 1)
+    taken: dict = field(default_factory=dict)
 
 
 def _attributes(text: str) -> dict[str, str]:
     return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(text)}
 
 
+def _span(text: str | None, most: int) -> int:
+    """A colspan or rowspan; anything but a positive number counts as 1."""
+    return min(int(text), most) if text and text.isascii() and text.isdigit() and int(text) else 1
+
+
+def add_cell(table: Element, text: str, columns: int, rows: int) -> None:
+    """Put a cell into the table's last row, right of what stands there or reaches into it from above."""
+    row, last = table.rows[-1], len(table.rows) - 1
+    while table.taken.get(len(row), -1) >= last:
+        row.append("")
+    if rows > 1:
+        table.taken.update(dict.fromkeys(range(len(row), len(row) + columns), last + rows - 1))
+    row += [text] + [""] * (columns - 1)
+
+
 def align(rows: list[list[str]]) -> list[str]:
     """Lines of a table whose columns are padded to their widest line."""
     cells = [[cell.split("\n") for cell in row] for row in rows if any(row)]
@@ -170,6 +188,9 @@ class Page:
             return
         own = Lines() if tag in ("td", "th") and not hidden else around.lines
         self.open.append(Element(tag, hidden, around.pre or tag == "pre", own))
+        if own is not around.lines and "span" in attributes.lower():
+            # the limits that browsers set
+            self.open[-1].span = _span(found.get("colspan"), 1000), _span(found.get("rowspan"), 65534)
         self.count[tag] += 1
 
     def depth(self) -> int:
@@ -223,7 +244,7 @@ class Page:
                 if not table.rows or around.tag == "tr" and not around.number:
                     table.rows.append([])
                 around.number += 1
-                table.rows[-1].append(text)
+                add_cell(table, text, *element.span)
         elif element.tag == "table":
             around.lines.end_line()
             lines = align(element.rows)
