@@ -27,10 +27,12 @@ from closewise.session import materialize
 MIN_WORDS = 25
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+# Runs are compared by two hashes, 128 bits in all.
+_SALTS = (np.uint64(0), np.uint64(0xD6E8FEB86659FD93))
 
 
 def sentences(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(first byte, hash, words, sentences before each text) of all sentences with words.
+    """(first byte, two hashes, words, sentences before each text) of all sentences with words.
 
     A sentence runs to the first byte of the next one, white space included.
     """
@@ -47,10 +49,11 @@ def sentences(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     begin = begin[begin < len(words.starts)]
     if not len(begin):
         none = np.zeros(0, np.int64)
-        return none, none.astype(np.uint64), none, np.zeros(len(texts) + 1, np.int64)
+        return none, np.zeros((2, 0), np.uint64), none, np.zeros(len(texts) + 1, np.int64)
     size = np.diff(np.append(begin, len(words.starts)))
     place = np.arange(len(hashes)) - np.repeat(begin, size)
-    total = np.add.reduceat(mix(hashes + place.astype(np.uint64) * _BASE), begin)
+    place = place.astype(np.uint64) * _BASE
+    total = np.stack([np.add.reduceat(mix((hashes ^ salt) + place), begin) for salt in _SALTS])
     return words.starts[begin], mix(total), size, np.searchsorted(begin, words.rows)
 
 
@@ -70,13 +73,13 @@ def find_runs(size: np.ndarray, rows: np.ndarray, min_words: int) -> tuple[np.nd
 
 
 def _runs(texts: Texts, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text, first sentence in it, end, hash) of every run of sentences."""
+    """(text, first sentence in it, end, two hashes) of every run of sentences."""
     _, hashes, size, rows = sentences(texts)
     begin, end = find_runs(size, rows, min_words)
-    run, length = np.zeros(len(begin), np.uint64), end - begin
+    run, length = np.zeros((2, len(begin)), np.uint64), end - begin
     for k in range(int(length.max(initial=0))):
         on = np.flatnonzero(length > k)
-        run[on] = run[on] * _BASE + hashes[begin[on] + k]
+        run[:, on] = run[:, on] * _BASE + hashes[:, begin[on] + k]
     text = np.repeat(np.arange(len(texts)), np.diff(rows))[begin]
     return text, begin - rows[text], end - rows[text], mix(run)
 
@@ -92,16 +95,16 @@ def repeated_runs(docs: DataFrame, doc_id: str, text: str, min_words: int = MIN_
         for texts in chunks(batch.column(1)):
             row, begin, end, run = _runs(texts, min_words)
             at = pa.array(row + texts.first)
-            yield [pa.array(to_signed(run)), batch.column(0).take(at), batch.column(2).take(at),
+            yield [pa.array(to_signed(run[0])), pa.array(to_signed(run[1])), batch.column(0).take(at), batch.column(2).take(at),
                    pa.array(begin << 32 | end)]
 
     runs = scan(docs, [doc_id, text, F.xxhash64(text).alias("digest")], find,
-                f"run bigint, doc {kind}, digest bigint, span bigint")
-    place = F.struct("doc", "digest", "span")
+                f"run bigint, run_too bigint, doc {kind}, digest bigint, span bigint")
+    place, key = F.struct("doc", "digest", "span"), ["run", "run_too"]
     # stored, so that the join can split a run that very many documents hold
-    first = materialize(runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
-        ~F.col("first").eqNullSafe(F.col("last"))).select("run", "first"))
-    later = runs.join(first, "run").where(~place.eqNullSafe(F.col("first")))
+    first = materialize(runs.groupBy(*key).agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
+        ~F.col("first").eqNullSafe(F.col("last"))).select(*key, "first"))
+    later = runs.join(first, key).where(~place.eqNullSafe(F.col("first")))
     return later.groupBy("doc", "digest").agg(F.collect_set("span").alias("spans"))
 
 
