@@ -4,9 +4,10 @@ A few vectors serve as reference points ("pivots").  Each vector is described
 by its nearest pivots in order, and stands in the inverted list of each of
 them.  Vectors with high cosine see the same pivots nearby, so pairs that share
 any of them are retrieved from the lists and verified by their cosine in double
-precision.  No two pivots lie within twice the angle of a link.  A large group of
-near copies thus has one pivot, which all its members share; were there many,
-each member would have others nearest, and links between them would be missed.
+precision.  Pivots lie further apart than links reach (see ``spread_apart``).  A
+large group of near copies thus has one pivot, which all its members share; were
+there many, each member would have others nearest, and links between them would
+be missed.
 
 Equal vectors are one from the start and count by their number.  Long lists are
 compared in blocks, so no task holds a whole list, and a block returns each
@@ -51,13 +52,24 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
 
 
 def spread_apart(unit: np.ndarray, count: int, min_cosine: float) -> np.ndarray:
-    """The first ``count`` of the unit rows that lie further than twice the angle of ``min_cosine`` from those before."""
-    free, chosen = np.ones(len(unit), bool), []
-    while len(chosen) < count and free.any():
-        chosen.append(int(free.argmax()))
-        free &= unit @ unit[chosen[-1]] < 2 * min_cosine**2 - 1
-        free[chosen[-1]] = False
-    return unit[chosen]
+    """Up to ``count`` of the unit rows, chosen in order, so that any two lie well apart.
+
+    They keep twice the angle of ``min_cosine``.  Where all vectors point in a
+    similar direction, that leaves too few; then the distance is reduced, at most
+    to the angle itself, until half of ``count`` are found.
+    """
+    first = None
+    for distance in (2, 1.5, 1.25, 1):
+        limit = math.cos(min(math.pi, distance * math.acos(min_cosine)))
+        free, chosen = np.ones(len(unit), bool), []
+        while len(chosen) < count and free.any():
+            chosen.append(int(free.argmax()))
+            free &= unit @ unit[chosen[-1]] < limit
+            free[chosen[-1]] = False
+        if 2 * len(chosen) >= min(count, len(unit)):
+            return unit[chosen]
+        first = first or chosen
+    return unit[first]
 
 
 def _forest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
