@@ -199,3 +199,22 @@ def driver_coverage(cells: DataFrame, regions: DataFrame, months: list) -> DataF
     return joined.select(
         "month_key", "area_key", g1.alias("has_grp1"), g2.alias("has_grp2"), wo.alias("has_same_month_wo"),
         (g1 & g2 & wo).alias("survives"), F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("loan_rows"))
+
+
+def posting_fates(ledger: DataFrame, pooled: DataFrame, month: int, funding_lines: tuple) -> DataFrame:
+    """What became of every posting in the statement of ``month``: rows and amount per fate and line.
+
+    Postings without a date, of later months or of unmapped accounts are not
+    reported.  The others are if their line is a funding line or has a row for
+    their area in ``pooled``, the allocated lines; otherwise they are lost.
+    """
+    early = (F.when(F.col("month_key").isNull(), "undated").when(F.col("month_key") > month, "later")
+             .when(F.col("funding_id") == -1, "unmapped"))
+    # a few rows per line and area before anything is looked up
+    counted = ledger.groupBy(early.alias("early"), "funding_id", "area_key").agg(
+        F.count(F.lit(1)).alias("postings"), F.sum("amount").alias("amount"))
+    shown = pooled.select(F.col("report_id").alias("funding_id"), "area_key", F.lit(True).alias("shown")).distinct()
+    reported = F.col("funding_id").isin(list(funding_lines)) | F.col("shown").isNotNull()
+    fate = F.coalesce("early", F.when(reported, "reported").otherwise("lost"))
+    return counted.join(shown, ["funding_id", "area_key"], "left").groupBy(fate.alias("fate"), "funding_id").agg(
+        F.sum("postings").alias("postings"), F.sum("amount").cast("decimal(38,2)").alias("amount"))

@@ -24,7 +24,8 @@ from closewise.operators.conform import LEDGER_FACT_COLUMNS, Codebook, conform_l
 from closewise.operators.ranking import rankable_months
 from closewise.plans.close import Close
 from closewise.session import materialize, run_folder
-from closewise.sources import sinks, storage
+from closewise.sources import imports, sinks, storage
+from closewise.sources.feeds import LOAN_SHEETS, Feeds
 
 SUMMARY_TABLE = "summary_report"
 RANKING_TABLE = "ranking_report"
@@ -269,6 +270,17 @@ RELATIONSHIPS = (
 )
 
 
+def dimension_tables(close: Close) -> dict[str, DataFrame]:
+    """Every dimension of the dashboard by its table's name."""
+    feeds, codes = close.feeds, close.codes
+    return {
+        "dim_area": dimensions.dim_area(feeds.areas), "dim_city": dimensions.dim_city(feeds.provinces, codes),
+        "dim_date": dimensions.dim_date(feeds.gl_postings),
+        "dim_staff": dimensions.dim_staff(feeds.staff_roster, codes, materialize),
+        "dim_report_line": dimensions.dim_report_line(feeds.report_lines),
+    }
+
+
 def publish_star_schema(spark: SparkSession, source_dir: str, month: int = DEFAULT_MONTH,
                         out_dir: str | None = None) -> DataFrame:
     """Publish dimensions, facts and the reports of ``month`` for a dashboard, and check how they relate.
@@ -279,14 +291,7 @@ def publish_star_schema(spark: SparkSession, source_dir: str, month: int = DEFAU
     """
     out_dir = out_dir or run_folder(spark, "star")
     close = Close.from_folder(spark, source_dir)
-    feeds, codes = close.feeds, close.codes
-    tables = {
-        "dim_area": dimensions.dim_area(feeds.areas), "dim_city": dimensions.dim_city(feeds.provinces, codes),
-        "dim_date": dimensions.dim_date(feeds.gl_postings),
-        "dim_staff": dimensions.dim_staff(feeds.staff_roster, codes, materialize),
-        "dim_report_line": dimensions.dim_report_line(feeds.report_lines),
-        SUMMARY_TABLE: close.summary([month]), RANKING_TABLE: close.ranking([month]),
-    }
+    tables = {**dimension_tables(close), SUMMARY_TABLE: close.summary([month]), RANKING_TABLE: close.ranking([month])}
     for name, rows in tables.items():
         sinks.replace_table(rows, f"{out_dir}/{name}")
     for name in FACTS:
@@ -310,6 +315,41 @@ def publish_star_schema(spark: SparkSession, source_dir: str, month: int = DEFAU
     return out
 
 
+def import_complete(spark: SparkSession, exports: dict[str, tuple[str, int]]) -> dict[str, DataFrame]:
+    """Import text exports, given as (path, number of rows) by feed, or raise ``ValueError`` if any row is missing."""
+    tables = {}
+    for name, (path, rows) in exports.items():
+        tables[name] = imports.import_text(spark, path, schemas.FEED_SCHEMAS[name], f"month_end_{name}")
+        if (found := tables[name].count()) != rows:
+            raise ValueError(f"{name}: {found} of {rows} rows could be imported")
+    return tables
+
+
+def month_end_run(spark: SparkSession, business: Feeds, exports: dict[str, tuple[str, int]], month: int = DEFAULT_MONTH,
+                  out_dir: str | None = None) -> DataFrame:
+    """A whole month end: import the exports, build the facts, close ``month`` and publish the dashboard's tables.
+
+    ``business`` gives the tables that are not exported: areas, provinces,
+    report lines and account rules.  An incomplete import publishes nothing.
+    Returns what became of every ledger posting.
+    """
+    out_dir = out_dir or run_folder(spark, "month-end")
+    try:
+        tables = import_complete(spark, exports)
+    except ValueError as err:
+        sinks.append_run_log(spark, f"{out_dir}/{RUN_LOG_TABLE}", "month_end_run", "ERROR", f"import failed: {err}")
+        raise
+    sheets = tuple(tables.pop(name) for name in LOAN_SHEETS)
+    close = Close(spark, business.replace(loan_sheets=sheets, **tables))
+    facts = {name: store_fact(close, name, out_dir) for name in FACTS}
+    prepared = Close(spark, close.feeds, through_month=month, facts_dir=out_dir)
+    close_months(lambda: prepared, spark, [month], out_dir, "month_end_run")
+    for name, rows in dimension_tables(close).items():
+        sinks.replace_table(rows, f"{out_dir}/{name}")
+    return quality.posting_fates(facts["fact_txn"], prepared.statement_parts([month])["allocate_pool"], month,
+                                 close.rules.funding_lines)
+
+
 def run_validation(close: Close, out_dir: str) -> DataFrame:
     """Keep the import checks of this run, beside those of earlier runs, and log
     WARN when any real check fails.  Returns this run's checks.

@@ -6,9 +6,13 @@ import datetime as dt
 import uuid
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
+from closewise.operators import quality
 from closewise.plans import jobs
 from closewise.session import run_folder
-from closewise.sources import feeds, imports
+from closewise.sources import feeds, imports, storage
 from tests.conftest import data_dir
 
 
@@ -57,3 +61,29 @@ def test_star_schema_counts_broken_relationships(spark):
     assert got.multiplied_rows == sum(staff.count(e) > 1 for e in emails)
     unmapped = spark.read.parquet(f"{out}/fact_txn").where("funding_id = -1").count()
     assert rows["fact_txn", "funding_id"].orphan_rows == unmapped
+
+
+def test_an_incomplete_import_publishes_nothing(spark):
+    path, out = data_dir("sf0.001"), run_folder(spark, "t-month-end")
+    business = feeds.load_feeds(spark, path)
+    exports = {}
+    for name in ("areas",):
+        imports.export_text(business.areas, f"{out}-exports/{name}")
+        exports[name] = f"{out}-exports/{name}", 9
+    try:
+        with pytest.raises(ValueError, match="8 of 9"):
+            jobs.month_end_run(spark, business, exports, out_dir=out)
+    finally:
+        _drop(spark, "month_end_areas")
+    assert [name for name, _ in storage.entries(spark, out)] == ["run_log"]
+
+
+def test_every_posting_has_one_fate(spark):
+    ledger = spark.createDataFrame(
+        [(None, 10, 1, 1), (202506, 10, 1, 2), (202505, -1, 1, 4), (202505, 15, None, 8), (202504, 10, 1, 16), (202504, 10, 1, None),
+         (202504, 10, None, 32), (202504, 11, 1, None)], "month_key int, funding_id int, area_key int, amount int")
+    ledger = ledger.withColumn("amount", F.col("amount").cast("decimal(24,2)"))
+    pooled = spark.createDataFrame([(10, 1), (10, 1), (11, 2)], "report_id int, area_key int")
+    found = {tuple(r) for r in quality.posting_fates(ledger, pooled, 202505, (15, 16)).collect()}
+    assert found == {("undated", 10, 1, 1), ("later", 10, 1, 2), ("unmapped", -1, 1, 4), ("reported", 15, 1, 8),
+                     ("reported", 10, 2, 16), ("lost", 10, 1, 32), ("lost", 11, 1, None)}
