@@ -222,11 +222,13 @@ def _mark_by_join(docs: DataFrame, items: DataFrame, text: str, window: int) ->
             for row, word, length, key, phrase, start, end in _windows(texts, lengths, likely):
                 own[row].append({"key": key, "phrase": phrase, "word": word, "end": word + length, "from": start, "to": end})
             found += own
-        kind = pa.struct([("key", pa.int64()), ("phrase", pa.string()), *[(n, pa.int64()) for n in ("word", "end", "from", "to")]])
+        numbers = [(name, pa.int64()) for name in ("word", "end", "from", "to")]
+        kind = pa.struct([("key", pa.int64()), ("phrase", pa.string()), *numbers])
         return pa.StructArray.from_arrays([pa.array(np.concatenate(counts)), pa.array(found, pa.list_(kind))],
                                           names=["n_words", "seen"])
 
-    seen = F.arrow_udf(look, "n_words bigint, seen array<struct<key:bigint,phrase:string,word:bigint,end:bigint,from:bigint,to:bigint>>")
+    seen = F.arrow_udf(look, "n_words bigint, seen array<struct<"
+                             "key:bigint,phrase:string,word:bigint,end:bigint,from:bigint,to:bigint>>")
     # stored, so that each row keeps its number
     rows = materialize(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("number"),
                                    seen(F.col(text)).alias("own")))
