@@ -130,8 +130,9 @@ def headcount_by_month(roster: DataFrame, areas: DataFrame, months: list, shift_
     """
     later = Window.partitionBy("sm_email").orderBy("rec_created_dt", "sm_id")
     dated = roster.select("area_key", F.col("rec_created_dt").alias("start"), F.lead("rec_created_dt").over(later).alias("end"))
-    ends = F.array(*[F.struct(F.lit(m).alias("month_key"), F.lit(first_day_after(m, shift_years)).cast("timestamp_ntz").alias("at"))
-                     for m in sorted(set(months))])
+    ends = F.array(*[F.struct(
+        F.lit(m).alias("month_key"), F.lit(first_day_after(m, shift_years)).cast("timestamp_ntz").alias("at"))
+        for m in sorted(set(months))])
     valid = dated.withColumn("m", F.explode(F.filter(ends, lambda m: (F.col("start") < m["at"]) & (
         F.col("end").isNull() | (F.col("end") >= m["at"])))))
     counted = in_one_task(valid.groupBy(F.col("m.month_key").alias("month_key"), "area_key").agg(
