@@ -61,5 +61,5 @@ def first_matching_rule(df: DataFrame, account: str, rules: DataFrame, out: str,
         start = F.when(F.length(digits) >= n, F.substring(digits, 1, n))
         matched = look_up(matched, start, prefixes.where(F.length("account_prefix") == n), "account_prefix",
                           **{names[-1]: "_rule"})
-    first = F.array_min(F.array_compact(F.array(*names)))
+    first = F.least(names[0], *names)
     return matched.withColumn(out, F.coalesce(first["funding_id"], F.lit(unmatched)).cast("int")).drop(*names)

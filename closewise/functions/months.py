@@ -90,4 +90,4 @@ def with_report_months(df: DataFrame, months: list, out: str = "month_key") -> D
 
 def months_frame(spark: SparkSession, months: list, name: str = "month_key") -> DataFrame:
     """One row per report month; the anchor that makes company rows always exist."""
-    return spark.createDataFrame([(int(m),) for m in sorted(set(months))], f"{name} int").coalesce(1)
+    return spark.range(0, 1, 1, 1).select(F.explode(report_months_array(months).cast("array<int>")).alias(name))

@@ -25,9 +25,8 @@ SUM_TYPE = "decimal(38,10)"
 
 
 def _report(df: DataFrame) -> DataFrame:
-    return df.select(
-        F.col("month_key").cast("int"), F.col("area_key").cast("int"), F.col("report_id").cast("int"),
-        F.col(PRE).cast("double"), F.col(POST).cast("double"))
+    types = dict(zip(REPORT_COLUMNS, ("int", "int", "int", "double", "double")))
+    return df.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()])
 
 
 def share_for_line(rules: CloseRules) -> Column:
@@ -115,21 +114,10 @@ def spread_funding_cost(gl_to_date: DataFrame, shares: DataFrame, rules: CloseRu
     ))
 
 
-def _present_sum(parts: list) -> tuple:
-    """SQL SUM over the present ones of ``parts`` [(presence, value), ...].
-
-    Returns (presence, value): present when any part is present; the value
-    ignores NULL parts and is NULL only when every present part is NULL.
-    """
-    present = None
-    any_value = None
-    total = None
-    for is_present, value in parts:
-        v = F.when(is_present, value)
-        present = is_present if present is None else present | is_present
-        any_value = v.isNotNull() if any_value is None else any_value | v.isNotNull()
-        total = F.coalesce(v, F.lit(0.0)) if total is None else total + F.coalesce(v, F.lit(0.0))
-    return present, F.when(any_value, total)
+def _sum_present(columns: list) -> str:
+    """SQL for the sum of ``columns`` that leaves out NULLs and is NULL only when all of them are."""
+    total = " + ".join(f"coalesce({name}, 0D)" for name in columns)
+    return f"CASE WHEN coalesce({', '.join(columns)}) IS NOT NULL THEN {total} END"
 
 
 def exact_sum(col: Column) -> Column:
@@ -147,62 +135,37 @@ def derived_lines(leaves: DataFrame, drivers: DataFrame, rules: CloseRules = Clo
     arithmetic on it, and rows are emitted only where their operands exist.
     Repeated funding-cost leaves are all added.
     """
-    def is_line(lines) -> Column:
-        return F.col("report_id").isin(list(lines))
-
+    income, profit = config.OPERATING_INCOME_LINE, config.PROFIT_LINE
+    sections = dict(rules.subtotal_leaves) | {6: (6,), 17: (17,)}
     aggs = []
-    sections = dict(rules.subtotal_leaves)
-    sections[6] = (6,)
-    sections[17] = (17,)
     for line, members in sorted(sections.items()):
-        aggs += [F.count(F.when(is_line(members), F.lit(1))).alias(f"n{line}"),
-                 exact_sum(F.when(is_line(members), F.col(PRE))).alias(f"pre{line}"),
-                 exact_sum(F.when(is_line(members), F.col(POST))).alias(f"post{line}")]
-    wide = leaves.groupBy("month_key", "area_key").agg(*aggs)
-    heads = drivers.select("month_key", "area_key", F.col("amount_sm").cast("double").alias("_sm"))
+        of_line = f"report_id IN ({', '.join(map(str, members))})"
+        aggs.append(f"count_if({of_line}) > 0 AS has{line}")
+        aggs += [f"CAST(sum(CAST({amount} AS {SUM_TYPE})) FILTER (WHERE {of_line}) AS DOUBLE) AS {kind}{line}"
+                 for kind, amount in (("pre", PRE), ("post", POST))]
+    wide = leaves.groupBy("month_key", "area_key").agg(*map(F.expr, aggs))
+    heads = drivers.selectExpr("month_key", "area_key", "CAST(amount_sm AS DOUBLE) AS heads")
     wide = wide.join(heads, ["month_key", "area_key"], "left")
-
-    def present(line: int) -> Column:
-        return F.col(f"n{line}") > 0
-
-    rows = []
-    for sub in sorted(rules.subtotal_leaves):
-        rows.append((sub, present(sub), F.col(f"pre{sub}"), F.col(f"post{sub}")))
-    values = {}
-    for kind in ("pre", "post"):
-        n4, v4 = _present_sum([(present(k), F.col(f"{kind}{k}")) for k in config.OPERATING_INCOME_PARTS])
-        n1, v1 = _present_sum([(n4, v4), (present(5), F.col(f"{kind}5")), (present(6), F.col(f"{kind}6"))])
-        values[kind] = {"n4": n4, "v4": v4, "n1": n1, "v1": v1}
-    pre, post = values["pre"], values["post"]
-    rows.append((config.OPERATING_INCOME_LINE, pre["n4"], pre["v4"], post["v4"]))
-    rows.append((config.PROFIT_LINE, pre["n1"], pre["v1"], post["v1"]))
-
-    def ratio_row(line, presence, formula):
-        rows.append((line, presence, formula("pre"), formula("post")))
-
-    def c(kind, n):
-        if n == 4:
-            return values[kind]["v4"]
-        if n == 1:
-            return values[kind]["v1"]
-        if n == 2:
-            return F.col("_sm")
-        return F.col(f"{kind}{n}")
-
-    has2 = F.col("_sm").isNotNull()
-    st = rules.strict
-    ratio_row(config.COST_INCOME_LINE, present(5) & pre["n4"], lambda k: _pct(-c(k, 5), c(k, 4), st))
-    ratio_row(config.MARGIN_LINE, pre["n1"] & present(7) & present(17),
-              lambda k: _pct(c(k, 1), c(k, 7) + c(k, 17), st))
-    ratio_row(config.RETURN_ON_FUNDING_LINE, pre["n1"] & present(8), lambda k: _pct(-c(k, 1), c(k, 8), st))
-    ratio_row(config.PROFIT_PER_HEAD_LINE, pre["n1"] & has2, lambda k: _pct(c(k, 1), c(k, 2), st))
-
-    structs = [F.when(presence, F.struct(F.lit(line).alias("report_id"), p.cast("double").alias(PRE),
-                                         q.cast("double").alias(POST)))
-               for line, presence, p, q in rows]
-    exploded = wide.select("month_key", "area_key",
-                           F.explode(F.filter(F.array(*structs), lambda r: r.isNotNull())).alias("r"))
-    return _report(exploded.select("month_key", "area_key", "r.report_id", f"r.{PRE}", f"r.{POST}"))
+    for line, parts in ((income, config.OPERATING_INCOME_PARTS), (profit, (income, 5, 6))):
+        wide = wide.selectExpr("*", " OR ".join(f"has{part}" for part in parts) + f" AS has{line}",
+                               *[_sum_present([f"{kind}{part}" for part in parts]) + f" AS {kind}{line}"
+                                 for kind in ("pre", "post")])
+
+    def ratio(presence: str, formula) -> tuple:
+        """When the ratio exists, and its two values; ``formula`` gets a function from line to amount."""
+        return F.expr(presence), *[_pct(*formula(lambda line: F.col(f"{kind}{line}")), rules.strict)
+                                   for kind in ("pre", "post")]
+
+    rows = {line: (F.col(f"has{line}"), F.col(f"pre{line}"), F.col(f"post{line}"))
+            for line in (*sorted(rules.subtotal_leaves), income, profit)}
+    rows[config.COST_INCOME_LINE] = ratio(f"has5 AND has{income}", lambda of: (-of(5), of(income)))
+    rows[config.MARGIN_LINE] = ratio(f"has{profit} AND has7 AND has17", lambda of: (of(profit), of(7) + of(17)))
+    rows[config.RETURN_ON_FUNDING_LINE] = ratio(f"has{profit} AND has8", lambda of: (-of(profit), of(8)))
+    rows[config.PROFIT_PER_HEAD_LINE] = ratio(f"has{profit} AND heads IS NOT NULL", lambda of: (of(profit), F.col("heads")))
+    structs = [F.when(present, F.struct(F.lit(line).alias("report_id"), pre.alias(PRE), post.alias(POST)))
+               for line, (present, pre, post) in rows.items()]
+    lines = wide.select("month_key", "area_key", F.explode(F.array(*structs)).alias("r")).where("r IS NOT NULL")
+    return _report(lines.select("month_key", "area_key", "r.*"))
 
 
 def memo_lines(drivers: DataFrame, areas: DataFrame, months: list) -> DataFrame:

@@ -8,8 +8,10 @@ backfill is one plan rather than one run per month.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,6 +105,13 @@ class Close:
     def cells(self) -> DataFrame:
         return materialize_small(portfolio.loan_cells(self.loans))
 
+    def reduce_facts(self) -> None:
+        """Make both reductions at the same time: neither needs the other, and one alone may not fill the cluster."""
+        with ThreadPoolExecutor(2) as pool:
+            passes = [pool.submit(inheritable_thread_target(self.spark)(getattr), self, name) for name in ("cells", "movements")]
+        for each in passes:
+            each.result()
+
     # ------------------------------------------------------------ reports
 
     def ledger_to_date(self, months: list) -> DataFrame:
@@ -130,6 +139,7 @@ class Close:
         return self._parts[key]
 
     def _statement_parts(self, months: list) -> dict:
+        self.reduce_facts()
         drivers = materialize_small(self.drivers(months))
         shares = portfolio.driver_shares(drivers, self.rules.strict)
         amounts = self.ledger_to_date(months)

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -146,9 +147,11 @@ def _commit(spark: SparkSession, out_dir: str, run: str, rows: list[tuple], at:
     while True:
         taken = [int(name.partition("=")[2]) for name, _ in storage.entries(spark, folder)]
         number = max(taken, default=0) + 1
-        values = [(table, int(month), number if of is None else of, run, at) for table, month, of in rows]
+        values = [dict(table_name=table, month_key=int(month), publication=number if of is None else of, run_id=run,
+                       committed_at=at) for table, month, of in rows]
         aside = f"{folder}/_new-{uuid.uuid4().hex}"
-        spark.createDataFrame(values, schemas.COMMITS).coalesce(1).write.parquet(aside)
+        # An Arrow table needs no Python worker, which takes longer to start than the rest of the commit.
+        spark.createDataFrame(pa.Table.from_pylist(values), schemas.COMMITS).coalesce(1).write.parquet(aside)
         if storage.claim(spark, aside, f"{folder}/number={number:09d}"):
             return number
         storage.remove(spark, aside)
