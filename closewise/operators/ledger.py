@@ -20,19 +20,33 @@ from closewise.functions.months import expand_to_report_months
 MONEY_SUM = "decimal(38,2)"
 
 
-def ledger_movements(ledger: DataFrame) -> DataFrame:
+def ledger_movements(ledger: DataFrame, by: tuple = ()) -> DataFrame:
     """Movement per (month_key, funding_id, area_key) over classified postings.
 
     Unclassified lines (-1) and undated postings are left out; a NULL area is
     its own group.  ``amount`` ignores NULL amounts; ``rows`` counts postings.
+    ``by`` names further columns to keep apart.
     """
     kept = ledger.where((F.col("funding_id") > 0) & F.col("month_key").isNotNull())
-    return kept.groupBy("month_key", "funding_id", "area_key").agg(
+    return kept.groupBy(*by, "month_key", "funding_id", "area_key").agg(
         F.sum("amount").cast(MONEY_SUM).alias("amount"),
         F.count(F.lit(1)).alias("rows"),
     )
 
 
+def movements_by_time(ledger_with_times: DataFrame, times: list) -> DataFrame:
+    """Movements with ``known_at``, the first of ``times`` at which their postings had arrived; later ones are left out."""
+    known = F.filter(F.array(*[F.lit(t).cast("timestamp_ntz") for t in sorted(set(times))]), lambda t: t >= F.col("posted_at"))
+    arrived = ledger_with_times.withColumn("known_at", F.array_min(known)).where(F.col("known_at").isNotNull())
+    return ledger_movements(arrived, ("known_at",))
+
+
+def movements_at(by_time: DataFrame, time: dt.datetime) -> DataFrame:
+    """The ``ledger_movements`` of the postings that had arrived at ``time``, one of those of ``movements_by_time``."""
+    return by_time.where(F.col("known_at") <= F.lit(time)).groupBy("month_key", "funding_id", "area_key").agg(
+        F.sum("amount").cast(MONEY_SUM).alias("amount"), F.sum("rows").alias("rows"))
+
+
 def ledger_to_date(movements: DataFrame, months: list, year_to_date: bool = False) -> DataFrame:
     """Cumulative amount per report month, line and area (no lower month bound
     unless ``year_to_date``)."""

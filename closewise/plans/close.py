@@ -55,6 +55,19 @@ class Close:
             other.movements = self.movements
         return other
 
+    def as_known_at(self, times: list) -> dict:
+        """This close as it stood at each of ``times``, when later postings had not arrived; loans and roster are today's.
+
+        The raw ledger and the loans are each read once, however many times there are.
+        """
+        movements = materialize_small(ledger.movements_by_time(self.ledger, times))
+        found = {}
+        for time in times:
+            gl = self.feeds.gl_postings.where(F.col("posted_at") <= F.lit(time))
+            found[time] = Close(self.spark, self.feeds.replace(gl_postings=gl), self.rules, self.through_month)
+            found[time].cells, found[time].movements = self.cells, ledger.movements_at(movements, time)
+        return found
+
     @cached_property
     def codes(self) -> Codebook:
         return Codebook.from_feeds(self.feeds)

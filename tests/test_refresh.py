@@ -65,3 +65,14 @@ def test_arrivals_without_a_time_or_with_an_old_one_are_added_once(spark):
         return {r.entry_id: r["count"] for r in rows.groupBy("entry_id").count().collect()}
 
     assert counts(spark.read.parquet(f"{facts}/fact_txn")) == counts(grown)
+
+
+def test_a_close_as_it_stood_at_several_times(spark):
+    close = Close.from_folder(spark, data_dir("sf0.001"))
+    gl = close.feeds.gl_postings
+    times = [dt.datetime(2023, 4, 20), dt.datetime(2023, 2, 10)]
+    known = close.as_known_at(times)
+    for time in times:
+        alone = Close(spark, close.feeds.replace(gl_postings=gl.where(F.col("posted_at") <= F.lit(time))), through_month=202503)
+        rows = [sorted(map(tuple, c.summary([202503]).collect()), key=repr) for c in (known[time], alone)]
+        assert rows[0] == rows[1] and rows[0]
