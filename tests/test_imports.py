@@ -49,6 +49,37 @@ def test_import_keeps_every_character_and_sets_bad_records_aside(spark):
         _drop(spark, table)
 
 
+def test_one_large_export_is_read_by_several_tasks(spark):
+    # text made up to be hard to cut: line breaks, quotes and commas, and values longer than a block
+    texts = ['plain', None, 'two\nlines', '"\n"', '\n",\n"', ',"\n,', '"1","like a record",\n"2","and another"', "long\n" * 200, '']
+    source = spark.createDataFrame([(i, texts[i % len(texts)], texts[i % 7]) for i in range(300)], "id int, memo string, note string")
+    path, size = run_folder(spark, "export"), "spark.sql.files.maxPartitionBytes"
+    imports.export_text(source.coalesce(1), path)
+    table, before = f"import_{uuid.uuid4().hex[:8]}", spark.conf.get(size)
+    try:
+        spark.conf.set(size, "4000")
+        back = imports.import_text(spark, path, source.schema, table)
+        spark.conf.set(size, before)
+        assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, source.collect()), key=repr)
+        assert spark.table(f"{table}_rejects").count() == 0
+        assert back.select(F.input_file_name()).distinct().count() > 1
+    finally:
+        spark.conf.set(size, before)
+        _drop(spark, table)
+
+
+def test_a_damaged_record_does_not_swallow_the_next(spark):
+    # records made up for the test: a quote within a value, and a value that is never closed
+    lines = ['"id","memo"', '"1","5" pipe"', '"2","good"', '"3","open', '"4","good"', '"5","good"']
+    path, table = run_folder(spark, "export"), f"import_{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(path)
+    try:
+        back = imports.import_text(spark, path, spark.createDataFrame([], "id int, memo string").schema, table)
+        assert {r.id for r in back.collect()} >= {1, 2, 5}
+    finally:
+        _drop(spark, table)
+
+
 def test_star_schema_counts_broken_relationships(spark):
     path, out = data_dir("sf0.001"), run_folder(spark, "t-star")
     rows = {(r.fact_table, r.key_column): r for r in jobs.publish_star_schema(spark, path, out_dir=out).collect()}
