match_reversals: bring the two postings of a pair together by grouping

Symptom: Matching reversals worked out the daily counts and the places of all postings twice for one list of pairs.
Evidence: The positive and the negative postings were two branches of a self-join. Each had filters of its own, so Spark could not share their stages: the plan had 28 exchanges and two Python stages.
Fix: Postings are placed once and grouped by key and pair number; the earlier and the later one of a group are the pair. The pairs are the same.
Effect: at 1 GB of input CPU 2132 -> 1465 s, shuffle 10.11 -> 6.42 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 3.47 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 9304 -> 6137 s, shuffle 61.46 -> 39.31 GB, spill 0.00 -> 0.00 GB, read 25.59 -> 20.82 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 2024 -> 1408 s, shuffle 9.78 -> 6.22 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 3.33 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -81,11 +81,11 @@ def match_reversals(gl: DataFrame, days: int = 31) -> DataFrame:
     own_day = Window.partitionBy(*KEY, "transaction_date", "side").orderBy("entry_id")
     placed = postings.join(taken, [*KEY, "transaction_date", "side"]).withColumn(
         "place", F.row_number().over(own_day)).where("place <= paired").select(
-            *KEY, (F.col("before") + F.col("place")).alias("pair"), "side",
+            *KEY, (F.col("before") + F.col("place")).alias("pair"),
             F.struct("transaction_date", "entry_id", "side").alias("posting"))
-    both = placed.where("side = 0").drop("side").join(
-        placed.where("side = 1").drop("side").withColumnRenamed("posting", "other"), [*KEY, "pair"])
-    first, last = F.least("posting", "other"), F.greatest("posting", "other")
+    # the k-th of either sign are one pair, so each group holds two postings
+    both = placed.groupBy(*KEY, "pair").agg(F.min("posting").alias("first"), F.max("posting").alias("last"))
+    first, last = F.col("first"), F.col("last")
     return both.select(
         first["entry_id"].alias("entry_id"), last["entry_id"].alias("reversal_id"), "account_code",
         F.when(first["side"] == 0, F.col("size")).otherwise(-F.col("size")).cast("decimal(24,2)").alias("amount"),

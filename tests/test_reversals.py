@@ -10,6 +10,7 @@ import pytest
 
 from closewise import schemas
 from closewise.operators.reversals import match_reversals, open_postings
+from closewise.session import materialize
 
 
 def postings(spark, rows):
@@ -50,5 +51,13 @@ def test_pairs_equal_the_rule_applied_in_order(spark, days):
     assert {x.entry_id for x in open_postings(gl, pairs).collect()} == {row[0] for row in rows} - set(ids)
 
 
+def test_a_ledger_is_read_and_counted_once(spark):
+    rows = [(i, i % 40, i % 9, "x", 5 if i % 2 else -5) for i in range(400)] + [(None, 50, 7, "z", 5), (None, 50, 7, "z", 5), (900, 51, 7, "z", -5)]
+    pairs = match_reversals(materialize(postings(spark, rows)))
+    assert {tuple(x) for x in pairs.collect()} == expected(rows, 31)
+    plan = pairs._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert (plan.count("FileScan"), plan.count("ArrowEvalPython")) == (1, 1)
+
+
 def test_no_postings(spark):
     assert match_reversals(postings(spark, [])).count() == 0
