import_feeds: count the different values of one column at a time

Symptom: Counting the columns of an imported table spilled to disk when a task had many rows.
Evidence: Counting all columns together made one wide row per column from each row, and a task kept all of them. With 2.6 million rows in a task and 4 GB for six tasks it needed 1393 MB and spilled 60 MB.
Fix: Each column is grouped by itself, in a pass that reads only that column. The counts of a table are stored before the next table is read. All counts are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2197 -> 1663 s, shuffle 1.05 -> 0.96 GB, spill 0.65 -> 0.20 GB, read 8.15 -> 8.17 GB, longest task 50 -> 18 s, peak JVM execution memory of a task 885 -> 705 MB; at 6 GB of input CPU 9745 -> 7077 s, shuffle 5.08 -> 4.83 GB, spill 4.18 -> 1.22 GB, read 48.91 -> 48.93 GB, longest task 76 -> 26 s, peak JVM execution memory of a task 1745 -> 705 MB; with hot keys, at 1 GB of input CPU 2165 -> 1748 s, shuffle 1.03 -> 0.94 GB, spill 0.63 -> 0.14 GB, read 8.10 -> 8.11 GB, longest task 49 -> 19 s, peak JVM execution memory of a task 885 -> 973 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -174,15 +175,23 @@ def import_text(spark: SparkSession, path: str, schema: StructType, table: str)
 
 
 def column_counts(spark: SparkSession, tables: list) -> DataFrame:
-    """Rows, values and different values of every column, to compare an import with its source."""
-    out = None
-    for table in tables:
-        df = spark.table(table)
-        counts = df.agg(F.count(F.lit(1)).alias("rows"), *[F.struct(
-            F.lit(c).alias("column_name"), F.count(c).alias("non_null"), F.count_distinct(c).alias("distinct_values")
-        ).alias(f"c{i}") for i, c in enumerate(df.columns)])
-        part = counts.select("rows", F.explode(F.array(*[f"c{i}" for i in range(len(df.columns))])).alias("c")).select(
-            F.lit(table).alias("feed"), "c.column_name", F.col("rows").alias("row_count"), "c.non_null",
-            "c.distinct_values")
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Rows, values and different values of every column, to compare an import with its source.
+
+    Each column is grouped in a pass that reads it alone, so a task holds the
+    different values of one column at a time and not those of all together.
+    The few counts of a table are stored before the next one is read, which
+    keeps the plans small.
+    """
+    return reduce(DataFrame.union, [materialize(_column_counts(spark.table(table))).select(F.lit(table).alias("feed"), "*")
+                                    for table in tables])
+
+
+def _column_counts(df: DataFrame) -> DataFrame:
+    # a group without rows for each column, so that those of an empty table are listed too
+    groups = [df.sparkSession.createDataFrame([(column, False, 0) for column in df.columns],
+                                              "column_name string, is_value boolean, rows long").coalesce(1)]
+    groups += [df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(column).alias("column_name"), F.col("value").isNotNull().alias("is_value"), "rows") for column in df.columns]
+    return reduce(DataFrame.union, groups).groupBy("column_name").agg(
+        F.sum("rows").alias("row_count"), F.sum(F.when(F.col("is_value"), F.col("rows")).otherwise(0)).alias("non_null"),
+        F.count_if("is_value").alias("distinct_values"))

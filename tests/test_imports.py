@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from closewise.operators import quality
 from closewise.plans import jobs
-from closewise.session import run_folder
+from closewise.session import materialize, run_folder
 from closewise.sources import feeds, imports, storage
 from tests.conftest import data_dir
 
@@ -49,6 +49,29 @@ def test_import_keeps_every_character_and_sets_bad_records_aside(spark):
         _drop(spark, table)
 
 
+def test_columns_are_counted_one_at_a_time(spark, monkeypatch):
+    plans = []
+
+    def keep(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(imports, "materialize", keep)
+    table = f"import_{uuid.uuid4().hex[:8]}"
+    rows = [(1, "a", 0.0), (1, "A", -0.0), (2, "", float("nan")), (2, "", float("nan")), (None, None, None), (None, None, 1.5)]
+    try:
+        spark.createDataFrame(rows, "id int, memo string, rate double").write.saveAsTable(table)
+        spark.createDataFrame([], "id int").write.saveAsTable(f"{table}_rejects")
+        counts = imports.column_counts(spark, [table, f"{table}_rejects"])
+        assert {tuple(r) for r in counts.collect()} == {(table, "id", 6, 4, 2), (table, "memo", 6, 4, 3), (table, "rate", 6, 5, 3),
+                                                        (f"{table}_rejects", "id", 0, 0, 0)}
+        # an expanded row holds every column, and a task would keep one for each value of each
+        plans.append(counts._jdf.queryExecution().executedPlan().toString())
+        assert not [plan for plan in plans if "Expand" in plan]
+    finally:
+        _drop(spark, table)
+
+
 def test_one_large_export_is_read_by_several_tasks(spark):
     # text made up to be hard to cut: line breaks, quotes and commas, and values longer than a block
     texts = ['plain', None, 'two\nlines', '"\n"', '\n",\n"', ',"\n,', '"1","like a record",\n"2","and another"', "long\n" * 200, '']
