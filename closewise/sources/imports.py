@@ -153,9 +153,11 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     single = F.when(~F.col("whole"), F.struct(*_LINES.names)).alias(SINGLE)
     stored = materialize(records.select(single, F.when(F.col("whole"), F.col("text")).alias("text")).select(SINGLE, row)
                          .select(SINGLE, "row.*"))
-    across = stored.where(F.col(SINGLE).isNotNull()).select(f"{SINGLE}.*").groupBy("file").applyInArrow(
-        _records_across_blocks, LINE)
-    return stored.where(F.col(SINGLE).isNull()).drop(SINGLE).unionByName(across.where(is_row).select(row).select("row.*"))
+    # asked of a value and not of the struct, so that Parquet skips pages without single lines
+    single_lines = stored.where(F.col(f"{SINGLE}.text").isNotNull()).select(f"{SINGLE}.*")
+    across = materialize(single_lines.groupBy("file").applyInArrow(_records_across_blocks, LINE).where(is_row).select(row)
+                         .select("row.*"))
+    return stored.where(F.col(SINGLE).isNull()).drop(SINGLE).unionByName(across)
 
 
 def import_text(spark: SparkSession, path: str, schema: StructType, table: str) -> DataFrame:

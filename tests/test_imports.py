@@ -82,6 +82,9 @@ def test_one_large_export_is_read_by_several_tasks(spark):
     try:
         spark.conf.set(size, "4000")
         back = imports.import_text(spark, path, source.schema, table)
+        # lines are joined to records once, not for each reader of the rows
+        again = imports.read_export(spark, path, source.schema)._jdf.queryExecution().executedPlan().toString()
+        assert "InArrow" not in again and "from_csv" not in again
         spark.conf.set(size, before)
         assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, source.collect()), key=repr)
         assert spark.table(f"{table}_rejects").count() == 0
